@@ -34,7 +34,7 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 def parse_object(value: Column, names: Iterable[str]) -> Column:
     """Struct of the named top-level fields (as VARIANT) plus ``_corrupt_record``."""
-    schema = ", ".join(f"`{n}` VARIANT" for n in names) + ", _corrupt_record STRING"
+    schema = ", ".join([f"`{n}` VARIANT" for n in names] + ["_corrupt_record STRING"])
     return F.from_json(value, schema, STRICT_JSON)
 
 

@@ -77,3 +77,23 @@ def running_best(events: DataFrame, keys: Sequence[str], bucket: Column, order:
             .drop(b, "_rank", "_probe", "_phase", item)
             .withColumnRenamed("_best", out))
 
+
+
+def dense_index(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """Number rows 0, 1, 2, ... within each ``group`` in ``order``, without a single-task window.
+
+    Rows are range-partitioned on (group, order) and sorted inside each Spark
+    partition; each row's number is its position inside the Spark partition
+    plus the count of its group's rows in earlier Spark partitions.  That
+    per-(Spark partition, group) count table is bounded by the number of
+    partitions times the number of groups, so it is broadcast.
+    """
+    group, order = list(group), list(order)
+    s = (df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+         .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
+    stats = s.groupBy("_pid", *group).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    return (s.join(F.broadcast(stats), on=["_pid", *group])
+            .withColumn(out, F.col("_before") + F.col("_mid") - F.col("_first"))
+            .drop("_pid", "_mid", "_first", "_before"))
