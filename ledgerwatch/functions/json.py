@@ -47,14 +47,19 @@ def _char_count(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def is_json_object(value: Column, parsed: Column) -> Column:
+def bare_text(value: Column) -> Column:
+    """The value with every string literal emptied and outer spaces trimmed."""
+    return F.trim(F.regexp_replace(value, _STRING_LITERAL, '""'))
+
+
+def is_json_object(value: Column, parsed: Column, bare: Column | None = None) -> Column:
     """True when ``value`` is exactly one well-formed JSON object.
 
     ``from_json`` stops after the first complete value, so text that follows
     it (``{}}``) is caught by checking the bracket balance of the text with its
-    string literals removed.
+    string literals removed (``bare``, computed here unless given).
     """
-    bare = F.trim(F.regexp_replace(value, _STRING_LITERAL, '""'))
+    bare = bare_text(value) if bare is None else bare
     balanced = (
         bare.startswith("{")
         & bare.endswith("}")
@@ -64,6 +69,20 @@ def is_json_object(value: Column, parsed: Column) -> Column:
     return F.coalesce(value.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull() & balanced, F.lit(False))
 
 
+def with_object_check(df, names, value: str = "value"):
+    """Add ``_p`` (parsed named fields), ``_obj`` (is one JSON object) and ``_f`` (fields when it is).
+
+    Each step is its own projection, so the parse and the bracket scan run
+    once per row rather than once per use.
+    """
+    return (df.withColumn("_p", parse_object(F.col(value), names))
+            .withColumn("_bare", F.when(F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull(),
+                                        bare_text(F.col(value))))
+            .withColumn("_obj", is_json_object(F.col(value), F.col("_p"), F.col("_bare")))
+            .withColumn("_f", F.when(F.col("_obj"), F.col("_p")))
+            .drop("_bare"))
+
+
 def json_type(v: Column) -> Column:
     """JSON type name of a VARIANT field: string, number, boolean, null, object, array."""
     t = F.schema_of_variant(v)

@@ -28,10 +28,7 @@ def decode_transactions(log: DataFrame, keep_value: bool = False) -> DataFrame:
     """
     # Parse once, then test the shape once, then read fields: separate
     # projections keep the parse from being repeated inside every field.
-    staged = (log.withColumn("_p", J.parse_object(F.col("value"), TRANSACTION_FIELDS))
-              .withColumn("_obj", J.is_json_object(F.col("value"), F.col("_p")))
-              .withColumn("_f", F.when(F.col("_obj"), F.col("_p")))
-              .withColumn("_amount", J.as_number(F.col("_f.amount"))))
+    staged = J.with_object_check(log, TRANSACTION_FIELDS).withColumn("_amount", J.as_number(F.col("_f.amount")))
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(~F.col("_obj"), "malformed_json")
@@ -61,10 +58,7 @@ def decode_accounts(log: DataFrame, keep_value: bool = False) -> DataFrame:
     malformed_json, missing_risk, bad_risk.  Payload columns are null for
     tombstones and for values that are not JSON objects.
     """
-    staged = (log.withColumn("_p", J.parse_object(F.col("value"), ACCOUNT_FIELDS))
-              .withColumn("_obj", J.is_json_object(F.col("value"), F.col("_p")))
-              .withColumn("_f", F.when(F.col("_obj"), F.col("_p")))
-              .withColumn("_risk", J.as_number(F.col("_f.riskScore"))))
+    staged = J.with_object_check(log, ACCOUNT_FIELDS).withColumn("_risk", J.as_number(F.col("_f.riskScore")))
     reason = (
         F.when(F.col("value").isNull(), F.lit(None))
         .when(~F.col("_obj"), "malformed_json")

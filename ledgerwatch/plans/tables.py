@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators import records as R
 from ledgerwatch.schemas import ACCOUNT_LOG, OFFSET_COMMITS, TRANSACTION_LOG
-from ledgerwatch.sources.logs import distinct_records, read_commits, read_log, table_path
+from ledgerwatch.sources.logs import distinct_records, read_commits, read_log, spread, table_path
 
 
 def transaction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,11 +28,11 @@ def decoded_transactions(spark: SparkSession, tables_dir: str, keep_value: bool
     Decoding is row-wise, so it runs before copies are removed and the
     shuffle that removes them carries typed columns, not raw payloads.
     """
-    return distinct_records(R.decode_transactions(transaction_log(spark, tables_dir), keep_value))
+    return distinct_records(R.decode_transactions(spread(transaction_log(spark, tables_dir)), keep_value))
 
 
 def decoded_accounts(spark: SparkSession, tables_dir: str, keep_value: bool = False) -> DataFrame:
-    return distinct_records(R.decode_accounts(account_log(spark, tables_dir), keep_value))
+    return distinct_records(R.decode_accounts(spread(account_log(spark, tables_dir)), keep_value))
 
 
 def screenable(spark: SparkSession, tables_dir: str) -> DataFrame:

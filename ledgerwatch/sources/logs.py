@@ -45,6 +45,21 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Spread a narrow scan over the cluster before CPU-heavy row work (JSON decoding).
+
+    A log stored as a few large row groups scans as a few tasks.  When the
+    scan has fewer splits than the cluster has cores, rows are hash
+    partitioned on the record id; removing storage copies later reuses that
+    partitioning, so this adds no second shuffle.  Wide scans are untouched.
+    """
+    keys = keys or RECORD_ID
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(max(cores * 2, 1), *keys)
+
+
 def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per log record: storage copies share (topic, partition, offset)."""
     return df.dropDuplicates(keys or RECORD_ID)

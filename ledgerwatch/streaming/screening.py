@@ -16,10 +16,12 @@ arrive in a later batch apply to later transactions only.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +72,10 @@ STATE_SCHEMA = T.StructType([
 
 ACCOUNT_SIDE, TRANSACTION_SIDE = 0, 1
 
+# The state function is shipped to Python workers by value, so executors need
+# only pandas and numpy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def account_events(decoded_accounts: DataFrame) -> DataFrame:
     v = R.account_versions_of(decoded_accounts)
@@ -91,50 +97,59 @@ def transaction_events(decoded_transactions: DataFrame) -> DataFrame:
 
 def join_key_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Join one key's transactions of this batch to its current account version."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(["timestamp", "side", "partition", "offset"], kind="mergesort", ignore_index=True)
-    is_v = (pdf["side"].to_numpy() == ACCOUNT_SIDE)
-    v_idx = np.flatnonzero(is_v)
+    chunks = list(pdfs)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    ts = pdf["timestamp"].to_numpy().astype("datetime64[us]").astype("int64")
+    side = pdf["side"].to_numpy()
+    part = pdf["partition"].to_numpy()
+    off = pdf["offset"].to_numpy()
+    # Time order; account changes before transactions of the same time; then offset.
+    order = np.lexsort((off, part, side, ts))
+    is_v = side[order] == ACCOUNT_SIDE
+    v_rows = order[is_v]
+    t_rows = order[~is_v]
     has_state = state.exists
-    # Candidate versions: the stored one (if any) then this batch's changes.
     st = state.get if has_state else None
-    c_off = np.concatenate([[st[0]] if has_state else [], pdf["offset"].to_numpy()[v_idx]]).astype("int64")
-    c_part = np.concatenate([[st[1]] if has_state else [], pdf["partition"].to_numpy()[v_idx]]).astype("int64")
-    c_del = np.concatenate([[bool(st[2])] if has_state else [], pdf["deleted"].to_numpy()[v_idx]]).astype(bool)
-    c_risk = np.concatenate([[st[3]] if has_state else [], pdf["riskScore"].to_numpy(dtype="float64")[v_idx]])
-    c_lim = np.concatenate([[np.nan if st is None or st[4] is None else st[4]] if has_state else [],
-                            pdf["transactionLimit"].to_numpy(dtype="float64")[v_idx]])
+    lead = 1 if has_state else 0
+    # Candidate versions: the stored one (if any), then this batch's changes in time order.
+    c_off = np.concatenate([[st[0]] if has_state else [], off[v_rows]]).astype("int64")
+    c_part = np.concatenate([[st[1]] if has_state else [], part[v_rows]]).astype("int64")
     n_c = len(c_off)
     if n_c == 0:
         return
-    order = np.lexsort((c_part, c_off))
+    # Rank candidates by (offset, partition); walk the time order keeping the best rank so far.
+    by_rank = np.lexsort((c_part, c_off))
     rank = np.empty(n_c, dtype="int64")
-    rank[order] = np.arange(n_c)
-    row_rank = np.full(len(pdf), -1, dtype="int64")
-    first = 1 if has_state else 0
-    row_rank[v_idx] = rank[first:]
+    rank[by_rank] = np.arange(n_c)
+    row_rank = np.where(is_v, 0, -1).astype("int64")
+    row_rank[is_v] = rank[lead:]
     start = rank[0] if has_state else -1
     running = np.maximum.accumulate(np.concatenate([[start], row_rank]))[1:]
-    t_idx = np.flatnonzero(~is_v)
-    best = running[t_idx]
-    ok = best >= 0
-    cand = np.where(ok, order[np.maximum(best, 0)], 0)
-    ok &= ~c_del[cand]
-    t_rows = pdf.iloc[t_idx[ok]]
-    c = cand[ok]
-    if len(t_rows):
-        yield pd.DataFrame({
-            "partition": t_rows["partition"].to_numpy(), "offset": t_rows["offset"].to_numpy(),
-            "timestamp": t_rows["timestamp"].to_numpy(), "accountNumber": t_rows["key"].to_numpy(),
-            "transactionId": t_rows["transactionId"].to_numpy(), "amount": t_rows["amount"].to_numpy(),
-            "transactionType": t_rows["transactionType"].to_numpy(), "unixTime": t_rows["unixTime"].to_numpy(),
-            "dateTime": t_rows["dateTime"].to_numpy(), "riskScore": c_risk[c],
-            "transactionLimit": c_lim[c], "account_offset": c_off[c],
-        })
-    top = order[-1]
-    lim = c_lim[top]
+    best = running[~is_v]
+    c_del = np.concatenate([[bool(st[2])] if has_state else [], pdf["deleted"].to_numpy()[v_rows]]).astype(bool)
+    c_risk = np.concatenate([[np.nan if st[3] is None else st[3]] if has_state else [],
+                             pdf["riskScore"].to_numpy(dtype="float64")[v_rows]])
+    c_lim = np.concatenate([[np.nan if st[4] is None else st[4]] if has_state else [],
+                            pdf["transactionLimit"].to_numpy(dtype="float64")[v_rows]])
+    top = by_rank[-1]
     state.update((int(c_off[top]), int(c_part[top]), bool(c_del[top]),
-                  None if np.isnan(c_risk[top]) else float(c_risk[top]), None if np.isnan(lim) else float(lim)))
+                  None if np.isnan(c_risk[top]) else float(c_risk[top]),
+                  None if np.isnan(c_lim[top]) else float(c_lim[top])))
+    if len(t_rows) == 0:
+        return
+    cand = by_rank[np.maximum(best, 0)]
+    ok = (best >= 0) & ~c_del[cand]
+    if not ok.any():
+        return
+    rows = t_rows[ok]
+    c = cand[ok]
+    yield pd.DataFrame({
+        "partition": part[rows], "offset": off[rows], "timestamp": pdf["timestamp"].to_numpy()[rows],
+        "accountNumber": pdf["key"].to_numpy()[rows], "transactionId": pdf["transactionId"].to_numpy()[rows],
+        "amount": pdf["amount"].to_numpy()[rows], "transactionType": pdf["transactionType"].to_numpy()[rows],
+        "unixTime": pdf["unixTime"].to_numpy()[rows], "dateTime": pdf["dateTime"].to_numpy()[rows],
+        "riskScore": c_risk[c], "transactionLimit": c_lim[c], "account_offset": c_off[c],
+    })
 
 
 def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=None,
