@@ -73,3 +73,40 @@ def account_versions(spark: SparkSession, tables_dir: str, out_dir: str | None =
              "valid_to", "is_current")
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what each job returns.
+DECODE_RECORDS_SQL = TB.with_decoded("""
+SELECT "partition", "offset", "timestamp", key, is_object, transactionId, accountNumber, amount, transactionType,
+       unixTime, dateTime FROM dec_txn""")
+
+VALIDATE_RECORDS_SQL = TB.with_decoded("""
+SELECT "partition", "offset", key, value, reason FROM dec_txn WHERE reason IS NOT NULL""")
+
+DECODE_ACCOUNT_RECORDS_SQL = TB.with_decoded("""
+SELECT "partition", "offset", "timestamp", key, deleted, accountNumber, riskScore, transactionLimit
+FROM dec_acct WHERE key IS NOT NULL""")
+
+VALIDATE_ACCOUNT_RECORDS_SQL = TB.with_decoded("""
+SELECT "partition", "offset", key, value, reason FROM dec_acct WHERE reason IS NOT NULL""")
+
+QUARANTINE_REPORT_SQL = TB.with_decoded("""
+SELECT topic, reason, n, 100.0 * n / total AS share_pct FROM (
+  SELECT 'transaction' AS topic, reason, count(*) AS n, (SELECT count(*) FROM dec_txn) AS total
+  FROM dec_txn WHERE reason IS NOT NULL GROUP BY reason
+  UNION ALL
+  SELECT 'account_info', reason, count(*), (SELECT count(*) FROM dec_acct)
+  FROM dec_acct WHERE reason IS NOT NULL GROUP BY reason)""")
+
+ACCOUNT_CHANGE_COUNTS_SQL = TB.with_decoded("""
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+       count(*) FILTER (WHERE NOT deleted AND reason IS NULL) AS n_profiles,
+       count(*) FILTER (WHERE deleted) AS n_tombstones,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_invalid,
+       count(DISTINCT key) AS n_accounts
+FROM dec_acct WHERE key IS NOT NULL GROUP BY 1""")
+
+ACCOUNT_VERSIONS_SQL = TB.with_decoded("""
+SELECT key AS accountNumber, "partition", "offset", deleted, riskScore, transactionLimit, "timestamp" AS valid_from,
+       lead("timestamp") OVER w AS valid_to, lead("timestamp") OVER w IS NULL AS is_current
+FROM versions WINDOW w AS (PARTITION BY key ORDER BY "timestamp", "offset", "partition")""")

@@ -224,3 +224,81 @@ def screen_table_asof(txns: DataFrame, account_log: DataFrame, key: str = "accou
 def conform_transactions(df: DataFrame, mapping: dict) -> DataFrame:
     """Conform any table into transactions by a column mapping ``{output name: Column}``."""
     return df.select(*[c.alias(name) for name, c in mapping.items()])
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what each job returns.
+_ALERT_SELECT = """
+SELECT "partition", "offset", "timestamp", accountNumber, transactionId, amount, transactionType, unixTime, dateTime,
+       riskScore, true AS isFraud
+FROM joined_asof WHERE riskScore >= 0.7 AND amount > 9000"""
+
+CHANGELOG_LATEST_SQL = TB.with_decoded("""
+SELECT key AS accountNumber, f.riskScore AS riskScore, f.transactionLimit AS transactionLimit,
+       f."offset" AS "offset", f."timestamp" AS "timestamp"
+FROM final_profiles WHERE NOT f.deleted""")
+
+JOIN_ASOF_SQL = TB.with_decoded("SELECT * FROM joined_asof")
+
+JOIN_SNAPSHOT_SQL = TB.with_decoded("""
+SELECT t."partition", t."offset", t."timestamp", t.accountNumber, t.transactionId, t.amount, t.transactionType,
+       t.unixTime, t.dateTime, f.riskScore AS riskScore, f.transactionLimit AS transactionLimit
+FROM screenable t JOIN final_profiles USING (key) WHERE NOT f.deleted""")
+
+FRAUD_RULE_SQL = TB.with_decoded("""
+SELECT "partition", "offset", riskScore >= 0.7 AND amount > 9000 AS isFraud FROM joined_asof""")
+
+ENRICH_TRANSACTIONS_SQL = TB.with_decoded("""
+SELECT "partition", "offset", "timestamp", accountNumber, transactionId, amount, transactionType, unixTime, dateTime,
+       riskScore, riskScore >= 0.7 AND amount > 9000 AS isFraud FROM joined_asof""")
+
+SUSPICIOUS_TRANSACTIONS_SQL = TB.with_decoded(_ALERT_SELECT)
+FRAUD_BACKFILL_SQL = SUSPICIOUS_TRANSACTIONS_SQL
+
+FRAUD_SNAPSHOT_SCREENING_SQL = TB.with_decoded("""
+SELECT t."partition", t."offset", t."timestamp", t.accountNumber, t.transactionId, t.amount, t.transactionType,
+       t.unixTime, t.dateTime, f.riskScore AS riskScore, true AS isFraud
+FROM screenable t JOIN final_profiles USING (key)
+WHERE NOT f.deleted AND f.riskScore >= 0.7 AND t.amount > 9000""")
+
+SCREEN_WITH_ACCOUNT_LIMITS_SQL = TB.with_decoded("""
+SELECT "partition", "offset", "timestamp", accountNumber, transactionId, amount, transactionType, riskScore,
+       coalesce(transactionLimit, 9000) AS limit_applied
+FROM joined_asof WHERE riskScore >= 0.7 AND amount > coalesce(transactionLimit, 9000)""")
+
+THRESHOLD_SWEEP_SQL = TB.with_decoded("""
+SELECT r.min_risk, l."limit", count(j."offset") AS n_alerts,
+       CASE WHEN (SELECT count(*) FROM joined_asof) = 0 THEN 0.0
+            ELSE 100.0 * count(j."offset") / (SELECT count(*) FROM joined_asof) END AS alert_pct
+FROM (SELECT unnest([0.5, 0.6, 0.7, 0.8, 0.9]) AS min_risk) r
+CROSS JOIN (SELECT unnest([5000.0, 7000.0, 9000.0, 9500.0]) AS "limit") l
+LEFT JOIN joined_asof j ON j.riskScore >= r.min_risk AND j.amount > l."limit"
+GROUP BY r.min_risk, l."limit\"""")
+
+ALERT_RATE_DAILY_SQL = TB.with_decoded("""
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS n_screened,
+       count(*) FILTER (WHERE riskScore >= 0.7 AND amount > 9000) AS n_alerts,
+       100.0 * count(*) FILTER (WHERE riskScore >= 0.7 AND amount > 9000) / count(*) AS alert_pct
+FROM joined_asof GROUP BY 1""")
+
+ALERTS_BY_ACCOUNT_SQL = TB.with_decoded("""
+SELECT accountNumber, count(*) AS n_alerts, count(*) FILTER (WHERE transactionType = 'DEPOSIT') AS n_deposit_alerts,
+       sum(amount) AS total_amount, max(riskScore) AS max_risk, min("timestamp") AS first_alert_ts,
+       max("timestamp") AS last_alert_ts
+FROM joined_asof WHERE riskScore >= 0.7 AND amount > 9000 GROUP BY accountNumber""")
+
+UNMATCHED_TRANSACTIONS_SQL = TB.with_decoded("""
+SELECT d."partition", d."offset", d.key, d.amount, d."timestamp",
+       CASE WHEN d.reason IS NOT NULL THEN 'invalid' WHEN d.key IS NULL THEN 'null_key'
+            WHEN a.a IS NULL THEN 'no_account' ELSE 'deleted' END AS reason
+FROM dec_txn d LEFT JOIN inforce a USING ("partition", "offset")
+WHERE d.reason IS NOT NULL OR d.key IS NULL OR a.a IS NULL OR a.a.deleted""")
+
+SNAPSHOT_ASOF_DISAGREEMENTS_SQL = TB.with_decoded("""
+SELECT "partition", "offset", accountNumber, amount, snapshot_risk, asof_risk, snapshot_flag, asof_flag FROM (
+  SELECT t."partition", t."offset", t.accountNumber, t.amount,
+         CASE WHEN NOT f.f.deleted THEN f.f.riskScore END AS snapshot_risk,
+         CASE WHEN NOT a.a.deleted THEN a.a.riskScore END AS asof_risk,
+         snapshot_risk >= 0.7 AND t.amount > 9000 AS snapshot_flag,
+         asof_risk >= 0.7 AND t.amount > 9000 AS asof_flag
+  FROM screenable t LEFT JOIN final_profiles f USING (key) LEFT JOIN inforce a USING ("partition", "offset"))
+WHERE snapshot_flag IS DISTINCT FROM asof_flag""")
