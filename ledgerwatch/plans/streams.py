@@ -86,8 +86,3 @@ def fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerwatch.plans.screening import ALERT_COLUMNS
 
     return _screen(spark, tables_dir, True, "fraud_stream").select(*ALERT_COLUMNS)
-
-
-def fraud_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scheduled runs of the screening job over the logs as they stand: here a single run."""
-    return fraud_stream(spark, tables_dir)
