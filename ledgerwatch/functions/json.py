@@ -69,6 +69,19 @@ def is_json_object(value: Column, parsed: Column, bare: Column | None = None) ->
     return F.coalesce(value.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull() & balanced, F.lit(False))
 
 
+def decoded(df, cols):
+    """Project the decoded columns behind a one-row generator.
+
+    Filters on decoded columns (``reason IS NULL``) would otherwise be pushed
+    below the decoding projections with every reference to the parse inlined
+    into the condition, repeating the parse many times per row.  A filter is
+    not pushed below a generator whose output it reads, so the parse runs
+    once per row whatever comes after.
+    """
+    staged = df.select(*cols)
+    return staged.select(F.inline(F.array(F.struct(*[F.col(c) for c in staged.columns]))))
+
+
 def with_object_check(df, names, value: str = "value"):
     """Add ``_p`` (parsed named fields), ``_obj`` (is one JSON object) and ``_f`` (fields when it is).
 

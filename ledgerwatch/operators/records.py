@@ -48,7 +48,7 @@ def decode_transactions(log: DataFrame, keep_value: bool = False) -> DataFrame:
     ]
     if keep_value:
         cols.append("value")
-    return staged.select(*cols)
+    return J.decoded(staged, cols)
 
 
 def decode_accounts(log: DataFrame, keep_value: bool = False) -> DataFrame:
@@ -75,7 +75,7 @@ def decode_accounts(log: DataFrame, keep_value: bool = False) -> DataFrame:
     ]
     if keep_value:
         cols.append("value")
-    return staged.select(*cols)
+    return J.decoded(staged, cols)
 
 
 def decoded_transaction_view(decoded: DataFrame) -> DataFrame:
