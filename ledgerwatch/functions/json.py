@@ -79,7 +79,11 @@ def decoded(df, cols):
     once per row whatever comes after.
     """
     staged = df.select(*cols)
-    return staged.select(F.inline(F.array(F.struct(*[F.col(c) for c in staged.columns]))))
+    # Record ids pass through unchanged so a partitioning on them stays known.
+    ids = [c for c in ("topic", "partition", "offset") if c in staged.columns]
+    rest = [c for c in staged.columns if c not in ids]
+    out = staged.select(*ids, F.inline(F.array(F.struct(*[F.col(c) for c in rest]))))
+    return out.select(*staged.columns)
 
 
 def with_object_check(df, names, value: str = "value"):

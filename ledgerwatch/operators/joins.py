@@ -39,24 +39,26 @@ def _account_struct(versions: DataFrame) -> Column:
     )
 
 
-def _rank(precedence: str) -> Column:
-    a = F.col("account")
+def _rank_fields(precedence: str) -> list[str]:
     if precedence == "time":
-        return F.when(a.isNotNull(), F.struct(a["account_ts"], a["account_offset"], a["account_partition"]))
+        return ["account_ts", "account_offset", "account_partition"]
     if precedence == "offset":
-        return F.when(a.isNotNull(), F.struct(a["account_offset"], a["account_partition"]))
+        return ["account_offset", "account_partition"]
     raise ValueError(f"precedence must be one of {PRECEDENCE}")
 
 
 def asof_lookup(txns: DataFrame, versions: DataFrame, precedence: str = "time",
-                bucket_micros: int = MICROS_PER_HOUR, key: str = "key") -> DataFrame:
+                bucket_micros: int = MICROS_PER_HOUR, key: str = "key",
+                probe_index: DataFrame | None = None) -> DataFrame:
     """Each transaction with ``account``: the version in force at its timestamp, or null.
 
     ``txns`` needs ``key``, ``timestamp``, ``partition`` and ``offset``;
     ``versions`` needs key, timestamp, partition, offset, deleted, riskScore and
     transactionLimit.  A version with the same timestamp as the transaction
     applies to it.  Tombstones are returned (``account.deleted``) so callers can
-    tell a deleted account from an unknown one.
+    tell a deleted account from an unknown one.  ``probe_index`` optionally
+    gives ``key`` and ``timestamp`` of the transactions (or a superset) from a
+    cheaper source than ``txns``, e.g. the raw log without its payloads.
     """
     acct_type = versions.select(_account_struct(versions).alias("account")).schema["account"].dataType
     t = (txns.withColumn("_side", F.lit(1)).withColumn("_vpart", F.col("partition")).withColumn("_seq", F.col("offset"))
@@ -65,8 +67,9 @@ def asof_lookup(txns: DataFrame, versions: DataFrame, precedence: str = "time",
                         F.col("offset").alias("_seq"), _account_struct(versions).alias("account"))
     events = t.unionByName(v, allowMissingColumns=True)
     out = running_best(events, [key], bucket(F.col("timestamp"), bucket_micros),
-                       ["timestamp", "_side", "_vpart", "_seq"], "account", _rank(precedence),
-                       F.col("_side") == 1, "account")
+                       ["timestamp", "_side", "_vpart", "_seq"], "account", _rank_fields(precedence),
+                       F.col("_side") == 1, "account",
+                       probe_index.select(key, "timestamp") if probe_index is not None else None)
     return out.drop("_side", "_vpart", "_seq")
 
 
@@ -82,9 +85,9 @@ def with_profile(looked_up: DataFrame) -> DataFrame:
 
 
 def join_asof(txns: DataFrame, versions: DataFrame, precedence: str = "time",
-              bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+              bucket_micros: int = MICROS_PER_HOUR, probe_index: DataFrame | None = None) -> DataFrame:
     """Inner as-of join: transactions with the profile in force at their time."""
-    return with_profile(matched(asof_lookup(txns, versions, precedence, bucket_micros)))
+    return with_profile(matched(asof_lookup(txns, versions, precedence, bucket_micros, probe_index=probe_index)))
 
 
 def final_profiles(versions: DataFrame, key: str = "key") -> DataFrame:

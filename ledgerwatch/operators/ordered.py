@@ -34,49 +34,56 @@ def next_value(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequen
 
 
 def running_best(events: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], item: str,
-                 rank: Column, is_probe: Column, out: str) -> DataFrame:
+                 rank_fields: Sequence[str], is_probe: Column, out: str,
+                 probe_index: DataFrame | None = None) -> DataFrame:
     """As-of lookup: for each probe row, the best earlier item of its key.
 
     ``events`` mixes item rows (``item`` a non-null struct) and probe rows
     (``is_probe`` true, ``item`` null).  For each probe row, ``out`` is the item
-    with the greatest ``rank`` among the item rows of the same ``keys`` that
-    come at or before it in ``order``.  ``rank`` is computed from the item
-    struct column by name (so it is null on probe rows).  Returns the probe
-    rows only.
+    with the greatest ``rank_fields`` (fields of the item struct, compared in
+    order) among the item rows of the same ``keys`` at or before it in
+    ``order``.  Returns the probe rows only.
+
+    The input is shuffled once, by (keys, bucket), and a running window gives
+    the best item so far within each bucket.  Each probed bucket also gets
+    the best item of all earlier buckets from a small per-(key, bucket)
+    summary of the items, joined back to the probe rows.  ``probe_index``
+    (the ``keys`` and the ordering time of every probe row, or a superset)
+    tells which buckets are probed; pass a cheap source such as the raw
+    log's key and timestamp columns, else it is derived from ``events``.
     """
     keys = list(keys)
     b = "_bucket"
-    rows = events.withColumn(b, bucket).withColumn("_rank", rank).withColumn("_probe", is_probe)
-    # Best item of each (key, bucket) and the buckets that hold probes.
-    per_bucket = (rows.where(~F.col("_probe")).groupBy(*keys, b)
-                  .agg(F.max_by(F.col(item), F.col("_rank")).alias(item), F.max("_rank").alias("_rank"))
-                  .withColumn("_probe", F.lit(False)))
-    probe_buckets = (rows.where(F.col("_probe")).select(*keys, b).distinct()
-                     .withColumn(item, F.lit(None).cast(rows.schema[item].dataType))
-                     .withColumn("_rank", F.lit(None).cast(rows.schema["_rank"].dataType))
-                     .withColumn("_probe", F.lit(True)))
-    # Carry into each probed bucket the best item of all earlier buckets.
-    before = (Window.partitionBy(*keys).orderBy(F.col(b), F.col("_probe").desc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (per_bucket.unionByName(probe_buckets)
-               .withColumn("_carry", F.max_by(F.col(item), F.col("_rank")).over(before))
-               .where(F.col("_probe") & F.col("_carry").isNotNull())
-               .select(*keys, b, F.col("_carry").alias(item))
-               .withColumn("_rank", rank)
-               .withColumn("_probe", F.lit(False))
-               .withColumn("_phase", F.lit(0)))
-    body = rows.withColumn("_phase", F.lit(1))
-    for c in body.columns:
-        if c not in carried.columns:
-            carried = carried.withColumn(c, F.lit(None).cast(body.schema[c].dataType))
-    merged = body.unionByName(carried.select(*body.columns))
-    frame = (Window.partitionBy(*keys, b).orderBy(F.col("_phase"), *[F.col(o) for o in order])
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (merged.withColumn("_best", F.max_by(F.col(item), F.col("_rank")).over(frame))
-            .where(F.col("_probe"))
-            .drop(b, "_rank", "_probe", "_phase", item)
-            .withColumnRenamed("_best", out))
 
+    def rank(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.struct(*[F.col(c)[f] for f in rank_fields]))
+
+    rows = events.withColumn(b, bucket).withColumn("_probe", is_probe)
+    frame = (Window.partitionBy(*keys, b).orderBy(*[F.col(o) for o in order])
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_in", F.max_by(F.col(item), rank(item)).over(frame))
+    items = (events.withColumn(b, bucket).where(~is_probe).groupBy(*keys, b)
+             .agg(F.max_by(F.col(item), rank(item)).alias("_last")))
+    if probe_index is None:
+        probe_index = events.where(is_probe).withColumn(b, bucket)
+    else:
+        probe_index = probe_index.withColumn(b, bucket)
+    known = F.lit(True)
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    probed = (probe_index.where(known).select(*keys, b).distinct()
+              .withColumn("_last", F.lit(None).cast(items.schema["_last"].dataType)))
+    earlier = (Window.partitionBy(*keys).orderBy(F.col(b), F.col("_last").isNull().desc())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (items.unionByName(probed)
+             .withColumn("_carry", F.max_by(F.col("_last"), rank("_last")).over(earlier))
+             .where(F.col("_last").isNull() & F.col("_carry").isNotNull()).select(*keys, b, "_carry"))
+    probes = rows.where(F.col("_probe")).drop(item).join(carry, on=keys + [b], how="left")
+    best = (F.when(F.col("_in").isNull(), F.col("_carry"))
+            .when(F.col("_carry").isNull(), F.col("_in"))
+            .when(rank("_in") >= rank("_carry"), F.col("_in"))
+            .otherwise(F.col("_carry")))
+    return probes.withColumn("_best", best).drop(b, "_probe", "_in", "_carry").withColumnRenamed("_best", out)
 
 
 def dense_index(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str) -> DataFrame:

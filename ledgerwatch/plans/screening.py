@@ -26,7 +26,8 @@ ALERT_COLUMNS = TRANSACTION_COLUMNS + ["riskScore", "isFraud"]
 
 def join_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction with the account profile in force at its record time."""
-    return joins.join_asof(TB.screenable(spark, tables_dir), TB.versions(spark, tables_dir)).select(*JOINED_COLUMNS)
+    return joins.join_asof(TB.screenable(spark, tables_dir), TB.versions(spark, tables_dir),
+                           probe_index=TB.probe_index(spark, tables_dir)).select(*JOINED_COLUMNS)
 
 
 def join_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def _alerts(spark: SparkSession, tables_dir: str, min_risk=fraud.MIN_RISK, limit
     others are dropped before the join: the ordered shuffle carries a tenth
     of the transactions."""
     txns = fraud.amount_prefilter(TB.screenable(spark, tables_dir), limit)
-    joined = joins.join_asof(txns, TB.versions(spark, tables_dir))
+    joined = joins.join_asof(txns, TB.versions(spark, tables_dir), probe_index=TB.probe_index(spark, tables_dir))
     return fraud.suspicious(fraud.enrich(joined, min_risk, limit))
 
 
@@ -141,7 +142,7 @@ def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     null_key = dec.where(F.col("reason").isNull() & F.col("key").isNull()).select(
         "partition", "offset", "key", "amount", "timestamp", F.lit("null_key").alias("reason"))
     looked = joins.asof_lookup(R.screenable_transactions(dec).select("partition", "offset", "key", "amount", "timestamp"),
-                               TB.versions(spark, tables_dir))
+                               TB.versions(spark, tables_dir), probe_index=TB.probe_index(spark, tables_dir))
     missing = (looked.where(F.col("account").isNull() | F.col("account.deleted"))
                .select("partition", "offset", "key", "amount", "timestamp",
                        F.when(F.col("account").isNull(), "no_account").otherwise("deleted").alias("reason")))
@@ -152,7 +153,7 @@ def snapshot_asof_disagreements(spark: SparkSession, tables_dir: str) -> DataFra
     """Transactions whose verdict differs between the final profile and the profile in force."""
     txns = TB.screenable(spark, tables_dir).select("partition", "offset", "key", "amount", "timestamp")
     ver = TB.versions(spark, tables_dir)
-    looked = joins.asof_lookup(txns, ver).withColumn(
+    looked = joins.asof_lookup(txns, ver, probe_index=TB.probe_index(spark, tables_dir)).withColumn(
         "asof_risk", F.when(~F.col("account.deleted"), F.col("account.riskScore"))).drop("account")
     both = looked.join(joins.final_profiles(ver).select("key", F.col("riskScore").alias("snapshot_risk")),
                        on="key", how="left")
@@ -167,7 +168,8 @@ def snapshot_asof_disagreements(spark: SparkSession, tables_dir: str) -> DataFra
 def enrich_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined transactions' original payloads with isFraud and riskScore set, other fields kept."""
     dec = TB.decoded_transactions(spark, tables_dir, keep_value=True)
-    j = joins.join_asof(R.screenable_transactions(dec), TB.versions(spark, tables_dir))
+    j = joins.join_asof(R.screenable_transactions(dec), TB.versions(spark, tables_dir),
+                        probe_index=TB.probe_index(spark, tables_dir))
     flag = fraud.fraud_flag()
     return j.select("partition", "offset", "key",
                     fraud.passthrough_payload(F.col("value"), flag, F.col("riskScore")).alias("value"))

@@ -45,6 +45,16 @@ def versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.account_versions_of(decoded_accounts(spark, tables_dir))
 
 
+def probe_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key and record time of every transaction record, read without payloads.
+
+    A superset of the screened transactions' keys and times, at the cost of a
+    two-column scan; the as-of join uses it to know which (account, hour)
+    buckets need the profile carried in from earlier hours.
+    """
+    return transaction_log(spark, tables_dir).select("key", "timestamp")
+
+
 def both_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transaction_log(spark, tables_dir).unionByName(account_log(spark, tables_dir))
 
