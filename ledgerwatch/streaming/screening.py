@@ -31,9 +31,11 @@ from ledgerwatch.operators import fraud
 from ledgerwatch.operators import records as R
 from ledgerwatch.sources import logs as S
 
+# Record times cross into Python as epoch microseconds: plain integers need no
+# per-group time zone handling on the pandas side.
 EVENT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
-    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("ts_us", T.LongType()),
     T.StructField("side", T.IntegerType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
@@ -62,6 +64,9 @@ JOINED_SCHEMA = T.StructType([
     T.StructField("account_offset", T.LongType()),
 ])
 
+STATE_OUTPUT_SCHEMA = T.StructType(
+    [T.StructField("ts_us", T.LongType()) if f.name == "timestamp" else f for f in JOINED_SCHEMA.fields])
+
 STATE_SCHEMA = T.StructType([
     T.StructField("account_offset", T.LongType()),
     T.StructField("account_partition", T.IntegerType()),
@@ -80,7 +85,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def account_events(decoded_accounts: DataFrame) -> DataFrame:
     v = R.account_versions_of(decoded_accounts)
     return v.select(
-        "key", "timestamp", F.lit(ACCOUNT_SIDE).alias("side"), "partition", "offset", "deleted",
+        "key", F.unix_micros("timestamp").alias("ts_us"), F.lit(ACCOUNT_SIDE).alias("side"), "partition", "offset", "deleted",
         F.when(~F.col("deleted"), F.col("riskScore")).alias("riskScore"),
         F.when(~F.col("deleted"), F.col("transactionLimit")).alias("transactionLimit"),
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields[8:]])
@@ -89,7 +94,7 @@ def account_events(decoded_accounts: DataFrame) -> DataFrame:
 def transaction_events(decoded_transactions: DataFrame) -> DataFrame:
     t = R.screenable_transactions(decoded_transactions)
     return t.select(
-        "key", "timestamp", F.lit(TRANSACTION_SIDE).alias("side"), "partition", "offset",
+        "key", F.unix_micros("timestamp").alias("ts_us"), F.lit(TRANSACTION_SIDE).alias("side"), "partition", "offset",
         F.lit(None).cast("boolean").alias("deleted"), F.lit(None).cast("double").alias("riskScore"),
         F.lit(None).cast("double").alias("transactionLimit"),
         "transactionId", "amount", "transactionType", "unixTime", "dateTime")
@@ -99,7 +104,7 @@ def join_key_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState)
     """Join one key's transactions of this batch to its current account version."""
     chunks = list(pdfs)
     pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    ts = pdf["timestamp"].to_numpy().astype("datetime64[us]").astype("int64")
+    ts = pdf["ts_us"].to_numpy()
     side = pdf["side"].to_numpy()
     part = pdf["partition"].to_numpy()
     off = pdf["offset"].to_numpy()
@@ -144,7 +149,7 @@ def join_key_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState)
     rows = t_rows[ok]
     c = cand[ok]
     yield pd.DataFrame({
-        "partition": part[rows], "offset": off[rows], "timestamp": pdf["timestamp"].to_numpy()[rows],
+        "partition": part[rows], "offset": off[rows], "ts_us": ts[rows],
         "accountNumber": pdf["key"].to_numpy()[rows], "transactionId": pdf["transactionId"].to_numpy()[rows],
         "amount": pdf["amount"].to_numpy()[rows], "transactionType": pdf["transactionType"].to_numpy()[rows],
         "unixTime": pdf["unixTime"].to_numpy()[rows], "dateTime": pdf["dateTime"].to_numpy()[rows],
@@ -167,8 +172,10 @@ def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=
     if prefilter_limit is not None:
         t_ev = fraud.amount_prefilter(t_ev, prefilter_limit)
     events = t_ev.unionByName(account_events(accts))
-    return events.groupBy("key").applyInPandasWithState(
-        join_key_batch, JOINED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    joined = events.groupBy("key").applyInPandasWithState(
+        join_key_batch, STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return joined.select(*[F.timestamp_micros("ts_us").alias("timestamp") if f.name == "timestamp" else F.col(f.name)
+                           for f in JOINED_SCHEMA.fields])
 
 
 def alerts_of(joined: DataFrame, min_risk=fraud.MIN_RISK, limit=fraud.AMOUNT_LIMIT) -> DataFrame:
