@@ -33,6 +33,21 @@ def next_value(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequen
     return rows.withColumn(out, F.coalesce("_next_in", "_next_first")).drop(b, "_next_in", "_next_first")
 
 
+def previous_value(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], value: str,
+                   out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same ``keys`` in ``order`` (numeric columns).
+
+    The mirror image of :func:`next_value`: rows are ordered by the negated
+    ordering columns and bucket, so the same border repair applies.
+    """
+    neg = [f"_neg{i}" for i in range(len(order))]
+    rows = df
+    for n, o in zip(neg, order):
+        rows = rows.withColumn(n, -F.col(o))
+    rows = next_value(rows, keys, -bucket, neg, value, out)
+    return rows.drop(*neg)
+
+
 def running_best(events: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], item: str,
                  rank_fields: Sequence[str], is_probe: Column, out: str,
                  probe_index: DataFrame | None = None) -> DataFrame:

@@ -110,3 +110,37 @@ ACCOUNT_VERSIONS_SQL = TB.with_decoded("""
 SELECT key AS accountNumber, "partition", "offset", deleted, riskScore, transactionLimit, "timestamp" AS valid_from,
        lead("timestamp") OVER w AS valid_to, lead("timestamp") OVER w IS NULL AS is_current
 FROM versions WINDOW w AS (PARTITION BY key ORDER BY "timestamp", "offset", "partition")""")
+
+
+def account_risk_crossings(spark: SparkSession, tables_dir: str, min_risk: float = 0.7) -> DataFrame:
+    """Account changes that move an account across the risk threshold (up or down)."""
+    from ledgerwatch.operators.changelog import risk_crossings
+
+    return risk_crossings(TB.versions(spark, tables_dir), min_risk)
+
+
+def late_account_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account changes recorded with a time before the account's previous change in the log."""
+    from ledgerwatch.operators.changelog import late_changes
+
+    return late_changes(TB.versions(spark, tables_dir))
+
+
+ACCOUNT_RISK_CROSSINGS_SQL = TB.with_decoded("""
+SELECT accountNumber, "partition", "offset", changed_at, previous_risk, risk,
+       CASE WHEN risky THEN 'up' ELSE 'down' END AS direction
+FROM (SELECT key AS accountNumber, "partition", "offset", "timestamp" AS changed_at,
+             CASE WHEN NOT deleted THEN riskScore END AS risk,
+             coalesce(NOT deleted AND riskScore >= 0.7, false) AS risky,
+             lag(CASE WHEN NOT deleted THEN riskScore END) OVER w AS previous_risk,
+             coalesce(lag(coalesce(NOT deleted AND riskScore >= 0.7, false)) OVER w, false) AS was_risky
+      FROM versions WINDOW w AS (PARTITION BY key ORDER BY "timestamp", "offset", "partition"))
+WHERE risky <> was_risky""")
+
+LATE_ACCOUNT_CHANGES_SQL = TB.with_decoded("""
+SELECT accountNumber, "partition", "offset", "timestamp", previous_offset, previous_timestamp,
+       (epoch_us(previous_timestamp) - epoch_us("timestamp")) / 1e6 AS behind_seconds
+FROM (SELECT key AS accountNumber, "partition", "offset", "timestamp",
+             lag("offset") OVER w AS previous_offset, lag("timestamp") OVER w AS previous_timestamp
+      FROM versions WINDOW w AS (PARTITION BY key ORDER BY "offset", "partition"))
+WHERE "timestamp" < previous_timestamp""")
