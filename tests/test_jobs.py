@@ -215,3 +215,22 @@ def test_synth_repeatable_and_fair(spark, small_dir, scratch):
     assert abs(s["big"] - 0.1) < 5 * (0.09 / 200_000) ** 0.5
     assert s["ids"] == 200_000
     assert a.join(accounts, "accountNumber", "left_anti").count() == 0
+
+
+def test_search_export_requests_cover_documents(spark, odd_dir):
+    reqs = publish.search_index_export(spark, odd_dir, docs_per_request=50).collect()
+    docs = publish.index_ingest(spark, odd_dir)
+    ids = []
+    for r in reqs:
+        lines = r["body"].rstrip("\n").split("\n")
+        assert len(lines) == 2 * r["n_docs"] and r["n_docs"] <= 50
+        for action, source in zip(lines[::2], lines[1::2]):
+            a, s = json.loads(action)["index"], json.loads(source)
+            assert a["_id"] == f"{s['partition']}-{s['offset']}"
+            ids.append(a["_id"])
+    assert len(ids) == len(set(ids)) == docs.count()
+
+
+def test_strict_validation_fails(spark, odd_dir):
+    with pytest.raises(Exception):
+        quality.validate_records(spark, odd_dir, strict=True).count()
