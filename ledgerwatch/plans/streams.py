@@ -8,6 +8,7 @@ a fresh folder under the work directory, and returns its stored output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.schemas import ACCOUNT_LOG, TRANSACTION_LOG
 from ledgerwatch.session import fresh_dir
@@ -69,10 +70,21 @@ def transaction_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_transaction_store(spark, f"{d}/store")
 
 
+def hot_accounts(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Accounts holding at least ``min_share`` of the transaction log: at most 1 / min_share keys."""
+    from ledgerwatch.operators.metrics import heavy_accounts
+    from ledgerwatch.sources.logs import distinct_records, read_log
+
+    records = distinct_records(read_log(spark, table_path(tables_dir, TRANSACTION_LOG))
+                               .select("topic", "partition", "offset", "key"))
+    return heavy_accounts(records, min_share, 0.0).select(F.col("accountNumber").alias("key"))
+
+
 def _screen(spark: SparkSession, tables_dir: str, alerts_only: bool, name: str) -> DataFrame:
     d = fresh_dir(spark, name)
+    hot = hot_accounts(spark, tables_dir).checkpoint()
     _run(screening.start_screening(spark, table_path(tables_dir, TRANSACTION_LOG), table_path(tables_dir, ACCOUNT_LOG),
-                                   f"{d}/out", f"{d}/checkpoint", alerts_only=alerts_only))
+                                   f"{d}/out", f"{d}/checkpoint", alerts_only=alerts_only, hot_keys=hot))
     return spark.read.parquet(f"{d}/out")
 
 

@@ -157,13 +157,37 @@ def join_key_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState)
     })
 
 
+def salted(t_ev: DataFrame, a_ev: DataFrame, hot_keys: DataFrame | None, salts: int) -> DataFrame:
+    """Union both event streams with a ``salt`` that splits hot accounts.
+
+    A hot account's transactions are spread over ``salts`` groups by a hash
+    of their record id, and each of its account changes is copied to every
+    group, so every group holds the same account state and joins its share
+    of the transactions.  Other accounts keep salt 0.  ``hot_keys`` (column
+    ``key``) is a bounded list - accounts above a share of the log - so it is
+    broadcast.  State is kept per (account, salt), so the list must stay the
+    same for the life of a checkpoint.
+    """
+    if hot_keys is None or salts <= 1:
+        return t_ev.withColumn("salt", F.lit(0)).unionByName(a_ev.withColumn("salt", F.lit(0)))
+    hot = F.broadcast(hot_keys.select("key").distinct().withColumn("_hot", F.lit(True)))
+    t = (t_ev.join(hot, on="key", how="left")
+         .withColumn("salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)))
+                     .otherwise(F.lit(0)).cast("int")).drop("_hot"))
+    a = (a_ev.join(hot, on="key", how="left")
+         .withColumn("salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                       .otherwise(F.array(F.lit(0))))).drop("_hot"))
+    return t.unionByName(a)
+
+
 def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=None,
-              dedup_delay: str = "1 day") -> DataFrame:
+              dedup_delay: str = "1 day", hot_keys: DataFrame | None = None, salts: int = 8) -> DataFrame:
     """Stateful join of the transaction stream to the account changelog stream.
 
     Both inputs are raw envelope streams; they are decoded, storage copies
     removed (bounded by a watermark on record time), unioned and grouped by
-    the record key.  ``prefilter_limit`` drops transactions at or below an
+    the record key (and a salt for the accounts in ``hot_keys``, see
+    :func:`salted`).  ``prefilter_limit`` drops transactions at or below an
     amount before the state step (only when alerts alone are wanted).
     """
     txns = R.decode_transactions(S.distinct_stream_records(txn_stream, dedup_delay))
@@ -171,8 +195,8 @@ def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=
     t_ev = transaction_events(txns)
     if prefilter_limit is not None:
         t_ev = fraud.amount_prefilter(t_ev, prefilter_limit)
-    events = t_ev.unionByName(account_events(accts))
-    joined = events.groupBy("key").applyInPandasWithState(
+    events = salted(t_ev, account_events(accts), hot_keys, salts)
+    joined = events.groupBy("key", "salt").applyInPandasWithState(
         join_key_batch, STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return joined.select(*[F.timestamp_micros("ts_us").alias("timestamp") if f.name == "timestamp" else F.col(f.name)
                            for f in JOINED_SCHEMA.fields])
@@ -186,7 +210,8 @@ def alerts_of(joined: DataFrame, min_risk=fraud.MIN_RISK, limit=fraud.AMOUNT_LIM
 
 def start_screening(spark: SparkSession, txn_path: str, account_path: str, alerts_dir: str, checkpoint_dir: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None,
-                    alerts_only: bool = True, dedup_delay: str = "1 day"):
+                    alerts_only: bool = True, dedup_delay: str = "1 day", hot_keys: DataFrame | None = None,
+                    salts: int = 8):
     """Start the continuous screening job writing alerts (or all joined rows) to a Parquet sink.
 
     The file sink and the checkpoint together make the output exactly once:
@@ -194,7 +219,7 @@ def start_screening(spark: SparkSession, txn_path: str, account_path: str, alert
     """
     txn = S.stream_log(spark, txn_path, max_files_per_trigger)
     acct = S.stream_log(spark, account_path, max_files_per_trigger)
-    joined = live_join(txn, acct, fraud.AMOUNT_LIMIT if alerts_only else None, dedup_delay)
+    joined = live_join(txn, acct, fraud.AMOUNT_LIMIT if alerts_only else None, dedup_delay, hot_keys, salts)
     out = alerts_of(joined) if alerts_only else joined
     writer = (out.writeStream.format("parquet").option("path", alerts_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
@@ -202,7 +227,8 @@ def start_screening(spark: SparkSession, txn_path: str, account_path: str, alert
     return writer.start()
 
 
-def screen_new_records(spark: SparkSession, txn_dir: str, account_dir: str, alerts_dir: str, state_dir: str) -> int:
+def screen_new_records(spark: SparkSession, txn_dir: str, account_dir: str, alerts_dir: str, state_dir: str,
+                       hot_keys: DataFrame | None = None) -> int:
     """One scheduled run: screen only records added since the last run, then stop.
 
     ``state_dir`` holds the stream checkpoint: the files already read (read
@@ -211,7 +237,7 @@ def screen_new_records(spark: SparkSession, txn_dir: str, account_dir: str, aler
     interrupted run is redone without repeating alerts.  Returns the number
     of input rows the run read.
     """
-    q = start_screening(spark, txn_dir, account_dir, alerts_dir, state_dir, available_now=True)
+    q = start_screening(spark, txn_dir, account_dir, alerts_dir, state_dir, available_now=True, hot_keys=hot_keys)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
