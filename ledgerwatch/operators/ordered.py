@@ -15,6 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on columns that may be null, treating nulls as equal (a null key is a group too)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        e = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = e if cond is None else cond & e
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
+
+
 def next_value(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], value: str,
                out: str) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same ``keys`` in ``order``.
@@ -29,7 +39,7 @@ def next_value(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequen
     rows = rows.withColumn("_next_in", F.lead(value).over(within))
     firsts = rows.groupBy(*keys, b).agg(F.min_by(F.col(value), F.struct(*order)).alias("_first"))
     following = firsts.withColumn("_next_first", F.lead("_first").over(Window.partitionBy(*keys).orderBy(b)))
-    rows = rows.join(following.select(*keys, b, "_next_first"), on=keys + [b], how="left")
+    rows = _join_null_safe(rows, following.select(*keys, b, "_next_first"), keys + [b], "left")
     return rows.withColumn(out, F.coalesce("_next_in", "_next_first")).drop(b, "_next_in", "_next_first")
 
 
@@ -83,17 +93,14 @@ def running_best(events: DataFrame, keys: Sequence[str], bucket: Column, order:
         probe_index = events.where(is_probe).withColumn(b, bucket)
     else:
         probe_index = probe_index.withColumn(b, bucket)
-    known = F.lit(True)
-    for k in keys:
-        known = known & F.col(k).isNotNull()
-    probed = (probe_index.where(known).select(*keys, b).distinct()
+    probed = (probe_index.select(*keys, b).distinct()
               .withColumn("_last", F.lit(None).cast(items.schema["_last"].dataType)))
     earlier = (Window.partitionBy(*keys).orderBy(F.col(b), F.col("_last").isNull().desc())
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = (items.unionByName(probed)
              .withColumn("_carry", F.max_by(F.col("_last"), rank("_last")).over(earlier))
              .where(F.col("_last").isNull() & F.col("_carry").isNotNull()).select(*keys, b, "_carry"))
-    probes = rows.where(F.col("_probe")).drop(item).join(carry, on=keys + [b], how="left")
+    probes = _join_null_safe(rows.where(F.col("_probe")).drop(item), carry, keys + [b], "left")
     best = (F.when(F.col("_in").isNull(), F.col("_carry"))
             .when(F.col("_carry").isNull(), F.col("_in"))
             .when(rank("_in") >= rank("_carry"), F.col("_in"))
