@@ -10,6 +10,7 @@ from ledgerwatch.operators import records as R
 from ledgerwatch.operators.changelog import version_history
 from ledgerwatch.plans import tables as TB
 from ledgerwatch.session import fresh_dir
+from ledgerwatch.sources import sinks
 
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,15 +33,16 @@ def validate_records(spark: SparkSession, tables_dir: str, strict: bool = False,
     dec = TB.decoded_transactions(spark, tables_dir, keep_value=True)
     if strict:
         dec = R.fail_on_reject(dec)
-    path = out_dir or fresh_dir(spark, "quarantine_transactions")
-    R.rejects(dec).write.mode("overwrite").parquet(path)
+    path = out_dir or f"{fresh_dir(spark, 'quarantine_transactions')}/rejects"
+    sinks.append_once(spark, R.rejects(dec), path, ["partition", "offset"])
     return spark.read.parquet(path)
 
 
 def validate_account_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine account changes that cannot set a profile (tombstones are not failures)."""
-    path = out_dir or fresh_dir(spark, "quarantine_accounts")
-    R.rejects(TB.decoded_accounts(spark, tables_dir, keep_value=True)).write.mode("overwrite").parquet(path)
+    path = out_dir or f"{fresh_dir(spark, 'quarantine_accounts')}/rejects"
+    sinks.append_once(spark, R.rejects(TB.decoded_accounts(spark, tables_dir, keep_value=True)), path,
+                      ["partition", "offset"])
     return spark.read.parquet(path)
 
 
@@ -67,11 +69,11 @@ def account_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every account version with its validity interval as a table and return it."""
-    path = out_dir or fresh_dir(spark, "account_versions")
+    path = out_dir or f"{fresh_dir(spark, 'account_versions')}/history"
     (version_history(TB.versions(spark, tables_dir))
      .select("accountNumber", "partition", "offset", "deleted", "riskScore", "transactionLimit", "valid_from",
              "valid_to", "is_current")
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
     return spark.read.parquet(path)
 
 

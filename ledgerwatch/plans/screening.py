@@ -66,15 +66,18 @@ def fraud_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
     Writes ``quarantine/`` (rejected records of both logs with a reason) and
     ``alerts/`` (typed alert rows with the keyed JSON record) under
-    ``out_dir``.  Both are overwritten, so a rerun stores each alert once.
+    ``out_dir``.  Both append only records not stored yet, so a rerun over
+    the same input stores each alert once.
     """
     out = out_dir or fresh_dir(spark, "fraud_backfill")
     txn_rejects = R.rejects(TB.decoded_transactions(spark, tables_dir, keep_value=True)).withColumn("topic", F.lit("transaction"))
     acct_rejects = R.rejects(TB.decoded_accounts(spark, tables_dir, keep_value=True)).withColumn("topic", F.lit("account_info"))
-    txn_rejects.unionByName(acct_rejects).write.mode("overwrite").partitionBy("topic").parquet(f"{out}/quarantine")
+    sinks.append_once(spark, txn_rejects.unionByName(acct_rejects), f"{out}/quarantine",
+                      ["topic", "partition", "offset"])
     alerts = _alerts(spark, tables_dir)
-    (alerts.select(*ALERT_COLUMNS, F.col("accountNumber").alias("key"), fraud.alert_payload(alerts).alias("value"))
-     .write.mode("overwrite").parquet(f"{out}/alerts"))
+    sinks.append_once(spark, alerts.select(*ALERT_COLUMNS, F.col("accountNumber").alias("key"),
+                                           fraud.alert_payload(alerts).alias("value")),
+                      f"{out}/alerts", ["partition", "offset"])
     return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
 
 
@@ -83,8 +86,9 @@ def fraud_snapshot_screening(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir or fresh_dir(spark, "fraud_snapshot_screening")
     txns = fraud.amount_prefilter(TB.screenable(spark, tables_dir))
     alerts = fraud.suspicious(fraud.enrich(joins.join_snapshot(txns, TB.versions(spark, tables_dir))))
-    (alerts.select(*ALERT_COLUMNS, F.col("accountNumber").alias("key"), fraud.alert_payload(alerts).alias("value"))
-     .write.mode("overwrite").parquet(f"{out}/alerts"))
+    sinks.append_once(spark, alerts.select(*ALERT_COLUMNS, F.col("accountNumber").alias("key"),
+                                           fraud.alert_payload(alerts).alias("value")),
+                      f"{out}/alerts", ["partition", "offset"])
     return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
 
 

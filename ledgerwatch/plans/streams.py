@@ -32,7 +32,7 @@ def transaction_indexing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = fresh_dir(spark, "live_metrics")
     _run(jobs.start_live_metrics(spark, table_path(tables_dir, TRANSACTION_LOG), f"{d}/metrics", f"{d}/checkpoint"))
-    return spark.read.parquet(f"{d}/metrics")
+    return jobs.read_live_metrics(spark, f"{d}/metrics")
 
 
 SUBSCRIBERS = ("indexer", "screener")

@@ -1,9 +1,10 @@
 """Writers: keyed JSON logs, the alert log, the document store and keyed tables.
 
-Every writer is idempotent for a given batch: rewriting a batch replaces what
-it wrote before (dynamic partition overwrite on a batch column) or adds
-nothing (anti-join on record ids), so a replayed Spark or streaming batch
-never duplicates rows.
+Every writer is idempotent for a given batch without deleting earlier output:
+a batch already committed is not written again (its folder holds Spark's
+commit marker), and appends skip record ids already stored, so a replayed
+Spark or streaming batch never duplicates rows.  The one exception is the
+keyed-table merge, which by nature rewrites the buckets it changes.
 """
 
 from __future__ import annotations
@@ -38,11 +39,22 @@ def keyed_records(df: DataFrame, key: Column, value: Column, topic: str, n_parti
                      key_partition(key, n_partitions).alias("partition"))
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` completed (its commit marker exists)."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one batch so that writing it again replaces it: the batch id is a partition."""
-    (df.withColumn("batch", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch").parquet(path))
+    """Write one batch under ``path/batch=<id>``; a batch already committed is left as it is.
+
+    A replayed batch carries the same rows, so skipping it keeps one copy;
+    a failed attempt leaves only Spark's temporary files, which readers ignore.
+    """
+    spark = df.sparkSession
+    target = f"{path}/batch={int(batch_id)}"
+    if committed(spark, target):
+        return
+    df.write.mode("append").partitionBy(*partition_by).parquet(target)
 
 
 def append_once(spark: SparkSession, df: DataFrame, path: str, ids: Sequence[str]) -> None:
@@ -66,7 +78,7 @@ def append_alerts(spark: SparkSession, alerts: DataFrame, path: str, topic: str
 
 
 def write_keyed_log(df: DataFrame, path: str, topic: str, n_partitions: int, key: Column, value: Column,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Publish rows as a keyed JSON log folder with the envelope columns.
 
     Offsets are dense per log partition and follow the source record ids.

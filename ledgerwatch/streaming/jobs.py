@@ -27,18 +27,28 @@ def _trigger(writer, available_now: bool):
 def start_live_metrics(spark: SparkSession, log_path: str, out_dir: str, checkpoint_dir: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
                        dedup_delay: str = "1 day"):
-    """Keep one metrics row current; each batch overwrites it with the running totals."""
+    """Keep the metrics current: each batch stores the running totals as of that batch.
+
+    Read the newest with :func:`read_live_metrics`.
+    """
     stream = S.distinct_stream_records(S.stream_log(spark, log_path, max_files_per_trigger), dedup_delay)
     totals = M.live_totals(R.valid_transactions(R.decode_transactions(stream)))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out_dir)
+        sinks.write_batch(df, out_dir, batch_id)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()
 
 
+def read_live_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The metrics row of the newest batch."""
+    rows = spark.read.parquet(out_dir)
+    newest = rows.agg(F.max("batch").alias("batch"))
+    return rows.join(newest, on="batch").drop("batch")
+
+
 def start_subscriber(spark: SparkSession, log_path: str, name: str, out_dir: str, checkpoint_dir: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None,
                      dedup_delay: str = "1 day"):
