@@ -59,3 +59,18 @@ def synthetic_transactions(spark: SparkSession, accounts: DataFrame, n: int, see
     return (rows.join(numbered, on="_idx")
             .select("seq", "transactionId", "accountNumber", "amount", "transactionType", "unixTime",
                     millis_as_utc_text(F.col("unixTime")).alias("dateTime")))
+
+
+def synthetic_profiles(accounts: DataFrame, seed: int) -> DataFrame:
+    """A new seeded profile for every account (a column ``accountNumber``).
+
+    riskScore is uniform on [0.50, 1.00] and transactionLimit on
+    [5000.00, 10000.00], both rounded to two decimals; the draws hash
+    (seed, field, account), so a rerun republishes the same profiles.
+    """
+    acct = F.col("accountNumber")
+    return accounts.select(
+        acct,
+        F.round(F.lit(0.5) + uniform(seed, "risk", acct) * 0.5, 2).alias("riskScore"),
+        F.round(F.lit(5000.0) + uniform(seed, "limit", acct) * 5000.0, 2).alias("transactionLimit"),
+    )

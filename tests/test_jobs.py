@@ -234,3 +234,18 @@ def test_search_export_requests_cover_documents(spark, odd_dir):
 def test_strict_validation_fails(spark, odd_dir):
     with pytest.raises(Exception):
         quality.validate_records(spark, odd_dir, strict=True).count()
+
+
+def test_synth_accounts_profiles(spark, small_dir):
+    log = publish.synth_accounts(spark, small_dir, seed=3)
+    current = screening.changelog_latest(spark, small_dir)
+    assert log.count() == current.count()
+    from ledgerwatch.operators import records as R
+    dec = R.decode_accounts(log).collect()
+    assert all(r["reason"] is None and r["key"] == r["accountNumber"] for r in dec)
+    assert all(0.5 <= r["riskScore"] <= 1.0 and 5000 <= r["transactionLimit"] <= 10000 for r in dec)
+    assert all(round(r["riskScore"], 2) == r["riskScore"] for r in dec)
+    again = publish.synth_accounts(spark, small_dir, seed=3).select("key", "value")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, log.select("key", "value").collect()))
+    offsets = sorted(r["offset"] for r in log.collect())
+    assert offsets == list(range(len(offsets)))
