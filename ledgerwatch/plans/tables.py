@@ -55,15 +55,6 @@ def probe_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transaction_log(spark, tables_dir).select("key", "timestamp")
 
 
-def both_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transaction_log(spark, tables_dir).unionByName(account_log(spark, tables_dir))
-
-
-def utc_day(col: str = "timestamp"):
-    from ledgerwatch.functions.time import utc_date
-
-    return utc_date(F.col(col))
-
 
 # DuckDB SQL restating the decoding rules over the raw tables, used as common
 # table expressions by the reference SQL of the jobs (test oracles).

@@ -3,7 +3,6 @@
 import json
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 

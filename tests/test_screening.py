@@ -12,10 +12,8 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerwatch.operators import joins, records as R
-from ledgerwatch.plans import screening as P
 from ledgerwatch.schemas import ENVELOPE
 from ledgerwatch.streaming import screening as S
 
