@@ -139,18 +139,20 @@ def alerts_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record screening skipped, with the first reason that applies."""
-    dec = TB.decoded_transactions(spark, tables_dir)
-    invalid = dec.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "key", "amount", "timestamp", F.lit("invalid").alias("reason"))
-    null_key = dec.where(F.col("reason").isNull() & F.col("key").isNull()).select(
-        "partition", "offset", "key", "amount", "timestamp", F.lit("null_key").alias("reason"))
-    looked = joins.asof_lookup(R.screenable_transactions(dec).select("partition", "offset", "key", "amount", "timestamp"),
-                               TB.versions(spark, tables_dir), probe_index=TB.probe_index(spark, tables_dir))
-    missing = (looked.where(F.col("account").isNull() | F.col("account.deleted"))
-               .select("partition", "offset", "key", "amount", "timestamp",
-                       F.when(F.col("account").isNull(), "no_account").otherwise("deleted").alias("reason")))
-    return invalid.unionByName(null_key).unionByName(missing)
+    """Every record screening skipped, with the first reason that applies.
+
+    One as-of lookup runs over all decoded records (unusable ones included,
+    which find no usable match by construction), so the log is decoded once.
+    """
+    dec = TB.decoded_transactions(spark, tables_dir).select("partition", "offset", "key", "amount", "timestamp",
+                                                               "reason")
+    looked = joins.asof_lookup(dec, TB.versions(spark, tables_dir), probe_index=TB.probe_index(spark, tables_dir))
+    why = (F.when(F.col("reason").isNotNull(), "invalid")
+           .when(F.col("key").isNull(), "null_key")
+           .when(F.col("account").isNull(), "no_account")
+           .when(F.col("account.deleted"), "deleted"))
+    return (looked.withColumn("why", why).where(F.col("why").isNotNull())
+            .select("partition", "offset", "key", "amount", "timestamp", F.col("why").alias("reason")))
 
 
 def snapshot_asof_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
