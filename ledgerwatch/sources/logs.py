@@ -60,6 +60,14 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.repartition(max(cores * 2, 1), *keys)
 
 
+def as_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming envelope DataFrame from a folder path, or ``source`` itself when it already is one
+    (for example a Kafka topic from :mod:`ledgerwatch.sources.kafka`)."""
+    if isinstance(source, DataFrame):
+        return source
+    return stream_log(spark, source, max_files_per_trigger)
+
+
 def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per log record: storage copies share (topic, partition, offset)."""
     return df.dropDuplicates(keys or RECORD_ID)

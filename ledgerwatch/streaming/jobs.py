@@ -31,7 +31,7 @@ def start_live_metrics(spark: SparkSession, log_path: str, out_dir: str, checkpo
 
     Read the newest with :func:`read_live_metrics`.
     """
-    stream = S.distinct_stream_records(S.stream_log(spark, log_path, max_files_per_trigger), dedup_delay)
+    stream = S.distinct_stream_records(S.as_stream(spark, log_path, max_files_per_trigger), dedup_delay)
     totals = M.live_totals(R.valid_transactions(R.decode_transactions(stream)))
 
     def publish(df: DataFrame, batch_id: int) -> None:
@@ -53,7 +53,7 @@ def start_subscriber(spark: SparkSession, log_path: str, name: str, out_dir: str
                      available_now: bool = True, max_files_per_trigger: int | None = None,
                      dedup_delay: str = "1 day"):
     """One subscriber of a log: its own query, its own checkpoint (position store)."""
-    stream = S.distinct_stream_records(S.stream_log(spark, log_path, max_files_per_trigger), dedup_delay)
+    stream = S.distinct_stream_records(S.as_stream(spark, log_path, max_files_per_trigger), dedup_delay)
     rows = stream.select(F.lit(name).alias("subscriber"), "partition", "offset")
     writer = (rows.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
@@ -68,7 +68,7 @@ def start_stream_dedup(spark: SparkSession, log_path: str, out_dir: str, checkpo
     Seen ids are state, expired by a watermark on record time: a retry must
     arrive within ``delay`` of the first delivery to be dropped.
     """
-    stream = S.stream_log(spark, log_path, max_files_per_trigger)
+    stream = S.as_stream(spark, log_path, max_files_per_trigger)
     valid = R.valid_transactions(R.decode_transactions(stream)).where(F.col("transactionId").isNotNull())
     kept = (valid.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["transactionId"])
             .select("transactionId", "partition", "offset", "timestamp", F.col("key").alias("accountNumber")))
@@ -100,7 +100,7 @@ def start_account_sync(spark: SparkSession, log_path: str, table_dir: str, quara
     Deleted accounts stay in the table as markers with their offset, so an
     older change arriving later cannot bring them back; readers filter them.
     """
-    stream = S.stream_log(spark, log_path, max_files_per_trigger)
+    stream = S.as_stream(spark, log_path, max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: sync_accounts_batch(spark, df, bid, table_dir, quarantine_dir))
               .option("checkpointLocation", checkpoint_dir))
@@ -126,7 +126,7 @@ def upsert_transactions_batch(spark: SparkSession, batch: DataFrame, table_dir:
 
 def start_transaction_store(spark: SparkSession, log_path: str, table_dir: str, checkpoint_dir: str,
                             available_now: bool = True, max_files_per_trigger: int | None = None):
-    stream = S.stream_log(spark, log_path, max_files_per_trigger)
+    stream = S.as_stream(spark, log_path, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_transactions_batch(spark, df, table_dir))
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()

@@ -217,8 +217,8 @@ def start_screening(spark: SparkSession, txn_path: str, account_path: str, alert
     The file sink and the checkpoint together make the output exactly once:
     a restart neither loses nor repeats rows.
     """
-    txn = S.stream_log(spark, txn_path, max_files_per_trigger)
-    acct = S.stream_log(spark, account_path, max_files_per_trigger)
+    txn = S.as_stream(spark, txn_path, max_files_per_trigger)
+    acct = S.as_stream(spark, account_path, max_files_per_trigger)
     joined = live_join(txn, acct, fraud.AMOUNT_LIMIT if alerts_only else None, dedup_delay, hot_keys, salts)
     out = alerts_of(joined) if alerts_only else joined
     writer = (out.writeStream.format("parquet").option("path", alerts_dir)

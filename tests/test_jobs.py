@@ -248,3 +248,16 @@ def test_synth_accounts_profiles(spark, small_dir):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, log.select("key", "value").collect()))
     offsets = sorted(r["offset"] for r in log.collect())
     assert offsets == list(range(len(offsets)))
+
+
+def test_streaming_jobs_take_a_stream(spark, scratch, odd_dir):
+    from ledgerwatch.sources.kafka import starting_offsets
+    from ledgerwatch.sources.logs import stream_log
+
+    assert starting_offsets("transaction", {0: 5, 3: 9}) == '{"transaction": {"0": 5, "3": 9}}'
+    assert starting_offsets("transaction", None) == "earliest"
+    src = stream_log(spark, os.path.join(odd_dir, "transaction_records.parquet"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    q = jobs.start_subscriber(spark, src, "indexer", out, ck)
+    q.awaitTermination()
+    assert spark.read.parquet(out).count() == TB.transaction_log(spark, odd_dir).select("partition", "offset").distinct().count()
