@@ -54,8 +54,13 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     partitioning, so this adds no second shuffle.  Wide scans are untouched.
     """
     keys = keys or RECORD_ID
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) leave the scan as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(max(cores * 2, 1), *keys)
 
