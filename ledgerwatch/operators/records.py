@@ -18,13 +18,15 @@ TRANSACTION_REASONS = ("null_value", "malformed_json", "missing_amount", "bad_am
 ACCOUNT_REASONS = ("malformed_json", "missing_risk", "bad_risk")
 
 
-def decode_transactions(log: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_transactions(log: DataFrame, keep_value: bool | str = False) -> DataFrame:
     """Typed transaction rows with the envelope ids and a rejection ``reason``.
 
     Columns: topic, partition, offset, timestamp, key, is_object, the six
     payload fields, and ``reason`` (null for a usable record).  String fields
     are kept only when they are JSON strings; ``amount`` accepts a JSON number
     or a plain decimal string; ``unixTime`` a JSON integer or a string of digits.
+    ``keep_value`` keeps the raw value: ``True`` for every row, ``"rejects"``
+    only on rejected rows (enough for a quarantine, and small).
     """
     # Parse once, then test the shape once, then read fields: separate
     # projections keep the parse from being repeated inside every field.
@@ -46,7 +48,9 @@ def decode_transactions(log: DataFrame, keep_value: bool = False) -> DataFrame:
         J.as_string(F.col("_f.dateTime")).alias("dateTime"),
         reason.alias("reason"),
     ]
-    if keep_value:
+    if keep_value == "rejects":
+        cols.append(F.when(reason.isNotNull(), F.col("value")).alias("value"))
+    elif keep_value:
         cols.append("value")
     return J.decoded(staged, cols)
 

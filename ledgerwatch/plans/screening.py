@@ -8,6 +8,7 @@ jobs use the final profile of each account.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +48,13 @@ def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.enrich(join_asof(spark, tables_dir))
 
 
-def _alerts(spark: SparkSession, tables_dir: str, min_risk=fraud.MIN_RISK, limit=fraud.AMOUNT_LIMIT) -> DataFrame:
+def _alerts(spark: SparkSession, tables_dir: str, min_risk=fraud.MIN_RISK, limit=fraud.AMOUNT_LIMIT,
+            decoded: DataFrame | None = None) -> DataFrame:
     """Alerts under the profile in force.  Only large amounts can alert, so the
     others are dropped before the join: the ordered shuffle carries a tenth
     of the transactions."""
-    txns = fraud.amount_prefilter(TB.screenable(spark, tables_dir), limit)
+    dec = decoded if decoded is not None else TB.decoded_transactions(spark, tables_dir)
+    txns = fraud.amount_prefilter(R.screenable_transactions(dec), limit)
     joined = joins.join_asof(txns, TB.versions(spark, tables_dir), probe_index=TB.probe_index(spark, tables_dir))
     return fraud.suspicious(fraud.enrich(joined, min_risk, limit))
 
@@ -70,14 +73,21 @@ def fraud_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     the same input stores each alert once.
     """
     out = out_dir or fresh_dir(spark, "fraud_backfill")
-    txn_rejects = R.rejects(TB.decoded_transactions(spark, tables_dir, keep_value=True)).withColumn("topic", F.lit("transaction"))
-    acct_rejects = R.rejects(TB.decoded_accounts(spark, tables_dir, keep_value=True)).withColumn("topic", F.lit("account_info"))
-    sinks.append_once(spark, txn_rejects.unionByName(acct_rejects), f"{out}/quarantine",
-                      ["topic", "partition", "offset"])
-    alerts = _alerts(spark, tables_dir)
-    sinks.append_once(spark, alerts.select(*ALERT_COLUMNS, F.col("accountNumber").alias("key"),
-                                           fraud.alert_payload(alerts).alias("value")),
-                      f"{out}/alerts", ["partition", "offset"])
+    # The transaction log is decoded once for both outputs; raw values are kept
+    # only on rejected rows, so the kept data stays small.
+    dec = TB.decoded_transactions(spark, tables_dir, keep_value="rejects").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        txn_rejects = R.rejects(dec).withColumn("topic", F.lit("transaction"))
+        acct_rejects = R.rejects(TB.decoded_accounts(spark, tables_dir, keep_value=True)).withColumn(
+            "topic", F.lit("account_info"))
+        sinks.append_once(spark, txn_rejects.unionByName(acct_rejects), f"{out}/quarantine",
+                          ["topic", "partition", "offset"])
+        alerts = _alerts(spark, tables_dir, decoded=dec)
+        sinks.append_once(spark, alerts.select(*ALERT_COLUMNS, F.col("accountNumber").alias("key"),
+                                               fraud.alert_payload(alerts).alias("value")),
+                          f"{out}/alerts", ["partition", "offset"])
+    finally:
+        dec.unpersist()
     return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
 
 

@@ -22,7 +22,7 @@ def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_commits(spark, table_path(tables_dir, OFFSET_COMMITS))
 
 
-def decoded_transactions(spark: SparkSession, tables_dir: str, keep_value: bool = False) -> DataFrame:
+def decoded_transactions(spark: SparkSession, tables_dir: str, keep_value: bool | str = False) -> DataFrame:
     """Each distinct transaction record decoded once.
 
     Decoding is row-wise, so it runs before copies are removed and the

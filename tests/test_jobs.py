@@ -261,3 +261,15 @@ def test_streaming_jobs_take_a_stream(spark, scratch, odd_dir):
     q = jobs.start_subscriber(spark, src, "indexer", out, ck)
     q.awaitTermination()
     assert spark.read.parquet(out).count() == TB.transaction_log(spark, odd_dir).select("partition", "offset").distinct().count()
+
+
+def test_backfill_quarantine_and_rerun(spark, scratch, odd_dir):
+    out = os.path.join(scratch, "backfill")
+    first = screening.fraud_backfill(spark, odd_dir, out).count()
+    again = screening.fraud_backfill(spark, odd_dir, out).count()
+    assert first == again == screening.suspicious_transactions(spark, odd_dir).count()
+    q = spark.read.parquet(os.path.join(out, "quarantine"))
+    want = _rows(quality.validate_records(spark, odd_dir).withColumn("topic", F.lit("transaction"))
+                 .unionByName(quality.validate_account_records(spark, odd_dir).withColumn("topic", F.lit("account_info"))),
+                 ["topic", "partition", "offset", "key", "value", "reason"])
+    assert _rows(q, ["topic", "partition", "offset", "key", "value", "reason"]) == want
