@@ -95,7 +95,7 @@ def write_keyed_log(df: DataFrame, path: str, topic: str, n_partitions: int, key
 
 
 def merge_latest(spark: SparkSession, changes: DataFrame, path: str, key: str, order: Sequence[str],
-                 n_buckets: int = 16) -> None:
+                 n_buckets: int = 64) -> None:
     """Merge keyed changes into a table, keeping per key the row with the greatest ``order``.
 
     The table is partitioned by a hash bucket of the key; only the buckets a

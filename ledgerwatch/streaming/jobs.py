@@ -78,7 +78,7 @@ def start_stream_dedup(spark: SparkSession, log_path: str, out_dir: str, checkpo
 
 
 def sync_accounts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str,
-                        quarantine_dir: str) -> None:
+                        quarantine_dir: str, n_buckets: int = 64) -> None:
     """Merge one batch of account changes; quarantine the invalid ones."""
     dec = S.distinct_records(R.decode_accounts(batch, keep_value=True)).persist()
     try:
@@ -88,13 +88,14 @@ def sync_accounts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ta
             F.when(~F.col("deleted"), F.col("riskScore")).alias("riskScore"),
             F.when(~F.col("deleted"), F.col("transactionLimit")).alias("transactionLimit"),
             "deleted", "offset", "partition", "timestamp")
-        sinks.merge_latest(spark, changes, table_dir, "accountNumber", ["offset", "partition"])
+        sinks.merge_latest(spark, changes, table_dir, "accountNumber", ["offset", "partition"], n_buckets)
     finally:
         dec.unpersist()
 
 
 def start_account_sync(spark: SparkSession, log_path: str, table_dir: str, quarantine_dir: str,
-                       checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None):
+                       checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None,
+                       n_buckets: int = 64):
     """Keep the account table current from the changelog stream (upserts and deletes).
 
     Deleted accounts stay in the table as markers with their offset, so an
@@ -102,7 +103,7 @@ def start_account_sync(spark: SparkSession, log_path: str, table_dir: str, quara
     """
     stream = S.as_stream(spark, log_path, max_files_per_trigger)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: sync_accounts_batch(spark, df, bid, table_dir, quarantine_dir))
+              .foreachBatch(lambda df, bid: sync_accounts_batch(spark, df, bid, table_dir, quarantine_dir, n_buckets))
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()
 
@@ -116,18 +117,23 @@ STORE_COLUMNS = ["transactionId", "partition", "offset", "timestamp", "accountNu
                  "unixTime", "dateTime"]
 
 
-def upsert_transactions_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
+def upsert_transactions_batch(spark: SparkSession, batch: DataFrame, table_dir: str, n_buckets: int = 64) -> None:
     """Merge one batch into the transaction store: the latest record of each id wins."""
     valid = R.valid_transactions(R.decode_transactions(batch)).where(F.col("transactionId").isNotNull())
     rows = valid.select("transactionId", "partition", "offset", "timestamp", F.col("key").alias("accountNumber"),
                         "amount", "transactionType", "unixTime", "dateTime")
-    sinks.merge_latest(spark, rows, table_dir, "transactionId", ["timestamp", "partition", "offset"])
+    sinks.merge_latest(spark, rows, table_dir, "transactionId", ["timestamp", "partition", "offset"], n_buckets)
 
 
 def start_transaction_store(spark: SparkSession, log_path: str, table_dir: str, checkpoint_dir: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = None):
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                            n_buckets: int = 64):
+    """Keep the transaction store current: each batch is merged, the latest record of an id winning.
+
+    ``n_buckets`` sets how finely the store is split; a batch rewrites only
+    the buckets it touches, so size it to the store (more for larger ones)."""
     stream = S.as_stream(spark, log_path, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_transactions_batch(spark, df, table_dir))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_transactions_batch(spark, df, table_dir, n_buckets))
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()
 
