@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.plans import tables as TB
 from ledgerwatch.schemas import ACCOUNT_LOG, TRANSACTION_LOG
 from ledgerwatch.session import fresh_dir
 from ledgerwatch.sources.logs import table_path
@@ -98,3 +99,27 @@ def fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerwatch.plans.screening import ALERT_COLUMNS
 
     return _screen(spark, tables_dir, True, "fraud_stream").select(*ALERT_COLUMNS)
+
+
+# Reference SQL (DuckDB, over the raw tables): the version in force for a
+# transaction is the greatest-offset version among those timed at or before it.
+_INFORCE_BY_OFFSET = """,
+inforce_by_offset AS (
+  SELECT t."partition", t."offset",
+         arg_max({'deleted': v.deleted, 'riskScore': v.riskScore, 'transactionLimit': v.transactionLimit,
+                  'account_offset': v."offset"}, {'o': v."offset", 'p': v."partition"}) AS a
+  FROM screenable t JOIN versions v ON v.key = t.key AND v."timestamp" <= t."timestamp"
+  GROUP BY t."partition", t."offset"),
+joined_live AS (
+  SELECT t."partition", t."offset", t."timestamp", t.accountNumber, t.transactionId, t.amount, t.transactionType,
+         t.unixTime, t.dateTime, a.riskScore AS riskScore, a.transactionLimit AS transactionLimit,
+         a.account_offset AS account_offset
+  FROM screenable t JOIN inforce_by_offset USING ("partition", "offset") WHERE NOT a.deleted)
+"""
+
+JOIN_LIVE_SQL = TB.with_decoded(_INFORCE_BY_OFFSET + "SELECT * FROM joined_live")
+
+FRAUD_STREAM_SQL = TB.with_decoded(_INFORCE_BY_OFFSET + """
+SELECT "partition", "offset", "timestamp", accountNumber, transactionId, amount, transactionType, unixTime, dateTime,
+       riskScore, true AS isFraud
+FROM joined_live WHERE riskScore >= 0.7 AND amount > 9000""")
