@@ -1,17 +1,19 @@
-"""Continuous screening: both logs as streams, one account version per key as state.
+"""Continuous screening: both logs as streams, account versions per key as state.
 
 The two decoded streams are unioned and grouped by record key.  For each key
-and micro-batch, a pandas function orders the key's rows by (record time,
-account changes first, offset), walks the account changes keeping the one
-with the greatest offset seen so far (starting from the stored state), and
-joins every transaction to the version current at its place in that order.
-A later change never revises an emitted row; a transaction with no account,
-or with a deleted one, is dropped.  The state holds the newest version per
-key, so a restart from the checkpoint resumes with it.
-
-Within one batch this gives, for each transaction, the greatest-offset
-version among those timed at or before it; across batches, changes that
-arrive in a later batch apply to later transactions only.
+and micro-batch, a pandas function joins every transaction to the version in
+force at its record time: among the key's versions timed at or before it, the
+one with the greatest offset (so a late update with an old time still
+applies, and an older offset never overrides a newer one).  Candidates are
+the versions kept in state plus the batch's own changes, so the answer does
+not depend on how the input is cut into batches.  A later change never
+revises an emitted row; a transaction with no account, or a deleted one, is
+dropped.
+
+State per key is bounded by the event-time watermark: rows timed before it
+are dropped upstream as late, so every transaction still to come is timed at
+or after it, and the versions timed before it can be collapsed into one floor
+version (the greatest offset among them) without changing any answer.
 """
 
 from __future__ import annotations
@@ -67,12 +69,14 @@ JOINED_SCHEMA = T.StructType([
 STATE_OUTPUT_SCHEMA = T.StructType(
     [T.StructField("ts_us", T.LongType()) if f.name == "timestamp" else f for f in JOINED_SCHEMA.fields])
 
+# Versions kept for a key, as parallel arrays (NaN for a missing score or limit).
 STATE_SCHEMA = T.StructType([
-    T.StructField("account_offset", T.LongType()),
-    T.StructField("account_partition", T.IntegerType()),
-    T.StructField("deleted", T.BooleanType()),
-    T.StructField("riskScore", T.DoubleType()),
-    T.StructField("transactionLimit", T.DoubleType()),
+    T.StructField("v_offset", T.ArrayType(T.LongType())),
+    T.StructField("v_partition", T.ArrayType(T.LongType())),
+    T.StructField("v_ts", T.ArrayType(T.LongType())),
+    T.StructField("v_deleted", T.ArrayType(T.BooleanType())),
+    T.StructField("v_risk", T.ArrayType(T.DoubleType())),
+    T.StructField("v_limit", T.ArrayType(T.DoubleType())),
 ])
 
 ACCOUNT_SIDE, TRANSACTION_SIDE = 0, 1
@@ -100,61 +104,69 @@ def transaction_events(decoded_transactions: DataFrame) -> DataFrame:
         "transactionId", "amount", "transactionType", "unixTime", "dateTime")
 
 
-def join_key_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Join one key's transactions of this batch to its current account version."""
-    chunks = list(pdfs)
-    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    ts = pdf["ts_us"].to_numpy()
-    side = pdf["side"].to_numpy()
-    part = pdf["partition"].to_numpy()
-    off = pdf["offset"].to_numpy()
-    # Time order; account changes before transactions of the same time; then offset.
-    order = np.lexsort((off, part, side, ts))
-    is_v = side[order] == ACCOUNT_SIDE
-    v_rows = order[is_v]
-    t_rows = order[~is_v]
-    has_state = state.exists
-    st = state.get if has_state else None
-    lead = 1 if has_state else 0
-    # Candidate versions: the stored one (if any), then this batch's changes in time order.
-    c_off = np.concatenate([[st[0]] if has_state else [], off[v_rows]]).astype("int64")
-    c_part = np.concatenate([[st[1]] if has_state else [], part[v_rows]]).astype("int64")
-    n_c = len(c_off)
-    if n_c == 0:
-        return
-    # Rank candidates by (offset, partition); walk the time order keeping the best rank so far.
-    by_rank = np.lexsort((c_part, c_off))
-    rank = np.empty(n_c, dtype="int64")
-    rank[by_rank] = np.arange(n_c)
-    row_rank = np.where(is_v, 0, -1).astype("int64")
-    row_rank[is_v] = rank[lead:]
-    start = rank[0] if has_state else -1
-    running = np.maximum.accumulate(np.concatenate([[start], row_rank]))[1:]
-    best = running[~is_v]
-    c_del = np.concatenate([[bool(st[2])] if has_state else [], pdf["deleted"].to_numpy()[v_rows]]).astype(bool)
-    c_risk = np.concatenate([[np.nan if st[3] is None else st[3]] if has_state else [],
-                             pdf["riskScore"].to_numpy(dtype="float64")[v_rows]])
-    c_lim = np.concatenate([[np.nan if st[4] is None else st[4]] if has_state else [],
-                            pdf["transactionLimit"].to_numpy(dtype="float64")[v_rows]])
-    top = by_rank[-1]
-    state.update((int(c_off[top]), int(c_part[top]), bool(c_del[top]),
-                  None if np.isnan(c_risk[top]) else float(c_risk[top]),
-                  None if np.isnan(c_lim[top]) else float(c_lim[top])))
-    if len(t_rows) == 0:
-        return
-    cand = by_rank[np.maximum(best, 0)]
-    ok = (best >= 0) & ~c_del[cand]
-    if not ok.any():
-        return
-    rows = t_rows[ok]
-    c = cand[ok]
-    yield pd.DataFrame({
-        "partition": part[rows], "offset": off[rows], "ts_us": ts[rows],
-        "accountNumber": pdf["key"].to_numpy()[rows], "transactionId": pdf["transactionId"].to_numpy()[rows],
-        "amount": pdf["amount"].to_numpy()[rows], "transactionType": pdf["transactionType"].to_numpy()[rows],
-        "unixTime": pdf["unixTime"].to_numpy()[rows], "dateTime": pdf["dateTime"].to_numpy()[rows],
-        "riskScore": c_risk[c], "transactionLimit": c_lim[c], "account_offset": c_off[c],
-    })
+def make_join_function(slack_micros: int = 0):
+    """The per-key state function; versions timed more than ``slack_micros`` before the watermark are folded."""
+
+    def join_key_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        chunks = list(pdfs)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        ts = pdf["ts_us"].to_numpy(dtype="int64")
+        side = pdf["side"].to_numpy()
+        part = pdf["partition"].to_numpy(dtype="int64")
+        off = pdf["offset"].to_numpy(dtype="int64")
+        is_v = side == ACCOUNT_SIDE
+        if state.exists:
+            st = state.get
+            old = [np.asarray(st[0], dtype="int64"), np.asarray(st[1], dtype="int64"), np.asarray(st[2], dtype="int64"),
+                   np.asarray(st[3], dtype=bool), np.asarray(st[4], dtype="float64"), np.asarray(st[5], dtype="float64")]
+        else:
+            old = [np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0, bool),
+                   np.empty(0, "float64"), np.empty(0, "float64")]
+        c_off = np.concatenate([old[0], off[is_v]])
+        c_part = np.concatenate([old[1], part[is_v]])
+        c_ts = np.concatenate([old[2], ts[is_v]])
+        c_del = np.concatenate([old[3], pdf["deleted"].to_numpy()[is_v].astype(bool)])
+        c_risk = np.concatenate([old[4], pdf["riskScore"].to_numpy(dtype="float64")[is_v]])
+        c_lim = np.concatenate([old[5], pdf["transactionLimit"].to_numpy(dtype="float64")[is_v]])
+        n_c = len(c_off)
+        if n_c:
+            # Rank versions by (offset, partition); walk them in time order keeping the best rank.
+            by_rank = np.lexsort((c_part, c_off))
+            rank = np.empty(n_c, dtype="int64")
+            rank[by_rank] = np.arange(n_c)
+            in_time = np.lexsort((c_part, c_off, c_ts))
+            best_so_far = np.maximum.accumulate(rank[in_time])
+            t_rows = np.flatnonzero(~is_v)
+            pos = np.searchsorted(c_ts[in_time], ts[t_rows], side="right") - 1
+            found = pos >= 0
+            cand = by_rank[np.where(found, best_so_far[np.maximum(pos, 0)], 0)]
+            ok = found & ~c_del[cand]
+            rows, c = t_rows[ok], cand[ok]
+            if len(rows):
+                lim = c_lim[c]
+                yield pd.DataFrame({
+                    "partition": pdf["partition"].to_numpy()[rows], "offset": off[rows], "ts_us": ts[rows],
+                    "accountNumber": pdf["key"].to_numpy()[rows], "transactionId": pdf["transactionId"].to_numpy()[rows],
+                    "amount": pdf["amount"].to_numpy()[rows], "transactionType": pdf["transactionType"].to_numpy()[rows],
+                    "unixTime": pdf["unixTime"].to_numpy()[rows], "dateTime": pdf["dateTime"].to_numpy()[rows],
+                    "riskScore": c_risk[c], "transactionLimit": np.where(np.isnan(lim), None, lim),
+                    "account_offset": c_off[c],
+                })
+        if n_c:
+            # Keep versions from the watermark on; fold older ones into the single best of them.
+            try:
+                cutoff = int(state.getCurrentWatermarkMs()) * 1000 - slack_micros
+            except Exception:
+                cutoff = np.iinfo("int64").min
+            recent = c_ts >= cutoff
+            keep = np.flatnonzero(recent)
+            older = np.flatnonzero(~recent)
+            if len(older):
+                keep = np.concatenate([[older[np.argmax(rank[older])]], keep])
+            state.update((c_off[keep].tolist(), c_part[keep].tolist(), c_ts[keep].tolist(), c_del[keep].tolist(),
+                          c_risk[keep].tolist(), c_lim[keep].tolist()))
+
+    return join_key_batch
 
 
 def salted(t_ev: DataFrame, a_ev: DataFrame, hot_keys: DataFrame | None, salts: int) -> DataFrame:
@@ -181,7 +193,8 @@ def salted(t_ev: DataFrame, a_ev: DataFrame, hot_keys: DataFrame | None, salts:
 
 
 def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=None,
-              dedup_delay: str = "1 day", hot_keys: DataFrame | None = None, salts: int = 8) -> DataFrame:
+              dedup_delay: str = "1 day", hot_keys: DataFrame | None = None, salts: int = 8,
+              slack_micros: int = 0) -> DataFrame:
     """Stateful join of the transaction stream to the account changelog stream.
 
     Both inputs are raw envelope streams; they are decoded, storage copies
@@ -197,7 +210,7 @@ def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=
         t_ev = fraud.amount_prefilter(t_ev, prefilter_limit)
     events = salted(t_ev, account_events(accts), hot_keys, salts)
     joined = events.groupBy("key", "salt").applyInPandasWithState(
-        join_key_batch, STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        make_join_function(slack_micros), STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return joined.select(*[F.timestamp_micros("ts_us").alias("timestamp") if f.name == "timestamp" else F.col(f.name)
                            for f in JOINED_SCHEMA.fields])
 
