@@ -123,3 +123,38 @@ FRAUD_STREAM_SQL = TB.with_decoded(_INFORCE_BY_OFFSET + """
 SELECT "partition", "offset", "timestamp", accountNumber, transactionId, amount, transactionType, unixTime, dateTime,
        riskScore, true AS isFraud
 FROM joined_live WHERE riskScore >= 0.7 AND amount > 9000""")
+
+ACCOUNT_TABLE_SYNC_SQL = TB.with_decoded("""
+SELECT key AS accountNumber, f.riskScore AS riskScore, f.transactionLimit AS transactionLimit,
+       f."offset" AS "offset", f."timestamp" AS "timestamp"
+FROM final_profiles WHERE NOT f.deleted""")
+
+TRANSACTION_STORE_UPSERT_SQL = TB.with_decoded("""
+SELECT transactionId, r."partition" AS "partition", r."offset" AS "offset", r."timestamp" AS "timestamp",
+       r.key AS accountNumber, r.amount AS amount, r.transactionType AS transactionType, r.unixTime AS unixTime,
+       r.dateTime AS dateTime
+FROM (SELECT transactionId, arg_max({'partition': "partition", 'offset': "offset", 'timestamp': "timestamp", 'key': key,
+                                     'amount': amount, 'transactionType': transactionType, 'unixTime': unixTime,
+                                     'dateTime': dateTime}, ("timestamp", "partition", "offset")) AS r
+      FROM dec_txn WHERE reason IS NULL AND transactionId IS NOT NULL GROUP BY transactionId)""")
+
+LIVE_METRICS_SQL = TB.with_decoded("""
+SELECT count(*) AS n_total, count(*) FILTER (WHERE transactionType = 'WITHDRAWAL') AS n_withdrawal,
+       count(*) FILTER (WHERE transactionType = 'DEPOSIT') AS n_deposit,
+       100.0 * count(*) FILTER (WHERE transactionType = 'WITHDRAWAL') / count(*) AS debit_pct,
+       100.0 * count(*) FILTER (WHERE transactionType = 'DEPOSIT') / count(*) AS credit_pct,
+       avg(amount) AS avg_amount
+FROM dec_txn WHERE reason IS NULL""")
+
+LOG_FANOUT_SQL = """
+SELECT s.subscriber, r."partition", r."offset"
+FROM (VALUES ('indexer'), ('screener')) AS s(subscriber)
+CROSS JOIN (SELECT DISTINCT "partition", "offset" FROM transaction_records) AS r
+"""
+
+TRANSACTION_INDEXING_SQL = TB.with_decoded("""
+SELECT "partition", "offset", CAST(timezone('UTC', "timestamp") AS DATE) AS doc_date, "timestamp", key,
+       value AS raw, transactionId, accountNumber, amount, transactionType, unixTime, dateTime
+FROM dec_txn WHERE is_object""")
+
+FRAUD_INCREMENTAL_SQL = FRAUD_STREAM_SQL
