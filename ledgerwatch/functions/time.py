@@ -26,17 +26,46 @@ def bucket(ts: Column, unit_micros: int) -> Column:
     return F.floor(F.unix_micros(ts) / unit_micros)
 
 
-def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format a timestamp as UTC wall-clock text."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), pattern)
+_WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def millis_as_utc_text(ms: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format epoch milliseconds as UTC wall-clock text."""
-    return utc_text(F.timestamp_millis(ms), pattern)
+def utc_text_of_micros(us: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' UTC text of epoch microseconds, by plain arithmetic.
 
+    Formatting functions pass through the session time zone even for
+    zone-free values, which shifts wall-clock times inside a daylight-saving
+    gap; building the text from the day number and time of day does not.
+    """
+    day = F.floor(us / MICROS_PER_DAY)
+    rem = us - day * MICROS_PER_DAY
 
-def utc_wall_clock_micros(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Epoch microseconds of a wall-clock text read as UTC; null when it does not match."""
-    local = F.try_to_timestamp(text, F.lit(pattern))
-    return F.unix_micros(F.convert_timezone(F.lit("UTC"), F.current_timezone(), local.cast("timestamp_ntz")).cast("timestamp"))
+    def two(x: Column) -> Column:
+        return F.lpad(F.floor(x).cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(rem / MICROS_PER_HOUR), two((rem % MICROS_PER_HOUR) / MICROS_PER_MINUTE),
+                        two((rem % MICROS_PER_MINUTE) / MICROS_PER_SECOND))
+    return F.concat_ws(" ", F.date_from_unix_date(day.cast("int")).cast("string"), clock)
+
+
+def utc_text(ts: Column) -> Column:
+    """A timestamp as 'yyyy-MM-dd HH:mm:ss' UTC wall-clock text."""
+    return utc_text_of_micros(F.unix_micros(ts))
+
+
+def millis_as_utc_text(ms: Column) -> Column:
+    """Epoch milliseconds as 'yyyy-MM-dd HH:mm:ss' UTC wall-clock text (null if out of range)."""
+    return utc_text_of_micros(F.try_multiply(ms, F.lit(1000)))
+
+
+def ntz_as_utc_micros(ntz: Column) -> Column:
+    """Epoch microseconds of a zone-free wall-clock value read as UTC."""
+    return (F.unix_date(ntz.cast("date")).cast("bigint") * MICROS_PER_DAY
+            + F.hour(ntz).cast("bigint") * MICROS_PER_HOUR
+            + F.minute(ntz).cast("bigint") * MICROS_PER_MINUTE
+            + F.second(ntz).cast("bigint") * MICROS_PER_SECOND
+            + F.date_format(ntz, "SSSSSS").cast("bigint"))
+
+
+def utc_wall_clock_micros(text: Column) -> Column:
+    """Epoch microseconds of 'yyyy-MM-dd HH:mm:ss' text read as UTC; null when it does not match or is no date."""
+    return ntz_as_utc_micros(F.when(text.rlike(_WALL_CLOCK), text.try_cast("timestamp_ntz")))
