@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerwatch", shuffle_partitions: int | None = None,
@@ -58,16 +58,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the work directory for one run of a job."""
-    base = work_dir(spark, name)
-    if base.startswith("file:"):
-        local = base[len("file:"):]
-    elif "://" in base:
-        # Shared file systems: a unique name is enough, Spark creates it on write.
-        import uuid
+    """An unused folder name under the work directory for one run of a job; Spark creates it on the first write."""
+    return f"{work_dir(spark, name)}/run-{uuid.uuid4().hex}"
 
-        return f"{base}/run-{uuid.uuid4().hex}"
-    else:
-        local = base
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix="run-", dir=local)
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared work directory and read it back, so that later steps do not compute it again."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
