@@ -80,28 +80,53 @@ def _sizes_fit(a: str, b: str, least: int) -> Column:
     return 100 * F.least(a, b) >= least * F.greatest(a, b)
 
 
-def _meetings(entries: DataFrame, apart: Column, least: int) -> DataFrame:
-    """Pairs of documents that meet in the lists often enough to reach the needed overlap.
+def _meetings(entries: DataFrame, least: int) -> DataFrame:
+    """Pairs of documents that meet in the short lists often enough to reach the needed overlap.
 
-    ``entries(token, doc, n, skipped, rest)``: ``skipped`` counts the document's entries that are not
-    among these lists, ``rest`` its shingles outside all lists.
+    ``entries(token, doc, n, skipped, rest)``: ``skipped`` counts the document's entries in long lists,
+    ``rest`` its shingles outside all lists.
     """
-    left = entries.select("token", *[F.col(c).alias(f"{c}_a") for c in entries.columns if c != "token"])
-    right = entries.select("token", *[F.col(c).alias(f"{c}_b") for c in entries.columns if c != "token"])
-    met = left.join(right, "token").where((F.col("doc_a") < F.col("doc_b")) & _sizes_fit("n_a", "n_b", least) & apart)
+    left, right = (entries.select("token", *[F.col(c).alias(f"{c}_{side}") for c in entries.columns if c != "token"])
+                   for side in "ab")
+    met = left.join(right, "token").where((F.col("doc_a") < F.col("doc_b")) & _sizes_fit("n_a", "n_b", least))
     most = (F.count(F.lit(1)) + F.least(F.first("skipped_a"), F.first("skipped_b"))
             + F.greatest(F.first("rest_a"), F.first("rest_b")))
     return (met.groupBy("doc_a", "doc_b").agg(most.alias("_most"), _needed(F.first("n_a"), F.first("n_b"), least).alias("_t"))
             .where("_most >= _t").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
 
 
+def _still_apart(sets: DataFrame, groups: DataFrame, least: int) -> DataFrame:
+    """Candidate pairs ``a, b`` of different groups among documents ``(doc, shingles)``.
+
+    Each document enters its shortest lists: one more than a document linked to it may miss, so linked
+    documents meet.  At the sizes of a pair fewer may be missed, so it has to meet early on both sides.  Lists with documents of one group only are dropped before the merge.
+    """
+    entries = sets.select("doc", F.explode("shingles").alias("token"))
+    lengths = entries.groupBy("token").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    ranked = F.array_sort(F.collect_list(F.struct(F.coalesce("length", F.lit(1)).alias("length"), "token")))
+    n = F.size("_lists")
+    entered = (entries.join(lengths, "token", "left").groupBy("doc").agg(ranked.alias("_lists"))
+               .select("doc", n.alias("n"), F.posexplode(F.slice("_lists", F.lit(1), n - F.ceil(least * n / 100).cast("int") + 1)))
+               .where("col.length > 1").select("doc", "n", F.col("pos").alias("place"), F.col("col.token").alias("token"))
+               .join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+               .withColumn("group", F.coalesce("component_id", "doc")))
+    mixed = entered.groupBy("token").agg(F.min("group").alias("_x"), F.max("group").alias("_y")).where("_x <> _y")
+    entered = entered.join(mixed, "token", "left_semi")
+    left, right = (entered.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "n", "place", "group")]) for side in "ab")
+    needed = _needed(F.col("n_a"), F.col("n_b"), least)
+    in_reach = (F.col("place_a") <= F.col("n_a") - needed) & (F.col("place_b") <= F.col("n_b") - needed)
+    return (left.join(right, "token")
+            .where((F.col("doc_a") < F.col("doc_b")) & (F.col("group_a") != F.col("group_b")) & in_reach)
+            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     """The pairs whose full sets reach the similarity, by binary probes of the smaller set into the larger."""
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = (v.values.to_numpy().view(np.uint64) for v in (x, y))
                 x, y = (x, y) if len(x) <= len(y) else (y, x)
                 shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep.append(100 * shared >= least * (len(x) + len(y) - shared))
@@ -143,20 +168,17 @@ def jaccard_classes(documents: DataFrame, k: int = 4, least: int = 85) -> DataFr
                .where("_n > 1").select("band", F.col("_first.doc").alias("a"), F.col("_first.n").alias("n_a")))
     stars = (bands.join(leaders, "band").where((F.col("doc") > F.col("a")) & _sizes_fit("n", "n_a", least))
              .select("a", F.col("doc").alias("b")))
-    pairs = stored(_meetings(short, F.lit(True), least).unionByName(stars).distinct(), "candidates")
+    pairs = stored(_meetings(short, least).unionByName(stars).distinct(), "candidates")
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded.select("doc")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(k), "doc_id bigint, shingles binary"), "sets")
+    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(k), "doc_id bigint, shingles array<bigint>"), "sets")
     copies = signatures.join(classes.select("key_a", "key_b", "n", F.col("doc").alias("a")), ["key_a", "key_b", "n"]) \
         .select("a", F.col("doc_id").alias("b"))
     links = stored(_verified(pairs, sets, least), "verified")
     groups = stored(components(links), "groups")
 
-    apart = (shared.join(crowded, ["doc", "n"]).join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-             .select("token", "doc", "n", F.lit(0).alias("skipped"), (F.col("n") - F.col("listed")).alias("rest"),
-                     F.coalesce("component_id", "doc").alias("group")))
-    mixed = apart.groupBy("token").agg(F.min("group").alias("_x"), F.max("group").alias("_y")).where("_x <> _y")
-    rest = stored(_meetings(apart.join(mixed.select("token"), "token"), F.col("group_a") != F.col("group_b"), least), "rest")
+    crowd = sets.join(crowded.select(F.col("doc").alias("doc_id")).distinct(), "doc_id").withColumnRenamed("doc_id", "doc")
+    rest = stored(_still_apart(crowd, groups, least), "rest")
     links = links.unionByName(_verified(rest, sets, least))
     groups = components(links.unionByName(copies))
     return (signatures.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -168,6 +190,6 @@ def _full_sets(k: int) -> callable:
         for batch in batches:
             for rows in slices(batch, "text"):
                 sets = shingle_sets(rows.column("text"), k)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())],
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                                                  names=["doc_id", "shingles"])
     return compute
