@@ -8,9 +8,7 @@ boolean from the text ``"true"``.  Repeated names keep their last value.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 STRICT_JSON = {
@@ -19,11 +17,9 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
     "allowNumericLeadingZeros": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
-# A JSON string literal (unrolled, possessive: safe on long texts).
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_END_MARK = "_end"
 # Text that counts as a plain decimal number: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 DIGITS = r"^[0-9]+$"
@@ -32,43 +28,17 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse_object(value: Column, names: Iterable[str]) -> Column:
-    """Struct of the named top-level fields (as VARIANT) plus ``_corrupt_record``."""
-    schema = ", ".join([f"`{n}` VARIANT" for n in names] + ["_corrupt_record STRING"])
-    return F.from_json(value, schema, STRICT_JSON)
+def keep_last_repeat() -> None:
+    """Let VARIANT values hold objects that repeat a name, keeping its last value (set on the active session)."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_map(value: Column) -> Column:
     """All top-level fields as ``map<string, variant>`` (repeats kept in order)."""
+    keep_last_repeat()
     return F.from_json(value, "map<string, variant>", STRICT_JSON)
 
 
-def _char_count(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
-
-
-def bare_text(value: Column) -> Column:
-    """The value with every string literal emptied and outer spaces trimmed."""
-    return F.trim(F.regexp_replace(value, _STRING_LITERAL, '""'))
-
-
-def is_json_object(value: Column, parsed: Column, bare: Column | None = None) -> Column:
-    """True when ``value`` is exactly one well-formed JSON object.
-
-    ``from_json`` stops after the first complete value, so text that follows
-    it (``{}}``) is caught by checking the bracket balance of the text with its
-    string literals removed (``bare``, computed here unless given).
-    """
-    bare = bare_text(value) if bare is None else bare
-    balanced = (
-        bare.startswith("{")
-        & bare.endswith("}")
-        & (_char_count(bare, "{") == _char_count(bare, "}"))
-        & (_char_count(bare, "[") == _char_count(bare, "]"))
-    )
-    return F.coalesce(value.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull() & balanced, F.lit(False))
-
-
 def decoded(df, cols):
     """Project the decoded columns behind a one-row generator.
 
@@ -79,25 +49,27 @@ def decoded(df, cols):
     once per row whatever comes after.
     """
     staged = df.select(*cols)
-    # Record ids pass through unchanged so a partitioning on them stays known.
-    ids = [c for c in ("topic", "partition", "offset") if c in staged.columns]
+    # Columns of the record itself pass by the generator: filters on them still reach the scan,
+    # and a partitioning on them stays known.
+    ids = [c for c in cols if isinstance(c, str) and c in ("topic", "partition", "offset", "timestamp", "key")]
     rest = [c for c in staged.columns if c not in ids]
     out = staged.select(*ids, F.inline(F.array(F.struct(*[F.col(c) for c in rest]))))
     return out.select(*staged.columns)
 
 
 def with_object_check(df, names, value: str = "value"):
-    """Add ``_p`` (parsed named fields), ``_obj`` (is one JSON object) and ``_f`` (fields when it is).
+    """Add ``_obj`` (``value`` is exactly one JSON object) and ``_f`` (its named fields as VARIANT when it is).
 
-    Each step is its own projection, so the parse and the bracket scan run
-    once per row rather than once per use.
+    The value is parsed once, as the first element of an array that ends with a mark.  Whatever follows
+    the object, or a value that is no object, changes the number or kind of elements before the mark.
     """
-    return (df.withColumn("_p", parse_object(F.col(value), names))
-            .withColumn("_bare", F.when(F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull(),
-                                        bare_text(F.col(value))))
-            .withColumn("_obj", is_json_object(F.col(value), F.col("_p"), F.col("_bare")))
-            .withColumn("_f", F.when(F.col("_obj"), F.col("_p")))
-            .drop("_bare"))
+    keep_last_repeat()
+    fields = ", ".join(f"`{n}` VARIANT" for n in [*names, _END_MARK])
+    marked = F.concat(F.lit("["), F.col(value), F.lit(f',{{"{_END_MARK}":1}}]'))
+    one = (F.size("_p") == 2) & F.col("_p")[0].isNotNull() & (F.try_variant_get(F.col("_p")[1][_END_MARK], "$", "int") == 1)
+    return (df.withColumn("_p", F.from_json(marked, f"array<struct<{fields.replace('` ', '`: ')}>>", STRICT_JSON))
+            .withColumn("_obj", F.coalesce(one, F.lit(False)))
+            .withColumn("_f", F.when(F.col("_obj"), F.col("_p")[0])).drop("_p"))
 
 
 def json_type(v: Column) -> Column:
@@ -140,7 +112,6 @@ def as_integer(v: Column) -> Column:
     s = F.try_variant_get(v, "$", "string")
     return (
         F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
-        .when(t.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.try_variant_get(v, "$", "bigint"))
         .when((t == "STRING") & s.rlike(DIGITS), s.try_cast("bigint"))
     )
 

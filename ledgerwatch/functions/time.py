@@ -42,9 +42,10 @@ def utc_text_of_micros(us: Column) -> Column:
     def two(x: Column) -> Column:
         return F.lpad(F.floor(x).cast("string"), 2, "0")
 
-    clock = F.concat_ws(":", two(rem / MICROS_PER_HOUR), two((rem % MICROS_PER_HOUR) / MICROS_PER_MINUTE),
-                        two((rem % MICROS_PER_MINUTE) / MICROS_PER_SECOND))
-    return F.concat_ws(" ", F.date_from_unix_date(day.cast("int")).cast("string"), clock)
+    # concat is null when a part is: a null time gives a null text.
+    return F.concat(F.date_from_unix_date(day.cast("int")).cast("string"), F.lit(" "), two(rem / MICROS_PER_HOUR), F.lit(":"),
+                    two((rem % MICROS_PER_HOUR) / MICROS_PER_MINUTE), F.lit(":"),
+                    two((rem % MICROS_PER_MINUTE) / MICROS_PER_SECOND))
 
 
 def utc_text(ts: Column) -> Column:

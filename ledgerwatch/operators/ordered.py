@@ -108,21 +108,18 @@ def running_best(events: DataFrame, keys: Sequence[str], bucket: Column, order:
     return probes.withColumn("_best", best).drop(b, "_probe", "_in", "_carry").withColumnRenamed("_best", out)
 
 
-def dense_index(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
-    """Number rows 0, 1, 2, ... within each ``group`` in ``order``, without a single-task window.
-
-    Rows are range-partitioned on (group, order) and sorted inside each Spark
-    partition; each row's number is its position inside the Spark partition
-    plus the count of its group's rows in earlier Spark partitions.  That
-    per-(Spark partition, group) count table is bounded by the number of
-    partitions times the number of groups, so it is broadcast.
+def dense_index(df: DataFrame, group: Sequence[str], bucket: Sequence[Column], order: Sequence[str], out: str) -> DataFrame:
+    """Number rows 0, 1, 2, ... within each ``group``, by ``bucket`` and then ``order``.
+
+    ``bucket`` cuts a group into parts of bounded size by the data alone, such as ranges of the first
+    ordering column.  Rows are numbered inside their bucket and moved up by the sizes of the buckets
+    before it, so neither the number of partitions nor a rerun changes a number.
     """
-    group, order = list(group), list(order)
-    s = (df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-         .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
-    stats = s.groupBy("_pid", *group).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    return (s.join(F.broadcast(stats), on=["_pid", *group])
-            .withColumn(out, F.col("_before") + F.col("_mid") - F.col("_first"))
-            .drop("_pid", "_mid", "_first", "_before"))
+    group, parts = list(group), [f"_bucket{i}" for i in range(len(bucket))]
+    rows = df.withColumns(dict(zip(parts, bucket)))
+    sizes = rows.groupBy(*group, *parts).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    inside = Window.partitionBy(*group, *parts).orderBy(*order)
+    return (_join_null_safe(rows.withColumn("_place", F.row_number().over(inside) - 1), sizes, [*group, *parts], "inner")
+            .withColumn(out, F.col("_before") + F.col("_place")).drop("_place", "_before", *parts))

@@ -44,7 +44,8 @@ def synthetic_transactions(spark: SparkSession, accounts: DataFrame, n: int, see
     their account with an equi-join on the position (uniform, so unskewed).
     """
     start_ms, end_ms = _epoch_ms(start), _epoch_ms(end)
-    numbered = dense_index(accounts.select("accountNumber").distinct(), [], ["accountNumber"], "_idx")
+    numbered = dense_index(accounts.select("accountNumber").distinct(), [], [F.pmod(F.xxhash64("accountNumber"), F.lit(4096))],
+                           ["accountNumber"], "_idx")
     n_accounts = accounts.select("accountNumber").distinct().agg(F.count(F.lit(1)).alias("_a"))
     seq = F.col("id")
     rows = (spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(0, n))

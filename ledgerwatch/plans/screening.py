@@ -9,7 +9,7 @@ jobs use the final profile of each account.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.time import utc_date
@@ -53,7 +53,8 @@ def _alerts(spark: SparkSession, tables_dir: str, min_risk=fraud.MIN_RISK, limit
     """Alerts under the profile in force.  Only large amounts can alert, so the
     others are dropped before the join: the ordered shuffle carries a tenth
     of the transactions."""
-    dec = decoded if decoded is not None else TB.decoded_transactions(spark, tables_dir)
+    large = None if isinstance(limit, Column) else F.col("amount") > F.lit(float(limit))
+    dec = decoded if decoded is not None else TB.decoded_transactions(spark, tables_dir, only=large)
     txns = fraud.amount_prefilter(R.screenable_transactions(dec), limit)
     joined = joins.join_asof(txns, TB.versions(spark, tables_dir), probe_index=TB.probe_index(spark, tables_dir))
     return fraud.suspicious(fraud.enrich(joined, min_risk, limit))
@@ -73,9 +74,10 @@ def fraud_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     the same input stores each alert once.
     """
     out = out_dir or fresh_dir(spark, "fraud_backfill")
-    # The transaction log is decoded once for both outputs; raw values are kept
-    # only on rejected rows, so the kept data stays small.
-    dec = TB.decoded_transactions(spark, tables_dir, keep_value="rejects").persist(StorageLevel.MEMORY_AND_DISK)
+    # The transaction log is decoded once for both outputs, keeping only what they need:
+    # rejected rows with their raw values, and amounts that can alert.
+    wanted = F.col("reason").isNotNull() | (F.col("amount") > fraud.AMOUNT_LIMIT)
+    dec = TB.decoded_transactions(spark, tables_dir, "rejects", wanted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         txn_rejects = R.rejects(dec).withColumn("topic", F.lit("transaction"))
         acct_rejects = R.rejects(TB.decoded_accounts(spark, tables_dir, keep_value=True)).withColumn(
@@ -94,7 +96,7 @@ def fraud_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def fraud_snapshot_screening(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Screen every transaction against the final account table and store the alerts."""
     out = out_dir or fresh_dir(spark, "fraud_snapshot_screening")
-    txns = fraud.amount_prefilter(TB.screenable(spark, tables_dir))
+    txns = TB.screenable(spark, tables_dir, F.col("amount") > fraud.AMOUNT_LIMIT)
     alerts = fraud.suspicious(fraud.enrich(joins.join_snapshot(txns, TB.versions(spark, tables_dir))))
     sinks.append_once(spark, alerts.select(*ALERT_COLUMNS, F.col("accountNumber").alias("key"),
                                            fraud.alert_payload(alerts).alias("value")),

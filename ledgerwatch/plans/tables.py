@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import records as R
@@ -22,22 +22,25 @@ def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_commits(spark, table_path(tables_dir, OFFSET_COMMITS))
 
 
-def decoded_transactions(spark: SparkSession, tables_dir: str, keep_value: bool | str = False) -> DataFrame:
-    """Each distinct transaction record decoded once.
+def decoded_transactions(spark: SparkSession, tables_dir: str, keep_value: bool | str = False,
+                         only: Column | None = None) -> DataFrame:
+    """Each distinct transaction record decoded once, or those that meet the condition ``only``.
 
     Decoding is row-wise, so it runs before copies are removed and the
-    shuffle that removes them carries typed columns, not raw payloads.
+    shuffle that removes them carries typed columns, not raw payloads.  Copies
+    are equal, so the condition is applied before that shuffle too.
     """
-    return distinct_records(R.decode_transactions(spread(transaction_log(spark, tables_dir)), keep_value))
+    rows = R.decode_transactions(spread(transaction_log(spark, tables_dir)), keep_value)
+    return distinct_records(rows if only is None else rows.where(only))
 
 
 def decoded_accounts(spark: SparkSession, tables_dir: str, keep_value: bool = False) -> DataFrame:
     return distinct_records(R.decode_accounts(spread(account_log(spark, tables_dir)), keep_value))
 
 
-def screenable(spark: SparkSession, tables_dir: str) -> DataFrame:
+def screenable(spark: SparkSession, tables_dir: str, only: Column | None = None) -> DataFrame:
     """Transactions that screening joins (usable amount, non-null key)."""
-    return R.screenable_transactions(decoded_transactions(spark, tables_dir))
+    return R.screenable_transactions(decoded_transactions(spark, tables_dir, only=only))
 
 
 def versions(spark: SparkSession, tables_dir: str) -> DataFrame:

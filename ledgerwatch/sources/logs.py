@@ -46,23 +46,13 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 
 def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread a narrow scan over the cluster before CPU-heavy row work (JSON decoding).
+    """Distribute records by their id before CPU-heavy row work (JSON decoding).
 
-    A log stored as a few large row groups scans as a few tasks.  When the
-    scan has fewer splits than the cluster has cores, rows are hash
-    partitioned on the record id; removing storage copies later reuses that
-    partitioning, so this adds no second shuffle.  Wide scans are untouched.
+    A log stored as a few large row groups scans as a few tasks.  Removing
+    storage copies later reuses this partitioning, so there is one shuffle.
     """
-    keys = keys or RECORD_ID
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) leave the scan as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(max(cores * 2, 1), *keys)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *(keys or RECORD_ID))
 
 
 def as_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,13 +68,13 @@ def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(keys or RECORD_ID)
 
 
-def distinct_stream_records(df: DataFrame, delay: str = "1 day", keys: list[str] | None = None) -> DataFrame:
+def distinct_stream_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Streaming form of :func:`distinct_records`.
 
-    Copies carry the same record timestamp, so the state of seen record ids
-    is bounded by a watermark on it; copies must arrive within ``delay``.
+    The ids of all records seen are state and never expire: a watermark would also drop first
+    deliveries that are older than it, such as a log partition that is read after another.
     """
-    return df.withWatermark("timestamp", delay).dropDuplicates((keys or RECORD_ID) + ["timestamp"])
+    return df.dropDuplicates(keys or RECORD_ID)
 
 
 def from_start(df: DataFrame, start_offsets: Mapping[int, int] | None) -> DataFrame:
@@ -105,6 +95,12 @@ def log_scan(df: DataFrame, start_offsets: Mapping[int, int] | None = None) -> D
 
 
 def log_head(df: DataFrame, n: int = 100, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
-    """The next ``n`` records in (timestamp, partition, offset) order: a top-n, not a full sort."""
-    rows = log_scan(df, start_offsets)
-    return rows.orderBy("timestamp", "partition", "offset").limit(n).select("key", "value", "partition", "offset", "timestamp")
+    """The next ``n`` records in (timestamp, partition, offset) order.
+
+    The ``n`` record ids are chosen from the narrow columns; payloads are read for them alone.
+    """
+    place = ["timestamp", "partition", "offset"]
+    rows = from_start(df, start_offsets)
+    ids = rows.select(*RECORD_ID, "timestamp").distinct().orderBy(*place).limit(n)
+    found = rows.join(F.broadcast(ids.select(*RECORD_ID)), RECORD_ID, "left_semi")
+    return distinct_records(found).orderBy(*place).select("key", "value", "partition", "offset", "timestamp")

@@ -1,19 +1,20 @@
 """Writers: keyed JSON logs, the alert log, the document store and keyed tables.
 
 Every writer is idempotent for a given batch without deleting earlier output:
-a batch already committed is not written again (its folder holds Spark's
-commit marker), and appends skip record ids already stored, so a replayed
-Spark or streaming batch never duplicates rows.  The one exception is the
-keyed-table merge, which by nature rewrites the buckets it changes.
+batches and keyed tables are written as new versions that readers switch to
+once complete, and appends skip record ids already stored, so a replayed
+Spark or streaming batch never duplicates rows.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerwatch.schemas import ENVELOPE
 
@@ -42,22 +43,36 @@ def keyed_records(df: DataFrame, key: Column, value: Column, topic: str, n_parti
                      key_partition(key, n_partitions).alias("partition"))
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` completed (its commit marker exists)."""
-    return _exists(spark, f"{path}/_SUCCESS")
+def write_version(df: DataFrame, path: str, unit: str, units: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    """Store new content for some units of a table (a batch, a bucket), replacing what readers see of them.
 
+    Rows go to files of their own version first.  Then one small file in ``commits`` names the version
+    of every unit in ``units``; until it is there, readers keep the versions before.  An interrupted
+    write is thus never seen, and a repeated one replaces the first.  Older versions stay on disk.
+    """
+    version = time.time_ns()
+    (df.withColumn("version", F.lit(version)).write.mode("append").partitionBy(*partition_by, unit, "version")
+     .parquet(f"{path}/data"))
+    (units.select(F.col(unit).cast("bigint").alias(unit), F.lit(version).alias("version")).coalesce(1)
+     .write.mode("append").parquet(f"{path}/commits"))
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one batch under ``path/batch=<id>``; a batch already committed is left as it is.
 
-    A replayed batch carries the same rows, so skipping it keeps one copy;
-    a failed attempt leaves only Spark's temporary files, which readers ignore.
-    """
-    spark = df.sparkSession
-    target = f"{path}/batch={int(batch_id)}"
-    if committed(spark, target):
-        return
-    df.write.mode("append").partitionBy(*partition_by).parquet(target)
+def read_versions(spark: SparkSession, path: str, unit: str, schema: str) -> DataFrame:
+    """The current rows of a table written by :func:`write_version`: the columns of ``schema`` and ``unit``."""
+    fields = StructType.fromDDL(f"{schema}, {unit} bigint, version bigint")
+    rows = spark.read.schema(fields).parquet(f"{path}/data") if _exists(spark, f"{path}/data") else \
+        spark.createDataFrame([], fields)
+    if not _exists(spark, f"{path}/commits"):
+        return rows.limit(0).drop("version")
+    current = (spark.read.schema(f"{unit} bigint, version bigint").parquet(f"{path}/commits")
+               .groupBy(unit).agg(F.max("version").alias("version")))
+    return rows.join(current, [unit, "version"]).drop("version")
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Store one batch; a batch written before is replaced, not repeated.  Read with :func:`read_versions`."""
+    unit = df.sparkSession.range(1).select(F.lit(int(batch_id)).alias("batch"))
+    write_version(df.withColumn("batch", F.lit(int(batch_id)).cast("bigint")), path, "batch", unit, partition_by)
 
 
 def append_once(spark: SparkSession, df: DataFrame, path: str, ids: Sequence[str]) -> None:
@@ -81,15 +96,17 @@ def append_alerts(spark: SparkSession, alerts: DataFrame, path: str, topic: str
 
 
 def write_keyed_log(df: DataFrame, path: str, topic: str, n_partitions: int, key: Column, value: Column,
-                    mode: str = "errorifexists") -> None:
+                    mode: str = "errorifexists", bucket_width: int = 1 << 16) -> None:
     """Publish rows as a keyed JSON log folder with the envelope columns.
 
-    Offsets are dense per log partition and follow the source record ids.
+    Offsets are dense per log partition and follow the source record ids.  Source offsets are
+    numbered in ranges of ``bucket_width``; take wider ranges where they are sparse.
     """
     from ledgerwatch.operators.ordered import dense_index
 
     recs = keyed_records(df, key, value, topic, n_partitions)
-    out = (dense_index(recs, ["partition"], ["source_partition", "source_offset"], "offset")
+    ranges = [F.col("source_partition"), F.floor(F.col("source_offset") / bucket_width)]
+    out = (dense_index(recs, ["partition"], ranges, ["source_offset"], "offset")
            .withColumn("timestamp", F.current_timestamp()))
     out.select(*ENVELOPE.fieldNames(), "source_partition", "source_offset").write.mode(mode).parquet(path)
 
@@ -98,22 +115,19 @@ def merge_latest(spark: SparkSession, changes: DataFrame, path: str, key: str, o
                  n_buckets: int = 64) -> None:
     """Merge keyed changes into a table, keeping per key the row with the greatest ``order``.
 
-    The table is partitioned by a hash bucket of the key; only the buckets a
-    batch touches are read, merged and rewritten (dynamic overwrite).  The
-    merged rows are checkpointed first so the rewrite does not read the files
-    it replaces.  Keeping the greatest ``order`` makes the merge idempotent
-    and independent of batch order.
+    The table is cut into hash buckets of the key; a batch reads and rewrites the buckets it touches,
+    as new versions (see :func:`write_version`).  Keeping the greatest ``order`` makes the merge
+    idempotent and independent of batch order.  Read the table with :func:`read_merged`.
     """
-    order_col = F.struct(*order)
-    latest = (changes.withColumn("bucket", key_partition(F.col(key), n_buckets))
-              .groupBy("bucket", key).agg(F.max_by(F.struct(*changes.columns), order_col).alias("r"))
+    latest = changes.withColumn("bucket", key_partition(F.col(key), n_buckets).cast("bigint"))
+    touched = latest.select("bucket").distinct().checkpoint(eager=True)
+    stored = read_merged(spark, path, changes.schema).join(touched, "bucket")
+    both = latest.unionByName(stored.select(*latest.columns))
+    merged = (both.groupBy("bucket", key).agg(F.max_by(F.struct(*changes.columns), F.struct(*order)).alias("r"))
               .select("bucket", "r.*"))
-    if _exists(spark, path):
-        touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
-        stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-        both = stored.unionByName(latest.select(*stored.columns))
-        latest = (both.groupBy("bucket", key).agg(F.max_by(F.struct(*changes.columns), order_col).alias("r"))
-                  .select("bucket", "r.*"))
-    latest = latest.checkpoint(eager=True)
-    (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    write_version(merged.repartition("bucket"), path, "bucket", touched)
+
+
+def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current rows of a keyed table, with their ``bucket``."""
+    return read_versions(spark, path, "bucket", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema))

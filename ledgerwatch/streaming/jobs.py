@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerwatch.operators import metrics as M
 from ledgerwatch.operators import records as R
@@ -20,18 +21,25 @@ from ledgerwatch.sources import logs as S
 from ledgerwatch.sources import sinks
 
 
+LIVE_METRICS = ("n_total bigint, n_withdrawal bigint, n_deposit bigint, debit_pct double, credit_pct double, "
+                "avg_amount double")
+ACCOUNT_TABLE = ("accountNumber string, riskScore double, transactionLimit double, deleted boolean, offset bigint, "
+                 "partition int, timestamp timestamp")
+TRANSACTION_STORE = ("transactionId string, partition int, offset bigint, timestamp timestamp, accountNumber string, "
+                     "amount double, transactionType string, unixTime bigint, dateTime string")
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
 def start_live_metrics(spark: SparkSession, log_path: str, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                       dedup_delay: str = "1 day"):
+                       available_now: bool = True, max_files_per_trigger: int | None = None):
     """Keep the metrics current: each batch stores the running totals as of that batch.
 
     Read the newest with :func:`read_live_metrics`.
     """
-    stream = S.distinct_stream_records(S.as_stream(spark, log_path, max_files_per_trigger), dedup_delay)
+    stream = S.distinct_stream_records(S.as_stream(spark, log_path, max_files_per_trigger))
     totals = M.live_totals(R.valid_transactions(R.decode_transactions(stream)))
 
     def publish(df: DataFrame, batch_id: int) -> None:
@@ -44,16 +52,15 @@ def start_live_metrics(spark: SparkSession, log_path: str, out_dir: str, checkpo
 
 def read_live_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     """The metrics row of the newest batch."""
-    rows = spark.read.parquet(out_dir)
+    rows = sinks.read_versions(spark, out_dir, "batch", LIVE_METRICS)
     newest = rows.agg(F.max("batch").alias("batch"))
     return rows.join(newest, on="batch").drop("batch")
 
 
 def start_subscriber(spark: SparkSession, log_path: str, name: str, out_dir: str, checkpoint_dir: str,
-                     available_now: bool = True, max_files_per_trigger: int | None = None,
-                     dedup_delay: str = "1 day"):
+                     available_now: bool = True, max_files_per_trigger: int | None = None):
     """One subscriber of a log: its own query, its own checkpoint (position store)."""
-    stream = S.distinct_stream_records(S.as_stream(spark, log_path, max_files_per_trigger), dedup_delay)
+    stream = S.distinct_stream_records(S.as_stream(spark, log_path, max_files_per_trigger))
     rows = stream.select(F.lit(name).alias("subscriber"), "partition", "offset")
     writer = (rows.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
@@ -61,16 +68,14 @@ def start_subscriber(spark: SparkSession, log_path: str, name: str, out_dir: str
 
 
 def start_stream_dedup(spark: SparkSession, log_path: str, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                       delay: str = "1 day"):
+                       available_now: bool = True, max_files_per_trigger: int | None = None):
     """Drop repeated deliveries of a transaction id from the live stream.
 
-    Seen ids are state, expired by a watermark on record time: a retry must
-    arrive within ``delay`` of the first delivery to be dropped.
+    Seen ids are state for the life of the checkpoint, so a retry is dropped however late it comes.
     """
     stream = S.as_stream(spark, log_path, max_files_per_trigger)
     valid = R.valid_transactions(R.decode_transactions(stream)).where(F.col("transactionId").isNotNull())
-    kept = (valid.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["transactionId"])
+    kept = (valid.dropDuplicates(["transactionId"])
             .select("transactionId", "partition", "offset", "timestamp", F.col("key").alias("accountNumber")))
     writer = (kept.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
@@ -109,12 +114,11 @@ def start_account_sync(spark: SparkSession, log_path: str, table_dir: str, quara
 
 
 def read_account_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (spark.read.parquet(table_dir).where(~F.col("deleted"))
+    return (sinks.read_merged(spark, table_dir, StructType.fromDDL(ACCOUNT_TABLE)).where(~F.col("deleted"))
             .select("accountNumber", "riskScore", "transactionLimit", "offset", "timestamp"))
 
 
-STORE_COLUMNS = ["transactionId", "partition", "offset", "timestamp", "accountNumber", "amount", "transactionType",
-                 "unixTime", "dateTime"]
+STORE_COLUMNS = [c.split()[0] for c in TRANSACTION_STORE.split(", ")]
 
 
 def upsert_transactions_batch(spark: SparkSession, batch: DataFrame, table_dir: str, n_buckets: int = 64) -> None:
@@ -139,4 +143,4 @@ def start_transaction_store(spark: SparkSession, log_path: str, table_dir: str,
 
 
 def read_transaction_store(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*STORE_COLUMNS)
+    return sinks.read_merged(spark, table_dir, StructType.fromDDL(TRANSACTION_STORE)).select(*STORE_COLUMNS)

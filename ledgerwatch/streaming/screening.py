@@ -10,10 +10,9 @@ not depend on how the input is cut into batches.  A later change never
 revises an emitted row; a transaction with no account, or a deleted one, is
 dropped.
 
-State per key is bounded by the event-time watermark: rows timed before it
-are dropped upstream as late, so every transaction still to come is timed at
-or after it, and the versions timed before it can be collapsed into one floor
-version (the greatest offset among them) without changing any answer.
+State per key holds only versions that a transaction can still take: one is
+dropped when another of an equal or earlier time has a greater offset.  Nothing
+expires by time, so records may be read in any order of their times.
 """
 
 from __future__ import annotations
@@ -104,8 +103,8 @@ def transaction_events(decoded_transactions: DataFrame) -> DataFrame:
         "transactionId", "amount", "transactionType", "unixTime", "dateTime")
 
 
-def make_join_function(slack_micros: int = 0):
-    """The per-key state function; versions timed more than ``slack_micros`` before the watermark are folded."""
+def make_join_function():
+    """The per-key state function."""
 
     def join_key_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         chunks = list(pdfs)
@@ -153,16 +152,8 @@ def make_join_function(slack_micros: int = 0):
                     "account_offset": c_off[c],
                 })
         if n_c:
-            # Keep versions from the watermark on; fold older ones into the single best of them.
-            try:
-                cutoff = int(state.getCurrentWatermarkMs()) * 1000 - slack_micros
-            except Exception:
-                cutoff = np.iinfo("int64").min
-            recent = c_ts >= cutoff
-            keep = np.flatnonzero(recent)
-            older = np.flatnonzero(~recent)
-            if len(older):
-                keep = np.concatenate([[older[np.argmax(rank[older])]], keep])
+            # A version can only be taken while no version of an equal or earlier time has a greater rank.
+            keep = in_time[rank[in_time] == best_so_far]
             state.update((c_off[keep].tolist(), c_part[keep].tolist(), c_ts[keep].tolist(), c_del[keep].tolist(),
                           c_risk[keep].tolist(), c_lim[keep].tolist()))
 
@@ -193,24 +184,23 @@ def salted(t_ev: DataFrame, a_ev: DataFrame, hot_keys: DataFrame | None, salts:
 
 
 def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=None,
-              dedup_delay: str = "1 day", hot_keys: DataFrame | None = None, salts: int = 8,
-              slack_micros: int = 0) -> DataFrame:
+              hot_keys: DataFrame | None = None, salts: int = 8) -> DataFrame:
     """Stateful join of the transaction stream to the account changelog stream.
 
     Both inputs are raw envelope streams; they are decoded, storage copies
-    removed (bounded by a watermark on record time), unioned and grouped by
+    removed, unioned and grouped by
     the record key (and a salt for the accounts in ``hot_keys``, see
     :func:`salted`).  ``prefilter_limit`` drops transactions at or below an
     amount before the state step (only when alerts alone are wanted).
     """
-    txns = R.decode_transactions(S.distinct_stream_records(txn_stream, dedup_delay))
-    accts = R.decode_accounts(S.distinct_stream_records(account_stream, dedup_delay))
+    txns = R.decode_transactions(S.distinct_stream_records(txn_stream))
+    accts = R.decode_accounts(S.distinct_stream_records(account_stream))
     t_ev = transaction_events(txns)
     if prefilter_limit is not None:
         t_ev = fraud.amount_prefilter(t_ev, prefilter_limit)
     events = salted(t_ev, account_events(accts), hot_keys, salts)
     joined = events.groupBy("key", "salt").applyInPandasWithState(
-        make_join_function(slack_micros), STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        make_join_function(), STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return joined.select(*[F.timestamp_micros("ts_us").alias("timestamp") if f.name == "timestamp" else F.col(f.name)
                            for f in JOINED_SCHEMA.fields])
 
@@ -223,7 +213,7 @@ def alerts_of(joined: DataFrame, min_risk=fraud.MIN_RISK, limit=fraud.AMOUNT_LIM
 
 def start_screening(spark: SparkSession, txn_path: str, account_path: str, alerts_dir: str, checkpoint_dir: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None,
-                    alerts_only: bool = True, dedup_delay: str = "1 day", hot_keys: DataFrame | None = None,
+                    alerts_only: bool = True, hot_keys: DataFrame | None = None,
                     salts: int = 8):
     """Start the continuous screening job writing alerts (or all joined rows) to a Parquet sink.
 
@@ -232,7 +222,7 @@ def start_screening(spark: SparkSession, txn_path: str, account_path: str, alert
     """
     txn = S.as_stream(spark, txn_path, max_files_per_trigger)
     acct = S.as_stream(spark, account_path, max_files_per_trigger)
-    joined = live_join(txn, acct, fraud.AMOUNT_LIMIT if alerts_only else None, dedup_delay, hot_keys, salts)
+    joined = live_join(txn, acct, fraud.AMOUNT_LIMIT if alerts_only else None, hot_keys, salts)
     out = alerts_of(joined) if alerts_only else joined
     writer = (out.writeStream.format("parquet").option("path", alerts_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))

@@ -45,9 +45,28 @@ def test_indexing_restart_in_batches(spark, scratch, odd_dir):
 def test_index_rewrite_replaces(spark, scratch, odd_dir):
     path = os.path.join(scratch, "docs")
     docs = indexing.documents_of(TB.transaction_log(spark, odd_dir))
+    sinks.write_batch(docs.where("offset % 2 = 0"), path, 7, ["doc_date"])
     sinks.write_batch(docs, path, 7, ["doc_date"])
-    sinks.write_batch(docs, path, 7, ["doc_date"])
-    assert spark.read.parquet(path).count() == docs.count()
+    assert sinks.read_versions(spark, path, "batch", indexing.DOCUMENTS).count() == docs.count()
+
+
+def test_merge_after_a_batch_without_rows(spark, scratch):
+    path, schema = os.path.join(scratch, "empty-first"), "k string, v long, o long"
+    for rows in ([], [("a", 1, 1), ("b", 2, 1)], [("a", 3, 2)]):
+        sinks.merge_latest(spark, spark.createDataFrame(rows, schema), path, "k", ["o"], 4)
+    got = sinks.read_merged(spark, path, spark.createDataFrame([], schema).schema)
+    assert {(r["k"], r["v"]) for r in got.collect()} == {("a", 3), ("b", 2)}
+
+
+def test_streams_keep_old_log_partitions(spark, scratch, small_dir):
+    """Log partitions read one after the other reach back in time with every batch."""
+    log, src = TB.transaction_log(spark, small_dir), os.path.join(scratch, "by-partition")
+    for p in [r["partition"] for r in log.select("partition").distinct().orderBy("partition").collect()]:
+        log.where(F.col("partition") == p).coalesce(1).write.mode("append").parquet(src)
+    store, ck = os.path.join(scratch, "by-partition-store"), os.path.join(scratch, "by-partition-ck")
+    indexing.start_indexing(spark, src, store, ck, max_files_per_trigger=1).awaitTermination()
+    assert indexing.read_documents(spark, store).count() == indexing.documents_of(log).count()
+    assert indexing.read_rejects(spark, store).count() == indexing.rejects_of(log).count()
 
 
 def test_live_metrics_equal_batch(spark, small_dir):
@@ -82,8 +101,12 @@ def test_merge_is_order_independent(spark, scratch, odd_dir):
     for part in reversed(halves + halves[:1]):
         sinks.merge_latest(spark, part, b, "transactionId", ["timestamp", "partition", "offset"])
     cols = jobs.STORE_COLUMNS
-    assert _rows(spark.read.parquet(a), cols) == _rows(spark.read.parquet(b), cols)
-    assert _rows(spark.read.parquet(a), cols) == _rows(
+
+    def stored(path):
+        return sinks.read_merged(spark, path, dec.schema)
+
+    assert _rows(stored(a), cols) == _rows(stored(b), cols)
+    assert _rows(stored(a), cols) == _rows(
         logs.L.first_delivery(dec, latest=True).select(*cols))
 
 

@@ -61,7 +61,7 @@ def test_running_best(spark, seed, width):
 def test_dense_index(spark):
     rows = _rows(7, 300)
     df = spark.createDataFrame(rows, "k string, t long, i long").repartition(5)
-    got = dense_index(df, ["k"], ["t", "i"], "n").collect()
+    got = dense_index(df, ["k"], [F.floor(F.col("t") / 5)], ["t", "i"], "n").collect()
     by_key = {}
     for k, t, i in rows:
         by_key.setdefault(k, []).append((t, i))

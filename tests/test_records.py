@@ -5,6 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.json import as_integer, with_object_check
+from ledgerwatch.functions.time import utc_text
+
 from ledgerwatch.operators import records as R
 from ledgerwatch.plans import tables as TB
 from tests import oracle
@@ -80,3 +83,19 @@ def test_distinct_records_removes_copies(spark, odd_dir):
     raw = spark.read.parquet(os.path.join(odd_dir, "transaction_records.parquet"))
     assert n == raw.select("topic", "partition", "offset").distinct().count()
     assert dec.where(F.col("offset").isNull()).count() == 0
+
+
+def test_exactly_one_json_object(spark):
+    """Values made up for the test: what may stand before and after the one object."""
+    good = ['{"amount": 5}', '\t{"amount": 5}\n', '{"amount": 5, "channel": {"a": 1, "a": 2}}', "{}", '{"memo": "]}{["}']
+    bad = [None, "", "null", "[1]", '{"amount": 5}{"b": 1}', '{"amount": 5} x {}', '{"a": 1}, {"a": 2}', '{"amount": 5', "text"]
+    df = spark.createDataFrame([(v, v in good) for v in good + bad], "value string, expected boolean")
+    wrong = with_object_check(df, ["amount"]).where("_obj <> expected").collect()
+    assert not wrong
+
+
+def test_integers_and_null_times(spark):
+    df = spark.createDataFrame([('{"unixTime": 1772409600000.0}',), ('{"unixTime": 1772409600000}',)], "value string")
+    got = with_object_check(df, ["unixTime"]).select(as_integer(F.col("_f.unixTime")).alias("n")).collect()
+    assert [r["n"] for r in got] == [None, 1772409600000]
+    assert spark.range(1).select(utc_text(F.lit(None).cast("timestamp"))).first()[0] is None
