@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import contamination, jaccard, mixing, packing, quality, toxicity, vectors
+from ledgerwatch.llm import contamination, jaccard, mixing, packing, quality, repeats, toxicity, vectors
 from ledgerwatch.llm.statistics import with_statistics
 from ledgerwatch.session import fresh_dir
 
@@ -81,3 +81,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.93 or more."""
     return vectors.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the 50-byte strings that documents before them have too."""
+    return repeats.remove_repeats(table(spark, tables_dir, "documents")).drop("spans")

@@ -164,3 +164,12 @@ def shingle_sets(column: pa.Array, k: int) -> list[np.ndarray]:
     words, bounds = word_hashes(*text_bytes(column))
     hashes, bounds = shingle_hashes(words, bounds, k)
     return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+
+
+def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` bytes from every position on (case counts here)."""
+    if len(data) < n:
+        return np.zeros(0, np.uint64)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_PRIME, len(data)), out=total[1:])
+    return mix((total[n:] - total[:-n]) * _powers(_PRIME_INVERSE, len(data))[:len(data) - n + 1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -18,6 +19,7 @@ from ledgerwatch.llm.edits import apply_edits, with_token_trees
 from ledgerwatch.llm.jaccard import jaccard_classes
 from ledgerwatch.llm.mixing import mix_sources
 from ledgerwatch.llm.queries import tokenizer_path
+from ledgerwatch.llm.repeats import remove_repeats
 from ledgerwatch.llm.revisits import canonical_url, resolve_revisits
 from ledgerwatch.llm.statistics import with_statistics
 from ledgerwatch.llm.quality import fit_rules
@@ -139,6 +141,22 @@ def test_edited_counts_equal_full_encoding(spark):
         assert row["n_tokens"] == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_removed_repeats(spark):
+    texts = [*_texts(9), "ab" * 90, "x" + "ab" * 60, "é" * 40, "y" + "é" * 30]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        own = {data[p:p + 50] for p in range(len(data) - 49)}
+        gone = [any(data[p:p + 50] in seen for p in range(max(0, q - 49), min(q, len(data) - 50) + 1)) for q in range(len(data))]
+        spans = sum(g and not (q and gone[q - 1]) for q, g in enumerate(gone))
+        kept = bytes(b for b, g in zip(data, gone) if not g)
+        want[i] = (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+        seen |= own
+    got = remove_repeats(_documents(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got} == want
+    assert remove_repeats(_documents(spark, texts).limit(0)).count() == 0
+
+
 def test_near_vectors(spark):
     r = np.random.default_rng(6)
     x = r.standard_normal((120, 16)).astype(np.float32)
