@@ -2,15 +2,18 @@
 
 Only text around shared anchors is sorted.  The anchor of a string of ``length`` bytes is its 16-byte
 gram with the smallest hash, so equal strings have equal anchors.  Around every anchor that several
-documents have, the text within reach goes to the shard of that anchor, equal pieces once.  A shard's
-suffix array, made by induced sorting, puts equal strings side by side, and common prefixes tell them
-apart from others.  Every string with its equals is therefore in one shard.
+documents have lies a piece of text, all that its strings can reach.  Pieces are named by hashes: a piece
+that an earlier document has too goes as a whole.  Only where an anchor has different pieces, each is
+fetched once, from the first document that has it, and goes to the shard of its anchor.  A shard's suffix
+array, made by induced sorting, puts equal strings side by side, and common prefixes tell them apart from
+others.  An anchor with more pieces than a shard holds has its strings compared by their hashes instead.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.columns import TEXT, with_computed
 from ledgerwatch.llm.suffixes import common_prefixes, suffix_array
-from ledgerwatch.llm.words import PIECE_BYTES, gram_hashes, slices, text_bytes
+from ledgerwatch.llm.words import PIECE_BYTES, gram_hashes, mix, slices, span_hashes, text_bytes
 from ledgerwatch.session import stored
 
 GRAM = 16
@@ -48,49 +51,75 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     return found, hashes[found]
 
 
+class _Places(NamedTuple):
+    """Pieces in a run of texts: owning row, first byte, end, hash of the anchor, name of the piece."""
+
+    owner: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    anchor: np.ndarray
+    name: np.ndarray
+
+
+def _places(data: np.ndarray, bounds: np.ndarray, length: int) -> _Places:
+    at, hashes = anchors(data, bounds, length)
+    owner = np.searchsorted(bounds, at, side="right") - 1
+    start, end = np.maximum(at - length + GRAM, bounds[owner]), np.minimum(at + length, bounds[owner + 1])
+    return _Places(owner, start, end, hashes, mix(span_hashes(data, start, end) ^ mix(hashes)))
+
+
+def _in_row(owner: np.ndarray, name: np.ndarray) -> np.ndarray:
+    """One key for a piece in a certain row."""
+    return mix(name ^ mix(owner.astype(np.uint64) + np.uint64(1)))
+
+
+def _listed(column: pa.ListArray) -> tuple[np.ndarray, pa.StructArray]:
+    """The entries of all rows' lists, with the row of each (a null list is empty)."""
+    sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(column)), sizes), column.flatten()
+
+
+def _names(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+
+
 def _anchor_rows(length: int) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text", 2 * PIECE_BYTES):
-                data, bounds = text_bytes(rows.column("text"))
-                at, hashes = anchors(data, bounds, length)
-                owner = np.searchsorted(bounds, at, side="right") - 1
-                pairs = np.unique(np.stack([owner.astype(np.uint64), hashes]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[1].view(np.int64)), rows.column("doc_id").take(
-                    pa.array(pairs[0].astype(np.int64)))], names=["anchor", "doc_id"])
+                places = _places(*text_bytes(rows.column("text")), length)
+                once = np.unique(_in_row(places.owner, places.name), return_index=True)[1]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id").take(pa.array(places.owner[once])), pa.array(places.anchor[once].view(np.int64)),
+                     pa.array(places.name[once].view(np.int64))], names=["doc_id", "anchor", "name"])
     return run
 
 
 def _pieces(length: int) -> callable:
-    """Text within reach of each shared anchor: all strings that have it as their anchor."""
+    """The text of the ``wanted`` pieces of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text", 2 * PIECE_BYTES):
                 data, bounds = text_bytes(rows.column("text"))
-                at, hashes = anchors(data, bounds, length)
-                cut = np.searchsorted(at, bounds)
-                docs, starts, keys, texts = [], [], [], []
-                for i, shared in enumerate(rows.column("anchors")):
-                    own = slice(cut[i], cut[i + 1])
-                    use = np.isin(hashes[own], shared.values.to_numpy().view(np.uint64))
-                    p = at[own][use]
-                    a, b = np.maximum(p - length + GRAM, bounds[i]), np.minimum(p + length, bounds[i + 1])
-                    docs.append(np.full(len(p), i))
-                    starts.append(a - bounds[i])
-                    keys.append(hashes[own][use])
-                    texts += [data[x:y].tobytes() for x, y in zip(a.tolist(), b.tolist())]
-                docs = pa.array(np.concatenate(docs).astype(np.int64))
+                places = _places(data, bounds, length)
+                keys, at = np.unique(_in_row(places.owner, places.name), return_index=True)
+                row, wanted = _listed(rows.column("wanted"))
+                asked = _in_row(row, _names(wanted.field("name")))
+                # Rows that share an id may each have only some of the pieces.
+                here = np.isin(asked, keys)
+                at = at[np.searchsorted(keys, asked[here])]
+                texts = [data[a:b].tobytes() for a, b in zip(places.start[at].tolist(), places.end[at].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(docs), rows.column("version").take(docs),
-                     pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(keys).view(np.int64)),
-                     pa.array(texts, pa.binary())], names=["doc_id", "version", "start", "anchor", "piece"])
+                    [rows.column("doc_id").take(pa.array(row[here])), pa.array(places.anchor[at].view(np.int64)),
+                     pa.array(places.name[at].view(np.int64)), wanted.field("crowded").filter(pa.array(here)),
+                     pa.array(texts, pa.binary())], names=["doc_id", "anchor", "name", "crowded", "piece"])
     return run
 
 
 def _repeats(length: int) -> callable:
-    """Per distinct piece: where strings start that a document before its first one has as well."""
+    """Per distinct piece: the ranges covered by strings that a document before its first one has as well."""
     def run(table: pa.Table) -> pa.Table:
-        first = table.column("first").to_numpy()
+        first = table.column("doc_id").to_numpy()
         texts = table.column("piece").to_pylist()
         text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
         bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
@@ -102,15 +131,54 @@ def _repeats(length: int) -> callable:
         new[:1] = True
         runs = np.flatnonzero(new)
         least = np.repeat(np.minimum.reduceat(first[piece], runs), np.diff(np.append(runs, len(order))))
-        earlier = least < first[piece]
-        starts = np.sort(order[earlier])
-        cut = np.searchsorted(starts, bounds)
-        return pa.table({"anchor": table.column("anchor"), "name": table.column("name"), "first": table.column("first"),
-                         "starts": pa.array([(starts[a:b] - o).tolist() for a, b, o in zip(cut[:-1], cut[1:], bounds)],
-                                            pa.list_(pa.int32()))})
+        starts = np.sort(order[least < first[piece]])
+        # Strings of different pieces start more than a length apart.
+        gaps = np.diff(starts) > length
+        a, b = starts[np.append(True, gaps)[:len(starts)]], starts[np.append(gaps, True)[:len(starts)]] + length
+        piece = np.searchsorted(bounds, a, side="right") - 1
+        return pa.table({"doc_id": first[piece], "name": table.column("name").to_numpy()[piece],
+                         "a": (a - bounds[piece]).astype(np.int32), "b": (b - bounds[piece]).astype(np.int32)})
+    return run
+
+
+def _strings(length: int) -> callable:
+    """Hash and start of every string of ``length`` bytes in the pieces."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("piece").to_pylist()
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            sizes = np.array([len(t) for t in texts], np.int64)
+            runs = np.maximum(sizes - length + 1, 0)
+            row = np.repeat(np.arange(len(texts)), runs)
+            start = np.arange(len(row)) - np.repeat(np.cumsum(runs) - runs, runs)
+            at = start + (np.cumsum(sizes) - sizes)[row]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(span_hashes(data, at, at + length).view(np.int64)), batch.column("doc_id").take(pa.array(row)),
+                 batch.column("name").take(pa.array(row)), pa.array(start.astype(np.int32))],
+                names=["string", "doc_id", "name", "a"])
     return run
 
 
+def _gone(data: np.ndarray, bounds: np.ndarray, removed: pa.ListArray, length: int) -> np.ndarray:
+    """Which bytes go, given the ranges to remove of each row's pieces."""
+    row, ranges = _listed(removed)
+    if not len(row):
+        return np.zeros(len(data), bool)
+    places = _places(data, bounds, length)
+    keys = _in_row(places.owner, places.name)
+    order = np.argsort(keys)
+    asked = _in_row(row, _names(ranges.field("name")))
+    low, high = (np.searchsorted(keys, asked, side=side, sorter=order) for side in ("left", "right"))
+    times = high - low
+    which = np.repeat(np.arange(len(asked)), times)
+    at = order[np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times) + low[which]]
+    a, b = (ranges.field(c).to_numpy(zero_copy_only=False)[which] for c in "ab")
+    n = len(data) + 1
+    depth = (np.bincount(places.start[at] + a, minlength=n)
+             - np.bincount(np.minimum(places.start[at] + b, places.end[at]), minlength=n))
+    return np.cumsum(depth)[:-1] > 0
+
+
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """What is left of each of ``documents(doc_id, text)`` without strings that a smaller id has too.
 
@@ -120,47 +188,45 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     empty.  Rows without an id lose nothing and count for no other; rows of the same id do not affect
     each other.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").alias("text")) \
-        .withColumn("version", F.xxhash64("text"))
-    found = texts.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _anchor_rows(length), "anchor bigint, doc_id bigint")
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").alias("text"))
+    found = texts.where("doc_id is not null").mapInArrow(_anchor_rows(length), "doc_id bigint, anchor bigint, name bigint")
     shared = (found.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"))
               .where("_a < _b").select("anchor"))
-    # A document has at most as many anchors as bytes, so its list stays within the size of its text.
-    wanted = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    found = stored(found.join(shared, "anchor"), "shared-anchors")
+    names = stored(found.groupBy("anchor", "name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")),
+                   "piece-names")
+
+    # A piece can only share strings with other pieces of its anchor.
+    several = (names.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n"), F.min("first").alias("_a"), F.max("first").alias("_b"))
+               .where("_a < _b").select("anchor", (F.col("_n") > SHARD_BYTES // (2 * length)).alias("crowded")))
+    # A document has at most as many pieces as bytes, so its list stays within the size of its text.
+    wanted = (names.join(several, "anchor").groupBy(F.col("first").alias("doc_id"))
+              .agg(F.collect_list(F.struct("name", "crowded")).alias("wanted")))
     pieces = stored(texts.join(wanted, "doc_id").mapInArrow(
-        _pieces(length), "doc_id bigint, version bigint, start int, anchor bigint, piece binary")
-        .withColumn("name", F.xxhash64("piece")), "pieces")
-    distinct = stored(pieces.groupBy("anchor", "name").agg(F.min("doc_id").alias("first"), F.first("piece").alias("piece")),
-                      "distinct-pieces")
-    size = distinct.agg(F.coalesce(F.sum(F.length("piece")), F.lit(0))).first()[0]
-    judged = (distinct.withColumn("shard", F.pmod("anchor", F.lit(1 + size // SHARD_BYTES))).groupBy("shard")
-              .applyInArrow(_repeats(length), "anchor bigint, name bigint, first bigint, starts array<int>"))
-    begin = F.col("start")
-    all_of_it = F.array(F.struct(begin.alias("a"), (begin + F.col("size")).alias("b")))
-    parts = F.transform("starts", lambda s: F.struct((begin + s).alias("a"), (begin + s + length).alias("b")))
-    removed = (pieces.select("doc_id", "version", "start", "anchor", "name", F.length("piece").alias("size"))
-               .join(judged, ["anchor", "name"])
-               .withColumn("removed", F.when(F.col("doc_id") > F.col("first"), all_of_it).otherwise(parts))
-               .where(F.size("removed") > 0)
-               .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("removed")).alias("removed")))
+        _pieces(length), "doc_id bigint, anchor bigint, name bigint, crowded boolean, piece binary"), "pieces")
+    size = pieces.agg(F.coalesce(F.sum(F.length("piece")), F.lit(0))).first()[0]
+    sorted_out = (pieces.where("not crowded").withColumn("shard", F.pmod("anchor", F.lit(1 + size // SHARD_BYTES)))
+                  .groupBy("shard").applyInArrow(_repeats(length), "doc_id bigint, name bigint, a int, b int"))
+    strings = pieces.where("crowded").mapInArrow(_strings(length), "string bigint, doc_id bigint, name bigint, a int")
+    hashed = (strings.join(strings.groupBy("string").agg(F.min("doc_id").alias("_least")), "string")
+              .where("doc_id > _least").select("doc_id", "name", "a", (F.col("a") + length).alias("b")))
+    copied = (found.join(names.where("first < last").select("name", "first"), "name").where("doc_id > first")
+              .select("doc_id", "name", F.lit(0).alias("a"), F.lit(2 * length).alias("b")))
+    removed = (copied.unionByName(sorted_out).unionByName(hashed).groupBy(F.col("doc_id").alias("_doc"))
+               .agg(F.collect_list(F.struct("name", "a", "b")).alias("removed")))
 
     def cut(rows: pa.RecordBatch) -> list[pa.Array]:
         out = []
-        data, bounds = text_bytes(rows.column(TEXT))
-        for i, ranges in enumerate(rows.column("removed")):
-            text = data[bounds[i]:bounds[i + 1]]
-            depth = np.zeros(len(text) + 1, np.int64)
-            if ranges.is_valid:
-                np.add.at(depth, ranges.values.field("a").to_numpy(), 1)
-                np.add.at(depth, ranges.values.field("b").to_numpy(), -1)
-            gone = np.cumsum(depth)[:-1] > 0
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]))).reshape(-1, 2).tolist()
-            out.append((len(text), int(gone.sum()), len(edges), hashlib.sha256(text[~gone].tobytes()).hexdigest(), edges))
+        for part in slices(rows, TEXT, 2 * PIECE_BYTES):
+            data, bounds = text_bytes(part.column(TEXT))
+            gone = _gone(data, bounds, part.column("removed"), length)
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                text, off = data[a:b], gone[a:b]
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], off, [0]]))).reshape(-1, 2).tolist()
+                out.append((len(text), int(off.sum()), len(edges), hashlib.sha256(text[~off].tobytes()).hexdigest(), edges))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.list_(pa.int64())))
         return [pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 5, kinds)]
 
-    rows = texts.join(removed.withColumnsRenamed({"doc_id": "_doc", "version": "_version"}),
-                      (F.col("doc_id") == F.col("_doc")) & (F.col("version") == F.col("_version")), "left")
+    rows = texts.join(removed, F.col("doc_id") == F.col("_doc"), "left")
     return with_computed(rows, ["doc_id"], "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, "
                                            "spans array<array<bigint>>", cut, using=["removed"])

@@ -166,6 +166,14 @@ def shingle_sets(column: pa.Array, k: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end (case counts here)."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_PRIME, len(data)), out=total[1:])
+    turned = (total[ends] - total[starts]) * _powers(_PRIME_INVERSE, len(data) + 1)[starts]
+    return mix(turned + (ends - starts).astype(np.uint64))
+
+
 def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
     """Hash of the ``n`` bytes from every position on (case counts here)."""
     if len(data) < n:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import packing
+from ledgerwatch.llm import packing, repeats
 from ledgerwatch.llm.contamination import contained_items
 from ledgerwatch.llm.edits import apply_edits, with_token_trees
 from ledgerwatch.llm.jaccard import jaccard_classes
@@ -141,7 +141,9 @@ def test_edited_counts_equal_full_encoding(spark):
         assert row["n_tokens"] == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def test_removed_repeats(spark):
+@pytest.mark.parametrize("shard_bytes", [repeats.SHARD_BYTES, 200])
+def test_removed_repeats(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
     texts = [*_texts(9), "ab" * 90, "x" + "ab" * 60, "é" * 40, "y" + "é" * 30]
     seen, want = set(), {}
     for i, text in enumerate(texts):
