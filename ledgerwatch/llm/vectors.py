@@ -5,6 +5,12 @@ rotation spreads that distance evenly; cut into blocks of a few dimensions, at l
 stays within its proportional share.  Each block is joined by range on a grid over its first two
 dimensions, and the pairs that pass are verified in double precision on the whole vectors.  A pair
 counts in the first block that it passes, so links are counted where they are found and never listed.
+
+After the rotation a dimension has a standard deviation of at most about ``size ** -0.5``.  Where the
+cells are not clearly narrower than that, nearly every vector is within reach of every other one, in
+every block.  The vectors then form a single block and a single cell, which tests each pair only once.
+
+A cell is cut into tiles of bounded size, and each task compares two tiles.
 """
 
 from __future__ import annotations
@@ -18,8 +24,13 @@ from ledgerwatch.llm.components import components
 from ledgerwatch.session import stored
 
 BLOCK_DIMENSIONS = 8
-TILE_ROWS = 2_000
-"""A cell with more vectors is searched in several tasks, each with a part of the vectors as queries."""
+GRID_REACH = 0.4
+"""Largest squared distance, times the dimensions, at which the grids of all blocks together test fewer
+pairs than there are: about 1.28 times this product of the square of the number of vectors, against a half."""
+TILE_BYTES = 8 << 20
+"""Size of the vectors of a tile.  Larger tiles mean fewer copies of each vector and more memory per task."""
+TESTED = 1 << 20
+"""Pairs tested at once, and numbers gathered at once to verify pairs: bounds the memory of temporary arrays."""
 
 _CELL = ["label", "size", "block", "x", "y"]
 
@@ -30,7 +41,9 @@ class Blocks:
     def __init__(self, size: int, least: float):
         normal = np.random.default_rng(size).standard_normal((size, size))
         self.rotation = np.linalg.qr(normal)[0]
-        self.first = np.arange(0, size, BLOCK_DIMENSIONS)
+        self.gridded = (2 - 2 * least) * size < GRID_REACH
+        self.width = BLOCK_DIMENSIONS if self.gridded else size
+        self.first = np.arange(0, size, self.width)
         dims = np.diff(np.append(self.first, size))
         self.budget = (2 - 2 * least) * dims / size + 1e-9
         self.reach = np.sqrt(self.budget)
@@ -59,7 +72,9 @@ def _cells(least: float) -> callable:
                     at = turned[:, [first, min(first + 1, size - 1)]] / (2 * reach)
                     home = np.floor(at)
                     side = np.where(at - home < 0.5, -1, 1)
-                    for dx, dy in ((0, 0), (1, 0), (0, 1), (1, 1)):
+                    if not blocks.gridded:
+                        home[:] = 0
+                    for dx, dy in ((0, 0), (1, 0), (0, 1), (1, 1)) if blocks.gridded else ((0, 0),):
                         n = rows.num_rows
                         yield pa.RecordBatch.from_arrays(
                             [rows.column("label"), rows.column("size"), pa.array(np.full(n, b, np.int32)),
@@ -84,33 +99,48 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _links(least: float) -> callable:
+    """Links between the tiles ``low`` and ``high`` of a cell, counted for the vectors at home in the cell."""
     def compute(table: pa.Table) -> pa.Table:
-        size, block = table.column("size")[0].as_py(), table.column("block")[0].as_py()
+        size, block, low, high = (table.column(c)[0].as_py() for c in ("size", "block", "low", "high"))
         table = table.sort_by("vec").combine_chunks()
         blocks = Blocks(size, least)
         x = _unit(table.column("vector").combine_chunks(), size)
         turned = x @ blocks.rotation
         first = blocks.first[block]
-        part = turned[:, first:first + BLOCK_DIMENSIONS]
+        part = turned[:, first:first + blocks.width]
         length = (part ** 2).sum(axis=1)
-        query = np.flatnonzero(table.column("query").to_numpy())
+        home, tile = table.column("home").to_numpy(), table.column("tile").to_numpy()
         copies, vec = table.column("copies").to_numpy(), table.column("vec").to_numpy()
-        counts, ends = np.zeros(len(x), np.int64), [np.zeros((2, 0), np.int64)]
-        step = max(1, 200_000 // len(x))
-        for i in range(0, len(query), step):
-            q = query[i:i + step]
-            near = length[q][:, None] + length[None, :] - 2 * part[q] @ part.T <= blocks.budget[block] + 1e-9
-            a, b = np.nonzero(near)
-            a = q[a]
-            a, b = a[a != b], b[a != b]
+        counts, root = np.zeros(len(x), np.int64), np.arange(len(x))
+
+        def compare(queries: np.ndarray, partners: np.ndarray) -> None:
+            other, least_product = part[partners].T, (length[partners] - blocks.budget[block] - 1e-9) / 2
+            step, most = max(1, TESTED // max(1, len(partners))), max(1, TESTED // size)
+            for i in range(0, len(queries), step):
+                q = queries[i:i + step]
+                a, b = np.nonzero(part[q] @ other >= least_product + length[q][:, None] / 2)
+                a, b = q[a], partners[b]
+                if low == high:  # two vectors at home meet twice here
+                    once = (a < b) | ~home[b]
+                    a, b = a[once], b[once]
+                for j in range(0, len(a), most):
+                    link(a[j:j + most], b[j:j + most])
+
+        def link(a: np.ndarray, b: np.ndarray) -> None:
+            nonlocal root
             found = (x[a] * x[b]).sum(axis=1) >= least
             a, b = a[found], b[found]
             earliest = np.argmax(blocks.distances(turned[a] - turned[b]) <= blocks.budget, axis=1)
             a, b = a[earliest == block], b[earliest == block]
-            counts += np.bincount(a, weights=copies[b], minlength=len(x)).astype(np.int64)
-            ends.append(np.stack([a, b]))
-        a, b = np.concatenate(ends, axis=1)
-        root = _roots(len(x), a, b)
+            if len(a):
+                for one, other in ((a, b), (b, a)):
+                    np.add.at(counts, one[home[one]], copies[other[home[one]]])
+                root = _roots(len(x), root[a], root[b])[root]
+
+        one, two = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        compare(one[home[one]], two)
+        if low != high:
+            compare(one[~home[one]], two[home[two]])
         rows = np.flatnonzero((counts > 0) | (root != np.arange(len(x))))
         return pa.table({"vec": vec[rows], "n": counts[rows], "root": vec[root[rows]]})
     return compute
@@ -137,13 +167,17 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
     schema = ("label string, size int, block int, x int, y int, home boolean, vec bigint, copies bigint, "
               "vector array<double>")
     cells = classes.select("label", "size", "vec", "copies", "vector").mapInArrow(_cells(least), schema)
-    crowded = (cells.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > TILE_ROWS)
-               .withColumn("tiles", F.ceil(F.col("_n") / TILE_ROWS).cast("int")).drop("_n"))
+    # One row per TILE_BYTES of vectors at most, so the list of crowded cells is small.
+    tiles = F.ceil(F.col("_n") * F.col("size") * 8 / TILE_BYTES).cast("int")
+    crowded = (cells.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("_n")).withColumn("tiles", tiles)
+               .where("tiles > 1").drop("_n"))
     tiles = F.coalesce("tiles", F.lit(1))
-    tiled = (cells.join(crowded, _CELL, "left").withColumn("own", F.pmod(F.xxhash64("vec"), tiles))
-             .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-             .withColumn("query", F.col("home") & (F.col("own") == F.col("tile"))))
-    found = stored(tiled.select(*_CELL, "tile", "query", "vec", "copies", "vector").groupBy(*_CELL, "tile")
+    tiled = (cells.join(F.broadcast(crowded), _CELL, "left")
+             .withColumn("tile", F.pmod(F.xxhash64("vector"), tiles).cast("int"))
+             .withColumn("_with", F.explode(F.sequence(F.lit(0), tiles - 1)))
+             .withColumn("low", F.least("tile", "_with")).withColumn("high", F.greatest("tile", "_with")))
+    found = stored(tiled.select(*_CELL, "low", "high", "tile", "home", "vec", "copies", "vector")
+                   .groupBy(*_CELL, "low", "high")
                    .applyInArrow(_links(least), "vec bigint, n bigint, root bigint"), "vector-links")
     linked = found.groupBy("vec").agg(F.sum("n").alias("n"))
     members = (rows.where("usable").join(classes.select("label", "vector", "vec", "copies"), ["label", "vector"])

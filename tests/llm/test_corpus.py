@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import packing, repeats
+from ledgerwatch.llm import packing, repeats, vectors
 from ledgerwatch.llm.contamination import contained_items
 from ledgerwatch.llm.edits import apply_edits, with_token_trees
 from ledgerwatch.llm.jaccard import jaccard_classes
@@ -175,6 +175,33 @@ def test_near_vectors(spark):
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (links[i], root, root == i)
 
 
+@pytest.mark.parametrize("least", [0.93, 0.9995])
+def test_near_vectors_in_bounded_tasks(spark, monkeypatch, least):
+    """A label of many tiles: no task gets more than two of them, and no link is lost or counted twice."""
+    r = np.random.default_rng(7)
+    x = r.standard_normal((600, 16))
+    x[300:] = x[r.integers(0, 150, 300)] + r.standard_normal((300, 16)) * np.sqrt(1 - least) * 0.8
+    monkeypatch.setattr(vectors, "TILE_BYTES", 50 * 16 * 8)
+    links = vectors._links
+
+    def checked(least):
+        compute = links(least)
+
+        def run(table):
+            assert table.num_rows <= 160, table.num_rows
+            return compute(table)
+        return run
+
+    monkeypatch.setattr(vectors, "_links", checked)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    a, b = np.nonzero(np.tril(unit @ unit.T >= least, -1))
+    assert len(a) > 100
+    n_links = np.bincount(np.concatenate([a, b]), minlength=len(x)).tolist()
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {g["vec_id"]: (g["n_links"], g["component_id"]) for g in near_vectors(df, least).collect()}
+    assert got == {i: (n_links[i], root) for i, root in enumerate(_groups(len(x), list(zip(a.tolist(), b.tolist()))))}
+
+
 def test_revisits(spark):
     """Captures made up for the test."""
     def h(**values):
