@@ -72,13 +72,12 @@ def transaction_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_accounts(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Accounts holding at least ``min_share`` of the transaction log: at most 1 / min_share keys."""
-    from ledgerwatch.operators.metrics import heavy_accounts
+    """Accounts of the transaction log that are split, with their number of groups."""
     from ledgerwatch.sources.logs import distinct_records, read_log
 
     records = distinct_records(read_log(spark, table_path(tables_dir, TRANSACTION_LOG))
                                .select("topic", "partition", "offset", "key"))
-    return heavy_accounts(records, min_share, 0.0).select(F.col("accountNumber").alias("key"))
+    return screening.account_groups(records, min_share)
 
 
 def _screen(spark: SparkSession, tables_dir: str, alerts_only: bool, name: str) -> DataFrame:

@@ -80,6 +80,11 @@ STATE_SCHEMA = T.StructType([
 
 ACCOUNT_SIDE, TRANSACTION_SIDE = 0, 1
 
+GROUP_RECORDS = 50_000
+"""Transactions of an account that one group should hold at most: a group is loaded whole."""
+HOT_GROUPS = 8
+"""Groups at least for an account with a notable share of the log, so that several cores work on it."""
+
 # The state function is shipped to Python workers by value, so executors need
 # only pandas and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -160,31 +165,44 @@ def make_join_function():
     return join_key_batch
 
 
-def salted(t_ev: DataFrame, a_ev: DataFrame, hot_keys: DataFrame | None, salts: int) -> DataFrame:
+def account_groups(records: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Accounts to split, as ``(key, groups)``, from the log's distinct ``records(key)``.
+
+    An account gets one group per ``GROUP_RECORDS`` of its records, and one with at least
+    ``min_share`` of the log ``HOT_GROUPS`` at least.  Accounts that need one group are left out.
+    """
+    counts = records.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("_total"))
+    groups = F.greatest(F.ceil(F.col("n") / GROUP_RECORDS),
+                        F.when(F.col("n") >= min_share * F.col("_total"), HOT_GROUPS).otherwise(1))
+    return (counts.crossJoin(F.broadcast(total)).select("key", groups.cast("int").alias("groups"))
+            .where("groups > 1"))
+
+
+def salted(t_ev: DataFrame, a_ev: DataFrame, hot_keys: DataFrame | None) -> DataFrame:
     """Union both event streams with a ``salt`` that splits hot accounts.
 
-    A hot account's transactions are spread over ``salts`` groups by a hash
+    A hot account's transactions are spread over its ``groups`` by a hash
     of their record id, and each of its account changes is copied to every
     group, so every group holds the same account state and joins its share
-    of the transactions.  Other accounts keep salt 0.  ``hot_keys`` (column
-    ``key``) is a bounded list - accounts above a share of the log - so it is
-    broadcast.  State is kept per (account, salt), so the list must stay the
-    same for the life of a checkpoint.
+    of the transactions.  Other accounts keep salt 0.  ``hot_keys`` (columns
+    ``key`` and ``groups``, see :func:`account_groups`) has few rows for the
+    size of the log, so it is broadcast.  State is kept per (account, salt),
+    so the list must stay the same for the life of a checkpoint.
     """
-    if hot_keys is None or salts <= 1:
+    if hot_keys is None:
         return t_ev.withColumn("salt", F.lit(0)).unionByName(a_ev.withColumn("salt", F.lit(0)))
-    hot = F.broadcast(hot_keys.select("key").distinct().withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys.groupBy("key").agg(F.max("groups").alias("_groups")))
+    groups = F.coalesce("_groups", F.lit(1))
     t = (t_ev.join(hot, on="key", how="left")
-         .withColumn("salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)))
-                     .otherwise(F.lit(0)).cast("int")).drop("_hot"))
+         .withColumn("salt", F.pmod(F.xxhash64("partition", "offset"), groups).cast("int")).drop("_groups"))
     a = (a_ev.join(hot, on="key", how="left")
-         .withColumn("salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                       .otherwise(F.array(F.lit(0))))).drop("_hot"))
+         .withColumn("salt", F.explode(F.sequence(F.lit(0), groups - 1))).drop("_groups"))
     return t.unionByName(a)
 
 
 def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=None,
-              hot_keys: DataFrame | None = None, salts: int = 8) -> DataFrame:
+              hot_keys: DataFrame | None = None) -> DataFrame:
     """Stateful join of the transaction stream to the account changelog stream.
 
     Both inputs are raw envelope streams; they are decoded, storage copies
@@ -198,7 +216,7 @@ def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=
     t_ev = transaction_events(txns)
     if prefilter_limit is not None:
         t_ev = fraud.amount_prefilter(t_ev, prefilter_limit)
-    events = salted(t_ev, account_events(accts), hot_keys, salts)
+    events = salted(t_ev, account_events(accts), hot_keys)
     joined = events.groupBy("key", "salt").applyInPandasWithState(
         make_join_function(), STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return joined.select(*[F.timestamp_micros("ts_us").alias("timestamp") if f.name == "timestamp" else F.col(f.name)
@@ -213,8 +231,7 @@ def alerts_of(joined: DataFrame, min_risk=fraud.MIN_RISK, limit=fraud.AMOUNT_LIM
 
 def start_screening(spark: SparkSession, txn_path: str, account_path: str, alerts_dir: str, checkpoint_dir: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None,
-                    alerts_only: bool = True, hot_keys: DataFrame | None = None,
-                    salts: int = 8):
+                    alerts_only: bool = True, hot_keys: DataFrame | None = None):
     """Start the continuous screening job writing alerts (or all joined rows) to a Parquet sink.
 
     The file sink and the checkpoint together make the output exactly once:
@@ -222,7 +239,7 @@ def start_screening(spark: SparkSession, txn_path: str, account_path: str, alert
     """
     txn = S.as_stream(spark, txn_path, max_files_per_trigger)
     acct = S.as_stream(spark, account_path, max_files_per_trigger)
-    joined = live_join(txn, acct, fraud.AMOUNT_LIMIT if alerts_only else None, hot_keys, salts)
+    joined = live_join(txn, acct, fraud.AMOUNT_LIMIT if alerts_only else None, hot_keys)
     out = alerts_of(joined) if alerts_only else joined
     writer = (out.writeStream.format("parquet").option("path", alerts_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))

@@ -146,12 +146,28 @@ def test_fraud_stream_alerts(spark, scratch):
     assert json.loads(rows[0]["value"])["isFraud"] is True
 
 
-def test_stream_equals_offset_precedence_batch(spark, small_dir):
+def test_groups_of_a_hot_account_stay_small(spark, scratch):
+    from ledgerwatch.plans import streams
+
+    values = {"topic": "'transaction_records'", "partition": "0", "offset": "id", "key": "if(id % 10 = 0, string(id), 'hot')",
+              "value": "'{}'", "timestamp": "timestamp_seconds(id)"}
+    log = spark.range(600_000).selectExpr(*[f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}"
+                                            for f in ENVELOPE.fields])
+    log.write.parquet(os.path.join(scratch, "transaction_records.parquet"))
+    events = log.select("key", "partition", "offset")
+    groups = S.salted(events, events.limit(0), streams.hot_accounts(spark, scratch)).groupBy("key", "salt").count()
+    assert groups.agg({"count": "max"}).first()[0] <= 1.05 * 50_000
+    assert groups.agg({"count": "sum"}).first()[0] == 600_000
+
+
+@pytest.mark.parametrize("group_records", [50_000, 20])
+def test_stream_equals_offset_precedence_batch(spark, small_dir, monkeypatch, group_records):
     """Over one batch, the streaming join gives each transaction the greatest-offset
     version timed at or before it: the batch as-of join with offset precedence."""
     from ledgerwatch.plans import streams
     from ledgerwatch.plans import tables as TB
 
+    monkeypatch.setattr(S, "GROUP_RECORDS", group_records)
     live = streams.join_live(spark, small_dir)
     batch = joins.join_asof(TB.screenable(spark, small_dir), TB.versions(spark, small_dir), precedence="offset")
     cols = ["partition", "offset", "riskScore", "account_offset"]
