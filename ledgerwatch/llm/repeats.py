@@ -123,7 +123,7 @@ def _repeats(length: int) -> callable:
         texts = table.column("piece").to_pylist()
         text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
         bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-        order = suffix_array(text)
+        order = suffix_array(text, length)
         piece = np.searchsorted(bounds, order, side="right") - 1
         whole = order + length < bounds[piece + 1]
         order, piece = order[whole], piece[whole]

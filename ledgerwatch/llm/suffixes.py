@@ -1,7 +1,7 @@
 """Suffix arrays by induced sorting, a bucket at a time with numpy.
 
-Suffixes are ordered by their first ``DEPTH`` bytes at least, which is what a search for repeated
-strings of up to that length needs.
+Suffixes are ordered by as many bytes as the caller asks for at least, which is what a search for
+repeated strings of up to that length needs.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ import numpy as np
 
 from ledgerwatch.llm.words import mix
 
-DEPTH = 64
-
 
 def _smaller(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one (the last suffix is)."""
@@ -68,11 +66,11 @@ def _induce(text: np.ndarray, smaller: np.ndarray, marked: np.ndarray) -> np.nda
     return np.concatenate([x for c in range(256) for x in (larger.all(c), small.all(c)[::-1])])
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
+def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Start positions of all suffixes of a byte string that ends with its only smallest byte or a separator.
 
     Suffixes are classified, the substrings between leftmost smaller suffixes sorted by induction and
-    named; names are paired up until they span ``DEPTH`` bytes, and the whole array is induced from them.
+    named; names are paired up until they span ``depth`` bytes, and the whole array is induced from them.
     """
     if len(text) < 2:
         return np.arange(len(text))
@@ -97,7 +95,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     name = np.empty(len(marked), np.int64)
     name[place] = np.cumsum(new)
     step = 1
-    while step < DEPTH and name.max() < len(name):
+    while step < depth and name.max() < len(name):
         pair = name * (len(name) + 1) + np.append(name[step:], np.zeros(min(step, len(name)), np.int64))[:len(name)]
         name = np.unique(pair, return_inverse=True)[1] + 1
         step *= 2

@@ -22,6 +22,7 @@ from ledgerwatch.llm.queries import tokenizer_path
 from ledgerwatch.llm.repeats import remove_repeats
 from ledgerwatch.llm.revisits import canonical_url, resolve_revisits
 from ledgerwatch.llm.statistics import with_statistics
+from ledgerwatch.llm.suffixes import suffix_array
 from ledgerwatch.llm.quality import fit_rules
 from ledgerwatch.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerwatch.llm.vectors import near_vectors
@@ -141,6 +142,15 @@ def test_edited_counts_equal_full_encoding(spark):
         assert row["n_tokens"] == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_suffixes_ordered_as_deep_as_asked():
+    """Strings that first differ after 900 bytes."""
+    r = random.Random(10)
+    text = b"".join(b"ba" * 450 + bytes([r.choice(b"cdef")]) + b"\x01" for _ in range(12)) + b"\x00"
+    order = suffix_array(np.frombuffer(text, np.uint8), 1000)
+    found = [text[p:p + 1000] for p in order.tolist()]
+    assert sorted(order.tolist()) == list(range(len(text))) and found == sorted(found)
+
+
 @pytest.mark.parametrize("shard_bytes", [repeats.SHARD_BYTES, 200])
 def test_removed_repeats(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
