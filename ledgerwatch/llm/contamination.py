@@ -6,6 +6,8 @@ document has.  Items are partitioned by their number of shingles.  Each has a bo
 still reach the threshold.  An item that reaches it therefore shares at least one sketch hash with
 the document, however long that is; plain MinHash signatures of a short item and a long document
 would almost never agree.  Candidates are verified by counting all shingles of the item.
+
+An item with fewer words than a shingle is searched for with shingles of its own length.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from ledgerwatch.llm.words import shingle_hashes, shingle_sets, slices, text_byt
 BLOCK_SHINGLES = 1_000_000
 """Item shingles searched for in one pass over the documents: what each task holds in memory (about 30 MB)."""
 
-_ITEM = "item_id bigint, shingles binary, n bigint"
+_ITEM = "item_id bigint, length int, shingles binary, n bigint"
 _FOUND = "doc_id bigint, item_id bigint, n_item_shingles bigint, n_shared bigint, containment double"
 
 
@@ -70,29 +72,35 @@ def contained_items(documents: DataFrame, items: DataFrame, k: int = 5, least: f
 
     ``documents(doc_id, text)`` and ``items(item_id, text)``; returns ``doc_id, item_id,
     n_item_shingles, n_shared, containment``.  Texts are compared in words with A-Z as a-z.  An item
-    of fewer than ``k`` words is found only where it is the whole text; one without words nowhere.
+    of fewer than ``k`` words is found wherever its words follow each other; one without words nowhere.
     Repeated rows give repeated results.  The items are a query set: they are searched for in blocks
     of bounded size, one pass over the documents each.
     """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
-                found = shingle_sets(rows.column("text"), k)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("item_id"), pa.array([s.tobytes() for s in found], pa.binary()),
-                     pa.array([len(s) for s in found], pa.int64())], names=["item_id", "shingles", "n"])
+                words, bounds = word_hashes(*text_bytes(rows.column("text")))
+                lengths = np.clip(np.diff(bounds), 1, k).astype(np.int32)
+                for length in np.unique(lengths).tolist():
+                    of = pa.array(lengths == length)
+                    found = shingle_sets(rows.column("text").filter(of), length)
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column("item_id").filter(of), pa.array(np.full(len(found), length, np.int32)),
+                         pa.array([s.tobytes() for s in found], pa.binary()),
+                         pa.array([len(s) for s in found], pa.int64())], names=["item_id", "length", "shingles", "n"])
 
-    def search(index) -> callable:
+    def search(indexes) -> callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in slices(batch, "text"):
-                    shingles, bounds = shingle_hashes(*word_hashes(*text_bytes(rows.column("text"))), k)
-                    found = list(index.value.search(shingles, bounds))
-                    d, i, shared = np.array(found, np.int64).reshape(-1, 3).T
-                    n = index.value.sizes[i]
-                    yield pa.RecordBatch.from_arrays(
-                        [rows.column("doc_id").take(pa.array(d)), index.value.ids.take(pa.array(i)), pa.array(n), pa.array(shared),
-                         pa.array(shared / n)], names=["doc_id", "item_id", "n_item_shingles", "n_shared", "containment"])
+                    words = word_hashes(*text_bytes(rows.column("text")))
+                    for length, index in indexes.value.items():
+                        found = list(index.search(*shingle_hashes(*words, length)))
+                        d, i, shared = np.array(found, np.int64).reshape(-1, 3).T
+                        n = index.sizes[i]
+                        yield pa.RecordBatch.from_arrays(
+                            [rows.column("doc_id").take(pa.array(d)), index.ids.take(pa.array(i)), pa.array(n), pa.array(shared),
+                             pa.array(shared / n)], names=["doc_id", "item_id", "n_item_shingles", "n_shared", "containment"])
         return run
 
     spark = documents.sparkSession
@@ -101,12 +109,13 @@ def contained_items(documents: DataFrame, items: DataFrame, k: int = 5, least: f
     found, block, held = None, [], 0
 
     def passed() -> DataFrame:
-        index = spark.sparkContext.broadcast(ItemIndex(block, least))
-        part = texts.mapInArrow(search(index), _FOUND)
+        by_length = {length: ItemIndex([(i, s) for i, n, s in block if n == length], least)
+                     for length in sorted({n for _, n, _ in block})}
+        part = texts.mapInArrow(search(spark.sparkContext.broadcast(by_length)), _FOUND)
         return part if found is None else found.unionByName(part)
 
     for row in rows.toLocalIterator():
-        block.append((row["item_id"], np.frombuffer(row["shingles"], np.uint64)))
+        block.append((row["item_id"], row["length"], np.frombuffer(row["shingles"], np.uint64)))
         held += row["n"]
         if held >= BLOCK_SHINGLES:
             found, block, held = passed(), [], 0

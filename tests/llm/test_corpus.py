@@ -86,6 +86,16 @@ def test_benchmark_items(spark):
     assert contained_items(_documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_inside_long_documents(spark):
+    texts = _texts(2)
+    words = [WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
+    items = [" ".join(words[i][i % 3:i % 3 + 1 + i % 5]) for i in range(20)] + ["nowhere", "w1 nowhere"]
+    want = {(d, i) for i, item in enumerate(items) for d, w in enumerate(words)
+            if (n := len(item.split())) and any(w[p:p + n] == item.split() for p in range(len(w) - n + 1))}
+    got = contained_items(_documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(got) == len(want)
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 31])
 def test_packed_ids(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 70_001).astype(np.uint32)
