@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import contamination, jaccard, mixing, packing, quality, repeats, toxicity, vectors
+from ledgerwatch.llm import contamination, jaccard, mixing, packing, quality, repeats, sharding, toxicity, vectors
 from ledgerwatch.llm.statistics import with_statistics
 from ledgerwatch.session import fresh_dir
 
@@ -86,3 +86,8 @@ def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 50-byte strings that documents before them have too."""
     return repeats.remove_repeats(table(spark, tables_dir, "documents")).drop("spans")
+
+
+def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of as many documents each."""
+    return sharding.sharded_documents(table(spark, tables_dir, "documents"))
