@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import contamination, jaccard, mixing, packing, quality, repeats, sharding, toxicity, vectors
+from ledgerwatch.llm import alignment, contamination, jaccard, mixing, packing, quality, repeats, sharding, toxicity, vectors
 from ledgerwatch.llm.statistics import with_statistics
 from ledgerwatch.session import fresh_dir
 
@@ -21,9 +21,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> Column:
@@ -91,3 +91,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in eight shards of as many documents each."""
     return sharding.sharded_documents(table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    return alignment.aligned_documents(table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                       tokenizer_path("piece_bpe_32k.model"))
