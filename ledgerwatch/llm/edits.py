@@ -100,16 +100,20 @@ def with_token_trees(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 def apply_edits(versions: DataFrame, tokenizer_path: str) -> DataFrame:
     """Apply each row's ``edits`` to its ``text`` and ``tree`` and count tokens again.
 
+    Rows without a column ``tree`` get the tree of their ``text`` in the same pass.
     ``edits`` is an array of ``struct<start: int, removed: int, inserted: string>`` with character
     positions in the text as the edits before left it; positions beyond the text mean its end.  Null
     edits, null texts and null fields count as none, empty and zero.  Replaces ``text``, ``tree`` and
     ``edits`` with ``n_tokens``, ``n_tokens_before``, ``n_edits``, ``chars_encoded``, ``edited_text`` and
     the new ``tree``; other columns stay.
     """
+    stored_trees = "tree" in versions.columns
+
     def run(rows: pa.RecordBatch) -> list[pa.Array]:
         encoder, out, trees = word_encoder(tokenizer_path), [], []
-        for text, kept, edits in zip(*[rows.column(c).to_pylist() for c in (TEXT, "tree", "edits")]):
-            tree = TokenTree(np.array(kept["chars"]), np.array(kept["tokens"]))
+        before_edits = [TokenTree(np.array(t["chars"]), np.array(t["tokens"])) for t in rows.column("tree").to_pylist()] \
+            if stored_trees else build_trees(rows.column(TEXT), encoder)
+        for text, tree, edits in zip(rows.column(TEXT).to_pylist(), before_edits, rows.column("edits").to_pylist()):
             text, before, encoded = text or "", int(tree.tokens[1] if len(tree.tokens) > 1 else 0), 0
             edits = [e for e in edits or [] if e]
             for e in edits:
@@ -122,7 +126,8 @@ def apply_edits(versions: DataFrame, tokenizer_path: str) -> DataFrame:
         return [*[pa.array(c, k) for c, k in zip(columns, kinds)], _as_array(trees)]
 
     replaced = {"text", "tree", "edits", *StructType.fromDDL(_RESULT).names}
-    return with_computed(versions, [c for c in versions.columns if c not in replaced], _RESULT, run, using=["tree", "edits"])
+    return with_computed(versions, [c for c in versions.columns if c not in replaced], _RESULT, run,
+                         using=["tree", "edits"] if stored_trees else ["edits"])
 
 
 def _as_array(trees: list[TokenTree]) -> pa.Array:

@@ -63,7 +63,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 8 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts have about ``most`` bytes (a longer text stands alone)."""
     _, bounds = text_bytes(batch.column(column))
     first = 0
