@@ -18,9 +18,9 @@ from ledgerwatch.session import fresh_dir, stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    scored = corpus.scored_quality(corpus.table(spark, sf_dir, "labels"), rows, ["row"])
-    return scored.where(F.col("score") >= corpus.GOOD).select("row.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    scored = corpus.scored_quality(corpus.table(spark, sf_dir, "labels"), docs.select("doc_id", "text", others), ["row", "text"])
+    return scored.where(F.col("score") >= corpus.GOOD).select("row.*", "text").select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
