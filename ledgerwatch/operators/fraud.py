@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import json as J
+from ledgerwatch.functions.time import MICROS_PER_HOUR
+from ledgerwatch.operators.ordered import sliding_totals
 from ledgerwatch.schemas import TRANSACTION_COLUMNS
 
 # Default thresholds of the screening rule: an alert when the account's risk
@@ -68,3 +70,27 @@ def alert_payload(alerts: DataFrame) -> Column:
     """JSON value of an alert record: the transaction fields, riskScore and isFraud."""
     return F.to_json(F.struct("transactionId", "accountNumber", "amount", "transactionType", "unixTime",
                               "dateTime", "riskScore", "isFraud"))
+
+
+def split_amounts(joined: DataFrame, min_risk: float = MIN_RISK, limit: float = AMOUNT_LIMIT,
+                  window: int = MICROS_PER_HOUR) -> DataFrame:
+    """Joined transactions that stay within the limit one by one and exceed it together.
+
+    A row stays when its account's amounts of at most ``limit`` in the ``window`` microseconds up to it add up
+    to more.  Of retried deliveries only the first counts; rows without an id all count.
+    """
+    rows = (joined.where((F.col("riskScore") >= min_risk) & (F.col("amount") > 0) & (F.col("amount") <= limit))
+            .select("partition", "offset", "timestamp", "accountNumber", "transactionId", "amount", "riskScore"))
+    place = F.struct("timestamp", "partition", "offset")
+    once = (rows.where("transactionId is not null").groupBy("accountNumber", "transactionId")
+            .agg(F.min_by(F.struct(*rows.columns), place).alias("r")).select("r.*"))
+    rows = once.unionByName(rows.where("transactionId is null")).withColumn("_us", F.unix_micros("timestamp"))
+    return (sliding_totals(rows, ["accountNumber"], "_us", "amount", window).where(F.col("in_window") > limit)
+            .drop("_us").withColumnRenamed("in_window", "window_amount"))
+
+
+def repaired_key(key: Column, payload_account: Column) -> Column:
+    """The account a transaction was meant for: its key, else the payload's account number, without white space at
+    the ends and with the letters a to z in upper case."""
+    text = F.regexp_replace(F.coalesce(key, payload_account), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.translate(text, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")

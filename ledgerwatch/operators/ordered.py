@@ -123,3 +123,35 @@ def dense_index(df: DataFrame, group: Sequence[str], bucket: Sequence[Column], o
     inside = Window.partitionBy(*group, *parts).orderBy(*order)
     return (_join_null_safe(rows.withColumn("_place", F.row_number().over(inside) - 1), sizes, [*group, *parts], "inner")
             .withColumn(out, F.col("_before") + F.col("_place")).drop("_place", "_before", *parts))
+
+
+def sliding_totals(df: DataFrame, keys: Sequence[str], time: str, value: str, window: int) -> DataFrame:
+    """Add ``n_in_window`` and ``in_window``: count and sum of ``value`` over a key's rows in the time before each row.
+
+    The window of a row at time ``t`` holds the rows later than ``t - window`` and not later than ``t``
+    (``time`` in microseconds), rows at the same time included.  Time is cut into sixtieths of the window.
+    Whole parts come from a sum per key and part; only the first and the last part of a window are
+    looked at row by row, so a hot key is spread over as many tasks as it has parts.
+    """
+    parts, keys = 60, list(keys)
+    width = window // parts
+    if width * parts != window:
+        raise ValueError(f"the window must be a multiple of {parts} microseconds")
+    bucket = F.floor(F.col(time) / width)
+    sums = df.groupBy(*keys, bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    # Rows leave the window one window later: there, a copy of each tells what is still inside.
+    leaving = df.select(*keys, (F.col(time) + window).alias(time), F.col(value).alias("_old"))
+    rows = (df.unionByName(leaving, allowMissingColumns=True).withColumn("_bucket", bucket)
+            .withColumn("_own", F.col("_old").isNull()))
+    order = Window.partitionBy(*keys, "_bucket").orderBy(time)
+    upto, after = order.rangeBetween(Window.unboundedPreceding, 0), order.rangeBetween(1, Window.unboundedFollowing)
+    rows = rows.withColumns({
+        "_n_near": F.count_if("_own").over(upto) + F.coalesce(F.count_if(~F.col("_own")).over(after), F.lit(0)),
+        "_near": F.coalesce(F.sum(F.when(F.col("_own"), F.col(value))).over(upto), F.lit(0.0))
+        + F.coalesce(F.sum("_old").over(after), F.lit(0.0))}).where("_own")
+    between = Window.partitionBy(*keys).orderBy("_bucket").rangeBetween(1 - parts, -1)
+    sums = sums.withColumns({"_n_between": F.coalesce(F.sum("_n").over(between), F.lit(0)),
+                             "_between": F.coalesce(F.sum("_sum").over(between), F.lit(0.0))}).drop("_n", "_sum")
+    return (_join_null_safe(rows, sums, [*keys, "_bucket"], "inner")
+            .withColumns({"n_in_window": F.col("_n_near") + F.col("_n_between"), "in_window": F.col("_near") + F.col("_between")})
+            .select(*df.columns, "n_in_window", "in_window"))

@@ -12,13 +12,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.time import utc_date
+from ledgerwatch.functions.time import MICROS_PER_MINUTE, utc_date
 from ledgerwatch.operators import fraud, joins
 from ledgerwatch.operators import records as R
 from ledgerwatch.operators.changelog import current_accounts
 from ledgerwatch.plans import tables as TB
 from ledgerwatch.schemas import TRANSACTION_COLUMNS
-from ledgerwatch.session import fresh_dir
+from ledgerwatch.session import fresh_dir, stored
 from ledgerwatch.sources import sinks
 
 JOINED_COLUMNS = TRANSACTION_COLUMNS + ["riskScore", "transactionLimit", "account_offset"]
@@ -206,6 +206,33 @@ def alert_sink(spark: SparkSession, tables_dir: str, sink_dir: str | None = None
     return spark.read.parquet(path).select("source_partition", "source_offset", "key", "value", "partition")
 
 
+def split_amount_screening(spark: SparkSession, tables_dir: str, min_risk: float = fraud.MIN_RISK,
+                           limit: float = fraud.AMOUNT_LIMIT, window_minutes: int = 60) -> DataFrame:
+    """Risky accounts that evade the limit by splitting an amount into several transactions."""
+    small = (F.col("amount") > 0) & (F.col("amount") <= limit)
+    joined = joins.join_asof(TB.screenable(spark, tables_dir, small), TB.versions(spark, tables_dir),
+                             probe_index=TB.probe_index(spark, tables_dir))
+    return fraud.split_amounts(joined, min_risk, limit, window_minutes * MICROS_PER_MINUTE)
+
+
+def rescreen_skipped_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Screen transactions again whose key is missing or misspelt; the alerts join the stored ones under ``out_dir``."""
+    dec = R.valid_transactions(TB.decoded_transactions(spark, tables_dir))
+    ver = TB.versions(spark, tables_dir)
+    # Accounts are looked up under the key as it is first: only what finds none is repaired.
+    meant = fraud.repaired_key(F.col("key"), F.col("accountNumber"))
+    skipped = (joins.asof_lookup(dec, ver, probe_index=TB.probe_index(spark, tables_dir)).where(F.col("account").isNull())
+               .drop("account").withColumns({"stored_key": F.col("key"), "key": meant})
+               .where(F.col("key").isNotNull() & ~F.col("key").eqNullSafe(F.col("stored_key"))))
+    rows = fraud.apply_rule(joins.join_asof(skipped, ver)).withColumn("accountNumber", F.col("key"))
+    rows = stored(rows, "rescreened")
+    alerts = rows.where("isFraud")
+    sinks.append_once(spark, alerts.select(*ALERT_COLUMNS, "key", fraud.alert_payload(alerts).alias("value")),
+                      f"{out_dir or fresh_dir(spark, 'rescreened')}/alerts", ["partition", "offset"])
+    return rows.select("partition", "offset", "timestamp", F.col("stored_key").alias("key"), "accountNumber", "amount",
+                       "riskScore", "isFraud")
+
+
 def screen_table_snapshot(txns: DataFrame, account_log: DataFrame, key: str = "accountNumber", seq: str = "seq",
                           min_risk=fraud.MIN_RISK, limit=fraud.AMOUNT_LIMIT) -> DataFrame:
     """Screen a transaction table against the final rows of an account table.
@@ -322,3 +349,30 @@ SELECT "partition", "offset", accountNumber, amount, snapshot_risk, asof_risk, s
          asof_risk >= 0.7 AND t.amount > 9000 AS asof_flag
   FROM screenable t LEFT JOIN final_profiles f USING (key) LEFT JOIN inforce a USING ("partition", "offset"))
 WHERE snapshot_flag IS DISTINCT FROM asof_flag""")
+
+SPLIT_AMOUNT_SCREENING_SQL = TB.with_decoded(""",
+small AS (SELECT * FROM joined_asof WHERE riskScore >= 0.7 AND amount > 0 AND amount <= 9000),
+candidates AS (
+  SELECT * FROM small WHERE transactionId IS NULL UNION ALL
+  SELECT * FROM (SELECT DISTINCT ON (accountNumber, transactionId) * FROM small WHERE transactionId IS NOT NULL
+                 ORDER BY accountNumber, transactionId, "timestamp", "partition", "offset"))
+SELECT c."partition", c."offset", c."timestamp", c.accountNumber, c.transactionId, c.amount, c.riskScore,
+       count(*) AS n_in_window, sum(o.amount) AS window_amount
+FROM candidates c JOIN candidates o ON o.accountNumber = c.accountNumber
+     AND o."timestamp" > c."timestamp" - INTERVAL 60 MINUTES AND o."timestamp" <= c."timestamp"
+GROUP BY ALL HAVING sum(o.amount) > 9000""")
+
+RESCREEN_SKIPPED_TRANSACTIONS_SQL = TB.with_decoded(""",
+skipped AS (
+  SELECT d."partition", d."offset", d."timestamp", d.key, d.amount,
+         translate(regexp_replace(coalesce(d.key, d.accountNumber), '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'),
+                   'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS meant
+  FROM dec_txn d LEFT JOIN inforce a USING ("partition", "offset")
+  WHERE d.reason IS NULL AND (d.key IS NULL OR a.a IS NULL)),
+repaired AS (
+  SELECT s."partition", s."offset", arg_max({'deleted': v.deleted, 'riskScore': v.riskScore},
+                                            {'ts': v."timestamp", 'o': v."offset", 'p': v."partition"}) AS a
+  FROM skipped s JOIN versions v ON v.key = s.meant AND v."timestamp" <= s."timestamp" GROUP BY ALL)
+SELECT s."partition", s."offset", s."timestamp", s.key, s.meant AS accountNumber, s.amount, a.riskScore AS riskScore,
+       a.riskScore >= 0.7 AND s.amount > 9000 AS isFraud
+FROM skipped s JOIN repaired USING ("partition", "offset") WHERE NOT a.deleted""")

@@ -14,7 +14,7 @@ from ledgerwatch.plans import tables as TB
 from ledgerwatch.schemas import ACCOUNT_LOG, TRANSACTION_LOG
 from ledgerwatch.session import fresh_dir
 from ledgerwatch.sources.logs import table_path
-from ledgerwatch.streaming import indexing, jobs, screening
+from ledgerwatch.streaming import alerting, indexing, jobs, screening
 
 
 def _run(query) -> None:
@@ -30,10 +30,20 @@ def transaction_indexing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indexing.read_documents(spark, f"{d}/store")
 
 
+def _dashboard(spark: SparkSession, tables_dir: str, name: str) -> str:
+    d = fresh_dir(spark, name)
+    _run(jobs.start_dashboard(spark, table_path(tables_dir, TRANSACTION_LOG), f"{d}/out", f"{d}/checkpoint"))
+    return f"{d}/out"
+
+
 def live_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = fresh_dir(spark, "live_metrics")
-    _run(jobs.start_live_metrics(spark, table_path(tables_dir, TRANSACTION_LOG), f"{d}/metrics", f"{d}/checkpoint"))
-    return jobs.read_live_metrics(spark, f"{d}/metrics")
+    """The debit/credit share and the average amount, kept current while transactions arrive."""
+    return jobs.read_live_metrics(spark, _dashboard(spark, tables_dir, "live_metrics"))
+
+
+def live_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same for every hour, by count and by money; late records correct their own hour."""
+    return jobs.read_dashboard(spark, _dashboard(spark, tables_dir, "live_dashboard"))
 
 
 SUBSCRIBERS = ("indexer", "screener")
@@ -46,7 +56,7 @@ def log_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name in SUBSCRIBERS:
         _run(jobs.start_subscriber(spark, table_path(tables_dir, TRANSACTION_LOG), name, f"{d}/{name}/out",
                                    f"{d}/{name}/checkpoint"))
-        rows = spark.read.parquet(f"{d}/{name}/out")
+        rows = jobs.read_received(spark, f"{d}/{name}/out")
         out = rows if out is None else out.unionByName(rows)
     return out
 
@@ -93,11 +103,26 @@ def join_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _screen(spark, tables_dir, False, "join_live").select(*[f.name for f in screening.JOINED_SCHEMA.fields])
 
 
+def _alerting(spark: SparkSession, tables_dir: str, name: str) -> str:
+    d = fresh_dir(spark, name)
+    _run(alerting.start_alerting(spark, table_path(tables_dir, TRANSACTION_LOG), table_path(tables_dir, ACCOUNT_LOG),
+                                 f"{d}/out", f"{d}/checkpoint"))
+    return f"{d}/out"
+
+
 def fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The continuous screening job's alerts."""
-    from ledgerwatch.plans.screening import ALERT_COLUMNS
+    return alerting.read_alerts(spark, _alerting(spark, tables_dir, "fraud_stream"))
+
+
+def alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log that the continuous screening job appends its alerts to."""
+    return alerting.read_alert_log(spark, _alerting(spark, tables_dir, "alert_log"))
+
 
-    return _screen(spark, tables_dir, True, "fraud_stream").select(*ALERT_COLUMNS)
+def alert_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review cases that the continuous screening job keeps current: one for a burst of alerts."""
+    return alerting.read_cases(spark, _alerting(spark, tables_dir, "alert_cases"))
 
 
 # Reference SQL (DuckDB, over the raw tables): the version in force for a
@@ -157,3 +182,21 @@ SELECT "partition", "offset", CAST(timezone('UTC', "timestamp") AS DATE) AS doc_
 FROM dec_txn WHERE is_object""")
 
 FRAUD_INCREMENTAL_SQL = FRAUD_STREAM_SQL
+
+_ALERTS_LIVE = _INFORCE_BY_OFFSET + """,
+alerts AS (SELECT * FROM joined_live WHERE riskScore >= 0.7 AND amount > 9000)
+"""
+
+ALERT_CASES_SQL = TB.with_decoded(_ALERTS_LIVE + """,
+opened AS (SELECT *, coalesce("timestamp" - lag("timestamp") OVER w > INTERVAL 24 HOURS, true) AS opens
+           FROM alerts WINDOW w AS (PARTITION BY accountNumber ORDER BY "timestamp")),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY accountNumber ORDER BY "timestamp") AS case_no FROM opened)
+SELECT accountNumber, min("timestamp") AS case_start, max("timestamp") AS case_end, count(*) AS n_alerts,
+       sum(amount) AS total_amount, max(riskScore) AS max_risk
+FROM numbered GROUP BY accountNumber, case_no""")
+
+LIVE_DASHBOARD_SQL = TB.with_decoded("""
+SELECT *, total_amount / n AS avg_amount, 100.0 * n / sum(n) OVER (PARTITION BY hour_start) AS count_share_pct,
+       100.0 * total_amount / nullif(sum(total_amount) OVER (PARTITION BY hour_start), 0) AS amount_share_pct
+FROM (SELECT date_trunc('hour', "timestamp") AS hour_start, transactionType, count(*) AS n, sum(amount) AS total_amount
+      FROM dec_txn WHERE reason IS NULL GROUP BY 1, 2)""")

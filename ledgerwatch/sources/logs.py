@@ -46,12 +46,15 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 
 def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Distribute records by their id before CPU-heavy row work (JSON decoding).
+    """Deal out the records of a log kept in few files before CPU-heavy row work (JSON decoding).
 
-    A log stored as a few large row groups scans as a few tasks.  Removing
-    storage copies later reuses this partitioning, so there is one shuffle.
+    Such a log scans as a few tasks.  A log with at least as many files as the cluster has cores is
+    decoded where it is read, so that payloads are not shuffled.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    if len(df.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return df
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *(keys or RECORD_ID))
 
 

@@ -8,8 +8,8 @@ Spark or streaming batch never duplicates rows.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,29 +43,45 @@ def keyed_records(df: DataFrame, key: Column, value: Column, topic: str, n_parti
                      key_partition(key, n_partitions).alias("partition"))
 
 
-def write_version(df: DataFrame, path: str, unit: str, units: DataFrame, partition_by: Sequence[str] = ()) -> None:
-    """Store new content for some units of a table (a batch, a bucket), replacing what readers see of them.
+COMMITS = "version bigint, sequence bigint"
+
+
+def write_version(df: DataFrame, path: str, unit: str, units: DataFrame, partition_by: Sequence[str] = (),
+                  sequence: int | None = None) -> None:
+    """Store new content for some units of a table (a batch, a bucket, a day), replacing what readers see of them.
 
     Rows go to files of their own version first.  Then one small file in ``commits`` names the version
     of every unit in ``units``; until it is there, readers keep the versions before.  An interrupted
-    write is thus never seen, and a repeated one replaces the first.  Older versions stay on disk.
+    write is thus never seen.  Versions follow each other by ``sequence``: one more than the greatest
+    committed one, or the number of the streaming batch that writes them.  Clocks play no part.  Older
+    versions stay on disk.
     """
-    version = time.time_ns()
+    spark, version = df.sparkSession, uuid.uuid4().int >> 65
+    if sequence is None:
+        sequence = 0
+        if _exists(spark, f"{path}/commits"):
+            committed = spark.read.schema(COMMITS).parquet(f"{path}/commits")
+            sequence = 1 + committed.agg(F.coalesce(F.max("sequence"), F.lit(-1))).first()[0]
     (df.withColumn("version", F.lit(version)).write.mode("append").partitionBy(*partition_by, unit, "version")
      .parquet(f"{path}/data"))
-    (units.select(F.col(unit).cast("bigint").alias(unit), F.lit(version).alias("version")).coalesce(1)
+    (units.select(F.col(unit).cast("bigint").alias(unit), F.lit(version).alias("version"),
+                  F.lit(sequence).cast("bigint").alias("sequence")).coalesce(1)
      .write.mode("append").parquet(f"{path}/commits"))
 
 
-def read_versions(spark: SparkSession, path: str, unit: str, schema: str) -> DataFrame:
-    """The current rows of a table written by :func:`write_version`: the columns of ``schema`` and ``unit``."""
+def read_versions(spark: SparkSession, path: str, unit: str, schema: str, before: int | None = None) -> DataFrame:
+    """The current rows of a table written by :func:`write_version`: the columns of ``schema`` and ``unit``.
+
+    ``before`` gives the table as it was before that sequence number, whatever was written since.
+    """
     fields = StructType.fromDDL(f"{schema}, {unit} bigint, version bigint")
-    rows = spark.read.schema(fields).parquet(f"{path}/data") if _exists(spark, f"{path}/data") else \
-        spark.createDataFrame([], fields)
     if not _exists(spark, f"{path}/commits"):
-        return rows.limit(0).drop("version")
-    current = (spark.read.schema(f"{unit} bigint, version bigint").parquet(f"{path}/commits")
-               .groupBy(unit).agg(F.max("version").alias("version")))
+        return spark.createDataFrame([], fields).drop("version")
+    rows = spark.read.schema(fields).parquet(f"{path}/data")
+    commits = spark.read.schema(f"{unit} bigint, {COMMITS}").parquet(f"{path}/commits")
+    if before is not None:
+        commits = commits.where(F.col("sequence") < before)
+    current = commits.groupBy(unit).agg(F.max_by("version", F.struct("sequence", "version")).alias("version"))
     return rows.join(current, [unit, "version"]).drop("version")
 
 
@@ -75,6 +91,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     write_version(df.withColumn("batch", F.lit(int(batch_id)).cast("bigint")), path, "batch", unit, partition_by)
 
 
+def update_units(spark: SparkSession, new: DataFrame, path: str, unit: str, schema: str,
+                 merge: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Merge the rows of a streaming batch into a stored table, unit by unit.
+
+    ``merge`` turns the stored rows and the ``new`` ones together into the new content.  It starts from the
+    table as it was before the batch, so a batch that runs again counts once.  Only the units that
+    ``new`` has are read and written.
+    """
+    new = new.persist()
+    try:
+        touched = new.select(unit).distinct()
+        stored = read_versions(spark, path, unit, schema, before=batch_id).join(touched, unit, "left_semi")
+        merged = merge(stored.unionByName(new.select(*stored.columns)))
+        write_version(merged.repartition(unit), path, unit, touched, sequence=batch_id)
+    finally:
+        new.unpersist()
+
+
 def append_once(spark: SparkSession, df: DataFrame, path: str, ids: Sequence[str]) -> None:
     """Append rows whose ids are not stored yet (so appending the same rows twice adds nothing)."""
     ids = list(ids)

@@ -1,6 +1,6 @@
 """Streaming jobs on the transaction and account logs.
 
-* live metrics - the debit/credit share and mean amount, updated every batch;
+* dashboard - the debit/credit share and mean amount, per hour and in total, updated every batch;
 * fan-out - independent subscribers, each with its own position store;
 * stream dedup - one row per transaction id over the whole stream;
 * keyed tables - the account table and the transaction store kept current
@@ -11,18 +11,20 @@ Every job takes a checkpoint folder; a restart resumes from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerwatch.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, bucket, truncate
 from ledgerwatch.operators import metrics as M
 from ledgerwatch.operators import records as R
+from ledgerwatch.schemas import RECORD_ID
 from ledgerwatch.sources import logs as S
 from ledgerwatch.sources import sinks
+from ledgerwatch.streaming.positions import ReadPositions
 
-
-LIVE_METRICS = ("n_total bigint, n_withdrawal bigint, n_deposit bigint, debit_pct double, credit_pct double, "
-                "avg_amount double")
+HOURS = "hour_start timestamp, transactionType string, n bigint, total_amount double"
+RECEIVED = "subscriber string, partition int, offset bigint"
 ACCOUNT_TABLE = ("accountNumber string, riskScore double, transactionLimit double, deleted boolean, offset bigint, "
                  "partition int, timestamp timestamp")
 TRANSACTION_STORE = ("transactionId string, partition int, offset bigint, timestamp timestamp, accountNumber string, "
@@ -33,40 +35,69 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def start_live_metrics(spark: SparkSession, log_path: str, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Keep the metrics current: each batch stores the running totals as of that batch.
+def add_to_dashboard(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Add a batch to the hourly totals, whatever the age of its records; only the days it touches are written."""
+    positions = ReadPositions(spark, f"{out_dir}/positions", batch_id)
+    valid = R.valid_transactions(R.decode_transactions(batch)).select(*RECORD_ID, "timestamp", "transactionType", "amount")
+    new = (positions.unread(valid).groupBy(truncate(F.col("timestamp"), MICROS_PER_HOUR).alias("hour_start"), "transactionType")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total_amount"))
+           .withColumn("day", bucket(F.col("hour_start"), MICROS_PER_DAY)))
 
-    Read the newest with :func:`read_live_metrics`.
-    """
-    stream = S.distinct_stream_records(S.as_stream(spark, log_path, max_files_per_trigger))
-    totals = M.live_totals(R.valid_transactions(R.decode_transactions(stream)))
+    def add(both: DataFrame) -> DataFrame:
+        return both.groupBy("day", "hour_start", "transactionType").agg(
+            F.sum("n").alias("n"), F.sum("total_amount").alias("total_amount"))
+
+    sinks.update_units(spark, new, f"{out_dir}/hours", "day", HOURS, add, batch_id)
+    positions.advance(batch)
 
-    def publish(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(df, out_dir, batch_id)
 
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
+def start_dashboard(spark: SparkSession, log_path: str, out_dir: str, checkpoint_dir: str,
+                    available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Keep hourly totals by transaction type current.
+
+    Read them with :func:`read_dashboard` or, over all hours, :func:`read_live_metrics`.
+    """
+    stream = S.as_stream(spark, log_path, max_files_per_trigger)
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: add_to_dashboard(spark, df, bid, out_dir))
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()
 
 
+def read_dashboard(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Totals, means and shares of each transaction type per hour."""
+    rows = sinks.read_versions(spark, f"{out_dir}/hours", "day", HOURS)
+    hour = Window.partitionBy("hour_start")
+    money = F.sum("total_amount").over(hour)
+    return rows.select(
+        "hour_start", "transactionType", "n", "total_amount", (F.col("total_amount") / F.col("n")).alias("avg_amount"),
+        (F.col("n") * 100.0 / F.sum("n").over(hour)).alias("count_share_pct"),
+        F.when(money != 0, F.col("total_amount") * 100.0 / money).alias("amount_share_pct"))
+
+
 def read_live_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The metrics row of the newest batch."""
-    rows = sinks.read_versions(spark, out_dir, "batch", LIVE_METRICS)
-    newest = rows.agg(F.max("batch").alias("batch"))
-    return rows.join(newest, on="batch").drop("batch")
+    """The debit/credit share and the mean amount over all hours."""
+    return M.totals_of(sinks.read_versions(spark, f"{out_dir}/hours", "day", HOURS))
 
 
 def start_subscriber(spark: SparkSession, log_path: str, name: str, out_dir: str, checkpoint_dir: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None):
     """One subscriber of a log: its own query, its own checkpoint (position store)."""
-    stream = S.distinct_stream_records(S.as_stream(spark, log_path, max_files_per_trigger))
-    rows = stream.select(F.lit(name).alias("subscriber"), "partition", "offset")
-    writer = (rows.writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    def receive(batch: DataFrame, batch_id: int) -> None:
+        positions = ReadPositions(spark, f"{out_dir}/positions", batch_id)
+        rows = positions.unread(batch.select(*RECORD_ID))
+        sinks.write_batch(rows.select(F.lit(name).alias("subscriber"), "partition", "offset"), f"{out_dir}/records", batch_id)
+        positions.advance(batch)
+
+    stream = S.as_stream(spark, log_path, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(receive).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
+def read_received(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records that a subscriber received."""
+    return sinks.read_versions(spark, f"{out_dir}/records", "batch", RECEIVED).drop("batch")
+
+
 def start_stream_dedup(spark: SparkSession, log_path: str, out_dir: str, checkpoint_dir: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None):
     """Drop repeated deliveries of a transaction id from the live stream.

@@ -283,7 +283,7 @@ def test_streaming_jobs_take_a_stream(spark, scratch, odd_dir):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     q = jobs.start_subscriber(spark, src, "indexer", out, ck)
     q.awaitTermination()
-    assert spark.read.parquet(out).count() == TB.transaction_log(spark, odd_dir).select("partition", "offset").distinct().count()
+    assert jobs.read_received(spark, out).count() == TB.transaction_log(spark, odd_dir).select("partition", "offset").distinct().count()
 
 
 def test_backfill_quarantine_and_rerun(spark, scratch, odd_dir):
