@@ -62,11 +62,14 @@ def with_object_check(df, names, value: str = "value"):
 
     The value is parsed once, as the first element of an array that ends with a mark.  Whatever follows
     the object, or a value that is no object, changes the number or kind of elements before the mark.
+    The mark is a digest of the value, which no value can hold itself.
     """
     keep_last_repeat()
     fields = ", ".join(f"`{n}` VARIANT" for n in [*names, _END_MARK])
-    marked = F.concat(F.lit("["), F.col(value), F.lit(f',{{"{_END_MARK}":1}}]'))
-    one = (F.size("_p") == 2) & F.col("_p")[0].isNotNull() & (F.try_variant_get(F.col("_p")[1][_END_MARK], "$", "int") == 1)
+    mark = F.md5(F.col(value).cast("binary"))
+    marked = F.concat(F.lit("["), F.col(value), F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    one = ((F.size("_p") == 2) & F.col("_p")[0].isNotNull()
+           & (F.try_variant_get(F.col("_p")[1][_END_MARK], "$", "string") == mark))
     return (df.withColumn("_p", F.from_json(marked, f"array<struct<{fields.replace('` ', '`: ')}>>", STRICT_JSON))
             .withColumn("_obj", F.coalesce(one, F.lit(False)))
             .withColumn("_f", F.when(F.col("_obj"), F.col("_p")[0])).drop("_p"))
