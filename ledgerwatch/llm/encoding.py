@@ -12,21 +12,23 @@ import os
 
 import numpy as np
 
-from ledgerwatch.llm.words import located_words
+from ledgerwatch.llm.words import EXACT, located_words
 
 MOST_WORDS = 1_000_000
 """Distinct words a worker keeps; it starts anew beyond that, which changes no result."""
 
 
 class WordEncoder:
-    """Ids of texts under a ``tokenizers`` vocabulary file, special tokens read as ordinary text."""
+    """Ids of texts under a ``tokenizers`` vocabulary file, with the options that the library loads it with.
+
+    A special token written out in a text so becomes its one id.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self._forget()
 
     @property
@@ -68,7 +70,7 @@ class WordEncoder:
 
     def counts(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First byte and number of ids of every word."""
-        hashes, starts, lengths = located_words(data, bounds)
+        hashes, starts, lengths = located_words(data, bounds, values=EXACT)
         if not len(hashes):
             return starts, np.zeros(0, np.int64)
         rows = self._rows(data, hashes, starts, lengths)
@@ -76,7 +78,7 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts end to end, and the bounds of each text's ids."""
-        hashes, starts, lengths = located_words(data, bounds)
+        hashes, starts, lengths = located_words(data, bounds, values=EXACT)
         if not len(hashes):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
         rows = self._rows(data, hashes, starts, lengths)

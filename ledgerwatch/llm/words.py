@@ -33,7 +33,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _PRIME)
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * _PRIME)
+"""Values of the bytes in hashes that tell upper from lower case."""
+_BYTE_VALUE = EXACT.copy()
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _POWERS: dict[int, np.ndarray] = {}
 
@@ -99,8 +101,8 @@ def _pieces(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray) -> Iterator[t
         first = last
 
 
-def located_words(data: np.ndarray, bounds: np.ndarray,
-                  gap: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def located_words(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = SPACE,
+                  values: np.ndarray = _BYTE_VALUE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and length in bytes of every word (a run of bytes outside ``gap``)."""
     hashes, starts, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for first, last in _pieces(data, bounds, gap):
@@ -110,7 +112,7 @@ def located_words(data: np.ndarray, bounds: np.ndarray,
         if not len(s):
             continue
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[piece] * _powers(_PRIME, len(piece)), out=total[1:])
+        np.cumsum(values[piece] * _powers(_PRIME, len(piece)), out=total[1:])
         hashes.append(mix((total[e] - total[s]) * _powers(_PRIME_INVERSE, len(piece))[s] + (e - s).astype(np.uint64)))
         starts.append(s + first)
         lengths.append(e - s)

@@ -109,8 +109,7 @@ def test_token_files(spark, scratch):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
-    texts = [*_texts(3), "Don't <|endoftext|> stop ΣΑΣ é x"]
+    texts = [*_texts(3), "Don't <|endoftext|> stop ΣΑΣ é x", "a<|endoftext|>b <|ENDOFTEXT|> A a"]
     path = os.path.join(scratch, "tokens")
     packing.write_tokens(_documents(spark, texts), tokenizer_path(), path)
     got = {r["doc_id"]: r for r in packing.read_documents(spark, path).collect()}
@@ -264,3 +263,26 @@ def test_learned_scores(spark):
     assert fit_toxicity(learn.select("text", F.lit(0).alias("label"))).bias < 0
     assert with_statistics(odd, []).select(rules.score().alias("s")).where("s between 0 and 1").count() == 2
     assert pa.array([None, ""], pa.string()).null_count == 1
+
+
+def test_pipeline_on_odd_documents(spark, odd_dir):
+    """Every stage works on what the one before it kept, on tables with nulls and copies."""
+    import corpus_pipeline
+
+    docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
+    extra = spark.createDataFrame([(None, None, None, None, None), (None, "one two three", "en", "s", 3)], docs.schema)
+    docs, counts = docs.unionByName(extra), []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, odd_dir)
+        assert kept.columns == docs.columns
+        docs = spark.createDataFrame(kept.collect(), docs.schema)
+        counts.append(docs.count())
+    assert 0 < counts[2] <= counts[1] <= counts[0]
+    assert docs.where("doc_id is null").count() == 0
+    tokens = corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir)
+    assert tokens.count() == counts[3]
+
+
+def test_scores_need_free_names(spark):
+    with pytest.raises(ValueError, match="n_words"):
+        with_statistics(spark.createDataFrame([("a b", 1)], "text string, n_words int"), ["n_words"])
