@@ -17,7 +17,11 @@ from ledgerwatch.session import fresh_dir, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    A document without an id gets a negative one from its text, by which the later stages know it.
+    """
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", -1 - F.pmod(F.xxhash64("text"), F.lit(1 << 62))))
     others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
     scored = corpus.scored_quality(corpus.table(spark, sf_dir, "labels"), docs.select("doc_id", "text", others), ["row", "text"])
     return scored.where(F.col("score") >= corpus.GOOD).select("row.*", "text").select(*docs.columns)
