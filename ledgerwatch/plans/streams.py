@@ -7,6 +7,8 @@ a fresh folder under the work directory, and returns its stored output.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +127,26 @@ def alert_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerting.read_cases(spark, _alerting(spark, tables_dir, "alert_cases"))
 
 
+CUTOVER = datetime.datetime(2026, 3, 16, tzinfo=datetime.timezone.utc)
+
+
+def screening_cutover(spark: SparkSession, tables_dir: str, cutover: datetime.datetime = CUTOVER) -> DataFrame:
+    """Screen the history in one batch run, then let the continuous job go on from its stored state.
+
+    A partition of the transaction log is history up to its first record timed at or after ``cutover``.
+    """
+    d, txns = fresh_dir(spark, "cutover"), TB.transaction_log(spark, tables_dir)
+    late = F.col("timestamp") >= F.lit(cutover)
+    # One row a partition of the log.
+    cuts = txns.groupBy("topic", "partition").agg(F.min(F.when(late, F.col("offset"))).alias("_cut"))
+    history = (txns.join(F.broadcast(cuts), ["topic", "partition"])
+               .where(F.col("_cut").isNull() | (F.col("offset") < F.col("_cut"))))
+    alerting.screen_history(spark, history, TB.account_log(spark, tables_dir).where(~late), f"{d}/out")
+    _run(alerting.start_alerting(spark, table_path(tables_dir, TRANSACTION_LOG), table_path(tables_dir, ACCOUNT_LOG),
+                                 f"{d}/out", f"{d}/checkpoint", after_history=True))
+    return alerting.read_phased_alerts(spark, f"{d}/out")
+
+
 # Reference SQL (DuckDB, over the raw tables): the version in force for a
 # transaction is the greatest-offset version among those timed at or before it.
 _INFORCE_BY_OFFSET = """,
@@ -200,3 +222,10 @@ SELECT *, total_amount / n AS avg_amount, 100.0 * n / sum(n) OVER (PARTITION BY
        100.0 * total_amount / nullif(sum(total_amount) OVER (PARTITION BY hour_start), 0) AS amount_share_pct
 FROM (SELECT date_trunc('hour', "timestamp") AS hour_start, transactionType, count(*) AS n, sum(amount) AS total_amount
       FROM dec_txn WHERE reason IS NULL GROUP BY 1, 2)""")
+
+SCREENING_CUTOVER_SQL = TB.with_decoded(_ALERTS_LIVE + """,
+cuts AS (SELECT "partition", min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-03-16 00:00:00+00') AS cut
+         FROM transaction_records GROUP BY 1)
+SELECT "partition", "offset", "timestamp", accountNumber, transactionId, amount, transactionType, unixTime, dateTime,
+       riskScore, true AS isFraud, CASE WHEN cut IS NULL OR "offset" < cut THEN 'history' ELSE 'live' END AS phase
+FROM alerts JOIN cuts USING ("partition")""")

@@ -34,6 +34,8 @@ ALERTS = ("partition int, offset bigint, timestamp timestamp, accountNumber stri
 ALERT_LOG = ("source_partition int, source_offset bigint, key string, value string, topic string, partition int, "
              "offset bigint, timestamp timestamp")
 CASE_BUCKETS = 64
+HISTORY_BATCH = 0
+"""Number of the batch run that a job may go on from."""
 
 
 def _names(schema: str) -> list[str]:
@@ -87,13 +89,31 @@ def screen_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
         changes.unpersist()
 
 
+def _sides(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Records of both logs, told apart by ``side``."""
+    rows = [log.select(*ENVELOPE.fieldNames(), F.lit(side).alias("side"))
+            for log, side in ((transactions, "transaction"), (accounts, "account"))]
+    return rows[0].unionByName(rows[1])
+
+
+def screen_history(spark: SparkSession, transactions: DataFrame, accounts: DataFrame, out_dir: str,
+                   case_gap: int = GAP_MICROS) -> None:
+    """Screen stored records in one batch run, before :func:`start_alerting` goes on from its result (``after_history``)."""
+    screen_batch(spark, _sides(transactions, accounts), HISTORY_BATCH, out_dir, case_gap)
+
+
 def start_alerting(spark: SparkSession, transactions, accounts, out_dir: str, checkpoint_dir: str,
-                   available_now: bool = True, max_files_per_trigger: int | None = None, case_gap: int = GAP_MICROS):
-    """Start the job; ``transactions`` and ``accounts`` are log folders or streams of log records."""
-    sides = [S.as_stream(spark, source, max_files_per_trigger).select(*ENVELOPE.fieldNames(), F.lit(side).alias("side"))
-             for source, side in ((transactions, "transaction"), (accounts, "account"))]
-    writer = (sides[0].unionByName(sides[1]).writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: screen_batch(spark, df, batch_id, out_dir, case_gap)))
+                   available_now: bool = True, max_files_per_trigger: int | None = None, case_gap: int = GAP_MICROS,
+                   after_history: bool = False):
+    """Start the job; ``transactions`` and ``accounts`` are log folders or streams of log records.
+
+    ``after_history`` makes it go on where :func:`screen_history` ended: the accounts are known, and records
+    that were screened then are passed over.
+    """
+    first = HISTORY_BATCH + 1 if after_history else 0
+    logs = [S.as_stream(spark, source, max_files_per_trigger) for source in (transactions, accounts)]
+    writer = (_sides(*logs).writeStream.option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda df, batch_id: screen_batch(spark, df, first + batch_id, out_dir, case_gap)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -103,6 +123,12 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.read_versions(spark, f"{out_dir}/alerts", "batch", ALERTS).select(*_names(ALERTS))
 
 
+def read_phased_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts of a job that went on from a batch run, with the ``phase`` that raised them: history or live."""
+    rows = sinks.read_versions(spark, f"{out_dir}/alerts", "batch", ALERTS)
+    return rows.select(*_names(ALERTS), F.when(F.col("batch") == HISTORY_BATCH, "history").otherwise("live").alias("phase"))
+
+
 def read_alert_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """The alert log, with the columns of any log and the transaction that each record stems from."""
     return sinks.read_versions(spark, f"{out_dir}/log", "batch", ALERT_LOG).select(*_names(ALERT_LOG))

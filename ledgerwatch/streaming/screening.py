@@ -245,20 +245,3 @@ def start_screening(spark: SparkSession, txn_path: str, account_path: str, alert
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
-
-
-def screen_new_records(spark: SparkSession, txn_dir: str, account_dir: str, alerts_dir: str, state_dir: str,
-                       hot_keys: DataFrame | None = None) -> int:
-    """One scheduled run: screen only records added since the last run, then stop.
-
-    ``state_dir`` holds the stream checkpoint: the files already read (read
-    positions) and the current version of every account.  Each run resumes
-    from it, so repeated runs add up to the continuous job's alerts and an
-    interrupted run is redone without repeating alerts.  Returns the number
-    of input rows the run read.
-    """
-    q = start_screening(spark, txn_dir, account_dir, alerts_dir, state_dir, available_now=True, hot_keys=hot_keys)
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    return sum(p["numInputRows"] for p in q.recentProgress)
