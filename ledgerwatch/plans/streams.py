@@ -12,6 +12,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.fraud import AMOUNT_LIMIT
+from ledgerwatch.operators.joins import join_asof
 from ledgerwatch.plans import tables as TB
 from ledgerwatch.schemas import ACCOUNT_LOG, TRANSACTION_LOG
 from ledgerwatch.session import fresh_dir
@@ -105,7 +107,8 @@ def join_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _screen(spark, tables_dir, False, "join_live").select(*[f.name for f in screening.JOINED_SCHEMA.fields])
 
 
-def _alerting(spark: SparkSession, tables_dir: str, name: str) -> str:
+def run_alerting(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Run the continuous screening job over a folder's logs until nothing new is left; returns its output folder."""
     d = fresh_dir(spark, name)
     _run(alerting.start_alerting(spark, table_path(tables_dir, TRANSACTION_LOG), table_path(tables_dir, ACCOUNT_LOG),
                                  f"{d}/out", f"{d}/checkpoint"))
@@ -114,17 +117,28 @@ def _alerting(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 def fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The continuous screening job's alerts."""
-    return alerting.read_alerts(spark, _alerting(spark, tables_dir, "fraud_stream"))
+    return alerting.read_alerts(spark, run_alerting(spark, tables_dir, "fraud_stream"))
 
 
 def alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log that the continuous screening job appends its alerts to."""
-    return alerting.read_alert_log(spark, _alerting(spark, tables_dir, "alert_log"))
+    return alerting.read_alert_log(spark, run_alerting(spark, tables_dir, "alert_log"))
 
 
 def alert_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review cases that the continuous screening job keeps current: one for a burst of alerts."""
-    return alerting.read_cases(spark, _alerting(spark, tables_dir, "alert_cases"))
+    return alerting.read_cases(spark, run_alerting(spark, tables_dir, "alert_cases"))
+
+
+def alert_corrections(spark: SparkSession, tables_dir: str, alerts_dir: str | None = None) -> DataFrame:
+    """Correct the continuous job's alerts where account changes were logged out of time order.
+
+    ``alerts_dir`` is the output folder of a job that ran; without one, the job runs first.
+    """
+    out = alerts_dir or run_alerting(spark, tables_dir, "alert_corrections")
+    large = TB.screenable(spark, tables_dir, F.col("amount") > AMOUNT_LIMIT)
+    joined = join_asof(large, TB.versions(spark, tables_dir), probe_index=TB.probe_index(spark, tables_dir))
+    return alerting.correct_alerts(spark, out, joined)
 
 
 CUTOVER = datetime.datetime(2026, 3, 16, tzinfo=datetime.timezone.utc)
@@ -229,3 +243,10 @@ cuts AS (SELECT "partition", min("offset") FILTER (WHERE "timestamp" >= TIMESTAM
 SELECT "partition", "offset", "timestamp", accountNumber, transactionId, amount, transactionType, unixTime, dateTime,
        riskScore, true AS isFraud, CASE WHEN cut IS NULL OR "offset" < cut THEN 'history' ELSE 'live' END AS phase
 FROM alerts JOIN cuts USING ("partition")""")
+
+ALERT_CORRECTIONS_SQL = TB.with_decoded(_ALERTS_LIVE + """
+SELECT t."partition", t."offset", t."timestamp", t.accountNumber, t.amount,
+       CASE WHEN s.riskScore IS NULL THEN 'add' WHEN coalesce(r.riskScore, 0) < 0.7 THEN 'withdraw' ELSE 'rescore' END AS action,
+       s.riskScore AS stored_risk, r.riskScore AS right_risk
+FROM screenable t LEFT JOIN alerts s USING ("partition", "offset") LEFT JOIN joined_asof r USING ("partition", "offset")
+WHERE t.amount > 9000 AND (s.riskScore IS NOT NULL OR r.riskScore >= 0.7) AND s.riskScore IS DISTINCT FROM r.riskScore""")

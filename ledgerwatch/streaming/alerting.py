@@ -21,6 +21,7 @@ from ledgerwatch.operators.cases import CASES, GAP_MICROS, merged_cases, single_
 from ledgerwatch.operators.offsets import WIDTH
 from ledgerwatch.operators.ordered import dense_index
 from ledgerwatch.schemas import ENVELOPE, TRANSACTION_COLUMNS
+from ledgerwatch.session import stored
 from ledgerwatch.sources import logs as S
 from ledgerwatch.sources import sinks
 from ledgerwatch.streaming.positions import ReadPositions
@@ -34,6 +35,8 @@ ALERTS = ("partition int, offset bigint, timestamp timestamp, accountNumber stri
 ALERT_LOG = ("source_partition int, source_offset bigint, key string, value string, topic string, partition int, "
              "offset bigint, timestamp timestamp")
 CASE_BUCKETS = 64
+ADDED_LATER = -1
+"""Batch number of alerts that a correction adds."""
 HISTORY_BATCH = 0
 """Number of the batch run that a job may go on from."""
 
@@ -142,3 +145,32 @@ def read_cases(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Records of both logs that screening cannot use, unchanged, with a reason."""
     return sinks.read_versions(spark, f"{out_dir}/quarantine", "batch", REJECTS).select(*_names(REJECTS))
+
+
+def correct_alerts(spark: SparkSession, out_dir: str, joined: DataFrame) -> DataFrame:
+    """Bring the stored alerts in line with ``joined``: transactions with the profile that was right for them.
+
+    Returns what was corrected: alerts to ``add``, to ``withdraw`` and to ``rescore``.  All corrections become
+    visible at once, so a run that was interrupted can be repeated, and a repeated run finds nothing.
+    """
+    known = sinks.read_versions(spark, f"{out_dir}/alerts", "batch", ALERTS)
+    right = joined.select(*TRANSACTION_COLUMNS, "riskScore", fraud.fraud_flag().alias("isFraud"))
+    place = ["partition", "offset"]
+    stored_rows = known.select(*place, "batch", F.struct(*[c for c in _names(ALERTS) if c not in place]).alias("old"))
+    right_rows = right.select(*place, F.struct(*[c for c in _names(ALERTS) if c not in place]).alias("new"))
+    is_alert = F.coalesce(F.col("new.isFraud"), F.lit(False))
+    action = (F.when(F.col("old").isNull() & is_alert, "add").when(F.col("old").isNotNull() & ~is_alert, "withdraw")
+              .when(F.col("old").isNotNull() & (F.col("old.riskScore") != F.col("new.riskScore")), "rescore"))
+    both = stored(stored_rows.join(right_rows, place, "full").withColumn("action", action)
+                  .where(F.col("old").isNotNull() | F.col("action").isNotNull())
+                  .withColumn("batch", F.coalesce("batch", F.lit(ADDED_LATER).cast("bigint"))), "corrections")
+    wrong = both.where("action is not null")
+    touched = wrong.select("batch").distinct()
+    content = (both.join(touched, "batch", "left_semi").where(~F.col("action").eqNullSafe("withdraw"))
+               .select(*place, "batch", F.when(F.col("action").isNull(), F.col("old")).otherwise(F.col("new")).alias("row"))
+               .select(*place, "row.*", "batch"))
+    sinks.write_version(content, f"{out_dir}/alerts", "batch", touched)
+    either = F.coalesce("new", "old")
+    return wrong.select(*place, either["timestamp"].alias("timestamp"), either["accountNumber"].alias("accountNumber"),
+                        either["amount"].alias("amount"), "action", F.col("old.riskScore").alias("stored_risk"),
+                        F.col("new.riskScore").alias("right_risk"))

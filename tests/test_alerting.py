@@ -14,7 +14,7 @@ from ledgerwatch.operators import offsets
 from ledgerwatch.operators.cases import CASES, merged_cases, single_alerts
 from ledgerwatch.operators.ordered import sliding_totals
 from ledgerwatch.operators.records import decode_transactions
-from ledgerwatch.plans import quality, scheduled, streams
+from ledgerwatch.plans import publish, quality, scheduled, screening, streams
 from ledgerwatch.plans import tables as TB
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.logs import log_scan
@@ -109,6 +109,13 @@ def test_cases_in_any_order_of_arrival(spark, scratch):
         assert sorted((c["accountNumber"], c["case_start"], c["case_end"], c["n_alerts"], c["total_amount"]) for c in got) == want
 
 
+def test_corrected_alerts_equal_the_replay(spark, odd_dir):
+    out = streams.run_alerting(spark, odd_dir, "corrected")
+    assert streams.alert_corrections(spark, odd_dir, out).count() > 0
+    assert_same(alerting.read_alerts(spark, out), screening.FRAUD_BACKFILL_SQL, odd_dir)
+    assert streams.alert_corrections(spark, odd_dir, out).count() == 0
+
+
 def test_sliding_totals(spark):
     r = random.Random(4)
     rows = [("hot" if i % 3 else f"k{i % 5}", r.choice([0, 1, HOUR - 1, HOUR, HOUR + 1, r.randrange(4 * HOUR)]), float(r.randrange(9)))
@@ -140,6 +147,12 @@ def test_date_ranges_in_any_order(spark, scratch, odd_dir):
         assert _rows(scheduled.read_stored(spark, whole, name)) == _rows(scheduled.read_stored(spark, parts, name))
 
 
+def test_no_file_of_the_new_store_holds_an_erased_payload(spark, scratch, odd_dir):
+    kept = publish.erase_closed_accounts(spark, odd_dir, out_dir=scratch)
+    files = spark.read.parquet(os.path.join(scratch, "documents", "data"))
+    assert files.count() == kept.count() < TB.decoded_transactions(spark, odd_dir).where("is_object").count()
+
+
 def test_later_writes_win_and_interrupted_ones_are_unseen(spark, scratch):
     path, schema = os.path.join(scratch, "t"), "k string, v bigint"
     unit = spark.range(1).withColumnRenamed("id", "u")
