@@ -3,62 +3,37 @@
 Documents become newline-delimited bulk requests (an action line naming the
 index and a document id, then the document).  The id is the record's
 ``partition-offset``, so sending a request again overwrites the same
-documents instead of adding copies.  Requests are cut per Spark partition,
-without a shuffle, at ``docs_per_request`` documents; :func:`send_bulk`
-posts them from the executors, one HTTP request per body.
+documents instead of adding copies.  A request holds a range of offsets of one
+log partition, so the same documents always make the same requests;
+:func:`send_bulk` posts them from the executors, one HTTP request per body.
 """
 
 from __future__ import annotations
 
 import json
 import urllib.request
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REQUEST_SCHEMA = "request_id STRING, n_docs INT, n_bytes BIGINT, body STRING"
-
 
 def bulk_lines(documents: DataFrame, index: str = "transactions") -> DataFrame:
-    """One row per document: its action line and its source line, both JSON (built JVM-side)."""
+    """One row per document, ``partition, offset, lines``: its action line and its source line, both JSON."""
     doc_id = F.concat_ws("-", F.col("partition").cast("string"), F.col("offset").cast("string"))
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), doc_id.alias("_id")).alias("index")))
     source = F.to_json(F.struct(*[F.col(c) for c in documents.columns if c != "raw"],
                                 F.col("raw").alias("payload")))
-    return documents.select(F.spark_partition_id().alias("_pid"), action.alias("action"), source.alias("source"))
-
-
-def _cut(docs_per_request: int):
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[str] = []
-        pid = None
-        seq = 0
-
-        def flush():
-            nonlocal pending, seq
-            body = "\n".join(pending) + "\n"
-            out = pd.DataFrame({"request_id": [f"{pid}-{seq}"], "n_docs": [len(pending) // 2],
-                                "n_bytes": [len(body.encode("utf-8"))], "body": [body]})
-            pending, seq = [], seq + 1
-            return out
-
-        for pdf in batches:
-            for p, a, s in zip(pdf["_pid"], pdf["action"], pdf["source"]):
-                pid = p
-                pending += [a, s]
-                if len(pending) >= 2 * docs_per_request:
-                    yield flush()
-        if pending:
-            yield flush()
-
-    return cut
+    return documents.select("partition", "offset", F.concat(action, F.lit("\n"), source, F.lit("\n")).alias("lines"))
 
 
 def bulk_requests(documents: DataFrame, index: str = "transactions", docs_per_request: int = 500) -> DataFrame:
-    """Bulk request bodies, at most ``docs_per_request`` documents each, cut inside each partition."""
-    return bulk_lines(documents, index).mapInPandas(_cut(docs_per_request), REQUEST_SCHEMA)
+    """Bulk request bodies of at most ``docs_per_request`` documents, which follow each other in the log."""
+    request = F.floor(F.col("offset") / docs_per_request)
+    lines = F.array_sort(F.collect_list(F.struct("offset", "lines")))
+    return (bulk_lines(documents, index).groupBy("partition", request.alias("_request"))
+            .agg(F.count(F.lit(1)).cast("int").alias("n_docs"), F.array_join(F.transform(lines, lambda x: x["lines"]), "").alias("body"))
+            .select(F.concat_ws("-", F.col("partition").cast("string"), F.col("_request").cast("string")).alias("request_id"),
+                    "n_docs", F.octet_length("body").cast("bigint").alias("n_bytes"), "body"))
 
 
 def send_bulk(requests: DataFrame, url: str, timeout: float = 30.0) -> None:
