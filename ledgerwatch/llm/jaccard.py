@@ -170,7 +170,9 @@ def jaccard_classes(documents: DataFrame, k: int = 4, least: int = 85) -> DataFr
              .select("a", F.col("doc").alias("b")))
     pairs = stored(_meetings(short, least).unionByName(stars).distinct(), "candidates")
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded.select("doc")).distinct()
+    # Stored, so that its size is known: texts only move where the ids are too many to send to them.
+    wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded.select("doc")).distinct(),
+                    "wanted")
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(k), "doc_id bigint, shingles array<bigint>"), "sets")
     copies = signatures.join(classes.select("key_a", "key_b", "n", F.col("doc").alias("a")), ["key_a", "key_b", "n"]) \
         .select("a", F.col("doc_id").alias("b"))

@@ -124,7 +124,7 @@ def _repeats(length: int) -> callable:
         text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
         bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
         order = suffix_array(text, length)
-        piece = np.searchsorted(bounds, order, side="right") - 1
+        piece = np.repeat(np.arange(len(texts)), np.diff(bounds))[order]
         whole = order + length < bounds[piece + 1]
         order, piece = order[whole], piece[whole]
         new = common_prefixes(text, order, length)[order] < length

@@ -15,7 +15,7 @@ def _smaller(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one (the last suffix is)."""
     change = np.flatnonzero(text[1:] != text[:-1])
     up = np.append(text[change] < text[change + 1], True)
-    return up[np.searchsorted(change, np.arange(len(text)))]
+    return np.repeat(up, np.diff(np.concatenate([[-1], change, [len(text) - 1]])))
 
 
 class _Buckets:
@@ -34,7 +34,12 @@ class _Buckets:
                 self.pieces[first[a]].append(suffixes[a:b])
 
     def all(self, c: int) -> np.ndarray:
-        return np.concatenate(self.pieces[c]) if self.pieces[c] else np.zeros(0, np.int64)
+        return self.since(c, 0)
+
+    def since(self, c: int, done: int) -> np.ndarray:
+        """What came into bucket ``c`` after its first ``done`` pieces."""
+        new = self.pieces[c][done:]
+        return new[0] if len(new) == 1 else np.concatenate(new) if new else np.zeros(0, np.int32)
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, marked: np.ndarray) -> np.ndarray:
@@ -50,8 +55,8 @@ def _induce(text: np.ndarray, smaller: np.ndarray, marked: np.ndarray) -> np.nda
         for c in buckets:
             done = 0
             while done < len(out.pieces[c]):
-                done += 1
-                before(out.pieces[c][done - 1])
+                new, done = out.since(c, done), len(out.pieces[c])
+                before(new)
             before(known.all(c))
         return out
 
@@ -61,7 +66,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, marked: np.ndarray) -> np.nda
     turned = _Buckets()
     turned.pieces = [[larger.all(c)[::-1]] for c in range(256)]
     # The last suffix has none after it to be induced from; it is the smallest of all.
-    turned.pieces[text[-1]].append(np.array([len(text)]))
+    turned.pieces[text[-1]].append(np.array([len(text)], marked.dtype))
     small = scan(turned, True, range(255, -1, -1))
     return np.concatenate([x for c in range(256) for x in (larger.all(c), small.all(c)[::-1])])
 
@@ -76,7 +81,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         return np.arange(len(text))
     smaller = _smaller(text)
     is_marked = np.append(False, smaller[1:] & ~smaller[:-1])
-    marked = np.flatnonzero(is_marked)
+    marked = np.flatnonzero(is_marked).astype(np.int32 if len(text) < 1 << 31 else np.int64)
     if not len(marked):
         return _induce(text, smaller, marked)
     rough = _induce(text, smaller, marked)
@@ -88,7 +93,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     inverse = np.cumprod(np.full(len(text), pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
     total = np.append(np.uint64(0), np.cumsum(value * powers))
     end = np.minimum(np.append(marked[1:], len(text) - 1) + 1, len(text))
-    place = np.searchsorted(marked, order)
+    place = (np.cumsum(is_marked, dtype=marked.dtype) - 1)[order]
     spans = end[place] - order
     hashes = (total[end[place]] - total[order]) * inverse[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (spans[1:] != spans[:-1]))
@@ -107,10 +112,17 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     out = np.zeros(len(text), np.int64)
     if len(order) < 2:
         return out
-    padded = np.append(text, np.zeros(most, text.dtype))
+    # Eight bytes from every position on, the first one lowest, are compared at once.
+    padded = np.append(text, np.zeros(most + 8, text.dtype)).astype(np.uint64)
+    words = padded[:-7].copy()
+    for j in range(1, 8):
+        words |= padded[j:len(words) + j] << np.uint64(8 * j)
     a, b = order[:-1], order[1:]
-    alive = np.arange(len(a))
-    for j in range(most):
-        alive = alive[(padded[a[alive] + j] == padded[b[alive] + j]) & (np.maximum(a[alive], b[alive]) + j < len(text))]
-        out[b[alive]] = j + 1
+    alive, shared = np.arange(len(a)), np.zeros(len(a), np.int64)
+    for j in range(0, most, 8):
+        apart = words[a[alive] + j] ^ words[b[alive] + j]
+        lowest = apart & (~apart + np.uint64(1))
+        shared[alive] = j + np.where(apart == 0, 8, np.bitwise_count(lowest - np.uint64(1)) // 8)
+        alive = alive[apart == 0]
+    out[b] = np.minimum(np.minimum(shared, most), len(text) - np.maximum(a, b))
     return out
