@@ -1,12 +1,12 @@
 """Removal of long strings that earlier documents have too, by sharded suffix arrays.
 
-Only text around shared anchors is sorted.  The anchor of a string of ``length`` bytes is its 16-byte
-gram with the smallest hash, so equal strings have equal anchors.  Around every anchor that several
-documents have lies a piece of text, all that its strings can reach.  Pieces are named by hashes: a piece
-that an earlier document has too goes as a whole.  Only where an anchor has different pieces, each is
-fetched once, from the first document that has it, and goes to the shard of its anchor.  A shard's suffix
-array, made by induced sorting, puts equal strings side by side, and common prefixes tell them apart from
-others.  An anchor with more pieces than a shard holds has its strings compared by their hashes instead.
+Only text that holds shared anchors is sorted.  The anchor of a string of ``length`` bytes is its 16-byte
+gram with the smallest hash, so equal strings have equal anchors.  Strings that start side by side and
+have the same anchor make up a piece of text.  Pieces are named by hashes: a piece that an earlier
+document has too goes as a whole.  Only where an anchor has different pieces, each is fetched once, from
+the first document that has it, and goes to the shard of its anchor.  A shard's suffix array, made by
+induced sorting, puts equal strings side by side, and common prefixes tell them apart from others.  An
+anchor with more pieces than a shard holds has its strings compared by their hashes instead.
 """
 
 from __future__ import annotations
@@ -29,26 +29,13 @@ GRAM = 16
 SHARD_BYTES = 2 << 20
 
 
-def _slide(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
-    """The smallest or largest of every ``width`` neighbours."""
+def _least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbours."""
     size = 1
     while 2 * size <= width:
-        values = choose(values[:-size], values[size:])
+        values = np.minimum(values[:-size], values[size:])
         size *= 2
-    return choose(values[:size - width], values[width - size:]) if width > size else values
-
-
-def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all strings of ``length`` bytes inside the texts."""
-    if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes, width = gram_hashes(data, GRAM), length - GRAM + 1
-    least = _slide(hashes, width, np.minimum)
-    at = np.arange(len(least))
-    least[bounds[np.searchsorted(bounds, at, side="right")] < at + length] = 0
-    edge = np.zeros(width - 1, np.uint64)
-    found = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
-    return found, hashes[found]
+    return np.minimum(values[:size - width], values[width - size:]) if width > size else values
 
 
 class _Places(NamedTuple):
@@ -62,9 +49,25 @@ class _Places(NamedTuple):
 
 
 def _places(data: np.ndarray, bounds: np.ndarray, length: int) -> _Places:
-    at, hashes = anchors(data, bounds, length)
-    owner = np.searchsorted(bounds, at, side="right") - 1
-    start, end = np.maximum(at - length + GRAM, bounds[owner]), np.minimum(at + length, bounds[owner + 1])
+    """The pieces: runs of strings that start side by side and have the same anchor, at most ``length`` of them."""
+    if len(data) < length:
+        return _Places(*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2)
+    anchor = _least_of(gram_hashes(data, GRAM), length - GRAM + 1)
+    start = np.append(0, np.flatnonzero(anchor[1:] != anchor[:-1]) + 1)
+    # No string crosses from one text into the next: there, runs end early or start late.
+    edges = bounds[(bounds > 0) & (bounds < len(data))]
+    start = np.unique(np.concatenate([start, edges[edges < len(anchor)], np.maximum(edges - length + 1, 0)]))
+    size = np.diff(np.append(start, len(anchor)))
+    # Text that repeats itself has long runs.
+    parts = -(-size // length)
+    inside = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    last = np.repeat(start + size, parts)
+    start = np.repeat(start, parts) + inside * length
+    end = np.minimum(start + length, last) + length - 1
+    owner = np.searchsorted(bounds, start, side="right") - 1
+    whole = end <= bounds[owner + 1]
+    start, end, owner = start[whole], end[whole], owner[whole]
+    hashes = anchor[start]
     return _Places(owner, start, end, hashes, mix(span_hashes(data, start, end) ^ mix(hashes)))
 
 
