@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.columns import TEXT, with_computed
 from ledgerwatch.llm.suffixes import common_prefixes, suffix_array
-from ledgerwatch.llm.words import PIECE_BYTES, gram_hashes, mix, slices, span_hashes, text_bytes
+from ledgerwatch.llm.words import gram_hashes, mix, slices, span_hashes, text_bytes
 from ledgerwatch.session import stored
 
 GRAM = 16
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
+"""Text sorted together; one anchor may have four times as much."""
+SLICE_BYTES = 1 << 18
+"""Text looked at together: small enough for its hashes to stay in a processor's cache."""
 
 
 def _least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -89,7 +92,7 @@ def _names(column: pa.Array) -> np.ndarray:
 def _anchor_rows(length: int) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text", 2 * PIECE_BYTES):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 places = _places(*text_bytes(rows.column("text")), length)
                 once = np.unique(_in_row(places.owner, places.name), return_index=True)[1]
                 yield pa.RecordBatch.from_arrays(
@@ -102,7 +105,7 @@ def _pieces(length: int) -> callable:
     """The text of the ``wanted`` pieces of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text", 2 * PIECE_BYTES):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 data, bounds = text_bytes(rows.column("text"))
                 places = _places(data, bounds, length)
                 keys, at = np.unique(_in_row(places.owner, places.name), return_index=True)
@@ -193,15 +196,15 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").alias("text"))
     found = texts.where("doc_id is not null").mapInArrow(_anchor_rows(length), "doc_id bigint, anchor bigint, name bigint")
-    shared = (found.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"))
-              .where("_a < _b").select("anchor"))
+    # An anchor that occurs once is in one document; the rest are told apart by their pieces below.
+    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
     found = stored(found.join(shared, "anchor"), "shared-anchors")
     names = stored(found.groupBy("anchor", "name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")),
                    "piece-names")
 
     # A piece can only share strings with other pieces of its anchor.
     several = (names.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n"), F.min("first").alias("_a"), F.max("first").alias("_b"))
-               .where("_a < _b").select("anchor", (F.col("_n") > SHARD_BYTES // (2 * length)).alias("crowded")))
+               .where("_a < _b").select("anchor", (F.col("_n") > 4 * SHARD_BYTES // (2 * length)).alias("crowded")))
     # A document has at most as many pieces as bytes, so its list stays within the size of its text.
     wanted = (names.join(several, "anchor").groupBy(F.col("first").alias("doc_id"))
               .agg(F.collect_list(F.struct("name", "crowded")).alias("wanted")))
@@ -220,7 +223,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     def cut(rows: pa.RecordBatch) -> list[pa.Array]:
         out = []
-        for part in slices(rows, TEXT, 2 * PIECE_BYTES):
+        for part in slices(rows, TEXT, SLICE_BYTES):
             data, bounds = text_bytes(part.column(TEXT))
             gone = _gone(data, bounds, part.column("removed"), length)
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

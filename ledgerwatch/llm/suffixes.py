@@ -99,8 +99,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (spans[1:] != spans[:-1]))
     name = np.empty(len(marked), np.int64)
     name[place] = np.cumsum(new)
+    # A name spans two bytes at least.
     step = 1
-    while step < depth and name.max() < len(name):
+    while 2 * step < depth and name.max() < len(name):
         pair = name * (len(name) + 1) + np.append(name[step:], np.zeros(min(step, len(name)), np.int64))[:len(name)]
         name = np.unique(pair, return_inverse=True)[1] + 1
         step *= 2

@@ -160,7 +160,7 @@ def test_suffixes_ordered_as_deep_as_asked():
     assert sorted(order.tolist()) == list(range(len(text))) and found == sorted(found)
 
 
-@pytest.mark.parametrize("shard_bytes", [repeats.SHARD_BYTES, 200])
+@pytest.mark.parametrize("shard_bytes", [repeats.SHARD_BYTES, 50])
 def test_removed_repeats(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
     texts = [*_texts(9), "ab" * 90, "x" + "ab" * 60, "é" * 40, "y" + "é" * 30]
