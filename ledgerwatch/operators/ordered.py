@@ -143,8 +143,9 @@ def sliding_totals(df: DataFrame, keys: Sequence[str], time: str, value: str, wi
     leaving = df.select(*keys, (F.col(time) + window).alias(time), F.col(value).alias("_old"))
     rows = (df.unionByName(leaving, allowMissingColumns=True).withColumn("_bucket", bucket)
             .withColumn("_own", F.col("_old").isNull()))
-    order = Window.partitionBy(*keys, "_bucket").orderBy(time)
-    upto, after = order.rangeBetween(Window.unboundedPreceding, 0), order.rangeBetween(1, Window.unboundedFollowing)
+    # Rows after one are those before it in falling order: Spark adds up a frame that only grows, row by row.
+    upto = Window.partitionBy(*keys, "_bucket").orderBy(time).rangeBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*keys, "_bucket").orderBy(F.col(time).desc()).rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumns({
         "_n_near": F.count_if("_own").over(upto) + F.coalesce(F.count_if(~F.col("_own")).over(after), F.lit(0)),
         "_near": F.coalesce(F.sum(F.when(F.col("_own"), F.col(value))).over(upto), F.lit(0.0))

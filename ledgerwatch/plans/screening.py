@@ -12,10 +12,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.time import MICROS_PER_MINUTE, utc_date
+from ledgerwatch.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date
 from ledgerwatch.operators import fraud, joins
 from ledgerwatch.operators import records as R
 from ledgerwatch.operators.changelog import current_accounts
+from ledgerwatch.operators.context import recent_activity
+from ledgerwatch.operators.logstats import first_delivery
 from ledgerwatch.plans import tables as TB
 from ledgerwatch.schemas import TRANSACTION_COLUMNS
 from ledgerwatch.session import fresh_dir, stored
@@ -233,6 +235,17 @@ def rescreen_skipped_transactions(spark: SparkSession, tables_dir: str, out_dir:
                        "riskScore", "isFraud")
 
 
+def alert_context(spark: SparkSession, tables_dir: str, window_hours: int = 24) -> DataFrame:
+    """Each alert with what its account did in the hours before it, so that reviewers need not search the log."""
+    txns = TB.screenable(spark, tables_dir, F.col("amount") > fraud.AMOUNT_LIMIT)
+    looked = joins.matched(joins.asof_lookup(txns, TB.versions(spark, tables_dir), probe_index=TB.probe_index(spark, tables_dir)))
+    alerts = looked.select("partition", "offset", "timestamp", "accountNumber", "transactionId", "amount",
+                           F.col("account.riskScore").alias("riskScore"), F.col("account.account_ts").alias("profile_since"))
+    history = first_delivery(R.valid_transactions(TB.decoded_transactions(spark, tables_dir)))
+    alerts = stored(alerts.where(fraud.fraud_flag()), "alerts")
+    return recent_activity(alerts, history, window_hours * MICROS_PER_HOUR).drop("transactionId")
+
+
 def screen_table_snapshot(txns: DataFrame, account_log: DataFrame, key: str = "accountNumber", seq: str = "seq",
                           min_risk=fraud.MIN_RISK, limit=fraud.AMOUNT_LIMIT) -> DataFrame:
     """Screen a transaction table against the final rows of an account table.
@@ -376,3 +389,21 @@ repaired AS (
 SELECT s."partition", s."offset", s."timestamp", s.key, s.meant AS accountNumber, s.amount, a.riskScore AS riskScore,
        a.riskScore >= 0.7 AND s.amount > 9000 AS isFraud
 FROM skipped s JOIN repaired USING ("partition", "offset") WHERE NOT a.deleted""")
+
+ALERT_CONTEXT_SQL = TB.with_decoded(""",
+alerts AS (
+  SELECT j.*, (SELECT max(v."timestamp") FROM versions v WHERE v.key = j.accountNumber AND v."timestamp" <= j."timestamp")
+              AS profile_since
+  FROM joined_asof j WHERE riskScore >= 0.7 AND amount > 9000),
+history AS (
+  SELECT DISTINCT ON (transactionId) * FROM dec_txn WHERE reason IS NULL AND transactionId IS NOT NULL
+  ORDER BY transactionId, "timestamp", "partition", "offset")
+SELECT a."partition", a."offset", a."timestamp", a.accountNumber, a.amount, a.riskScore, a.profile_since,
+       count(h.transactionId) AS n_before,
+       coalesce(sum(h.amount) FILTER (WHERE h.transactionType = 'DEPOSIT'), 0) AS deposits_before,
+       coalesce(sum(h.amount) FILTER (WHERE h.transactionType = 'WITHDRAWAL'), 0) AS withdrawals_before,
+       max(h.amount) AS largest_before, max(h."timestamp") AS last_before
+FROM alerts a LEFT JOIN history h
+     ON h.key = a.accountNumber AND h."timestamp" < a."timestamp" AND h."timestamp" >= a."timestamp" - INTERVAL 24 HOURS
+        AND h.transactionId IS DISTINCT FROM a.transactionId
+GROUP BY ALL""")
