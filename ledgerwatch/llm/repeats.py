@@ -6,7 +6,7 @@ have the same anchor make up a piece of text.  Pieces are named by hashes: a pie
 document has too goes as a whole.  Only where an anchor has different pieces, each is fetched once, from
 the first document that has it, and goes to the shard of its anchor.  A shard's suffix array, made by
 induced sorting, puts equal strings side by side, and common prefixes tell them apart from others.  An
-anchor with more pieces than a shard holds has its strings compared by their hashes instead.
+anchor with more pieces than four shards hold has its strings compared by their hashes instead.
 """
 
 from __future__ import annotations
