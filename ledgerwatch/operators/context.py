@@ -37,8 +37,9 @@ def recent_activity(alerts: DataFrame, history: DataFrame, window: int) -> DataF
     if width * _PARTS != window:
         raise ValueError(f"the window must be a multiple of {_PARTS} microseconds")
     us = F.unix_micros("timestamp")
-    rows = history.where("accountNumber IS NOT NULL").select("accountNumber", us.alias("_us"), F.lit(0).alias("_side"),
-                                                                    F.col("amount").alias("_amount"), F.col("transactionType").alias("_type"))
+    rows = (history.where("accountNumber IS NOT NULL")
+            .select("accountNumber", us.alias("_us"), F.lit(0).alias("_side"), F.col("amount").alias("_amount"),
+                    F.col("transactionType").alias("_type")))
     ends = alerts.select("accountNumber", us.alias("_us"), F.lit(1).alias("_side"), "partition", "offset")
     starts = ends.withColumns({"_us": F.col("_us") - window, "_side": F.lit(-1)})
     events = (rows.unionByName(ends, allowMissingColumns=True).unionByName(starts, allowMissingColumns=True)
