@@ -68,7 +68,7 @@ def log_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = fresh_dir(spark, "stream_dedup")
     _run(jobs.start_stream_dedup(spark, table_path(tables_dir, TRANSACTION_LOG), f"{d}/out", f"{d}/checkpoint"))
-    return spark.read.parquet(f"{d}/out")
+    return spark.read.schema(jobs.FIRST_DELIVERIES).parquet(f"{d}/out")
 
 
 def account_table_sync(spark: SparkSession, tables_dir: str) -> DataFrame:

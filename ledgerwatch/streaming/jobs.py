@@ -25,6 +25,7 @@ from ledgerwatch.streaming.positions import ReadPositions
 
 HOURS = "hour_start timestamp, transactionType string, n bigint, total_amount double"
 RECEIVED = "subscriber string, partition int, offset bigint"
+FIRST_DELIVERIES = "transactionId string, partition int, offset bigint, timestamp timestamp, accountNumber string"
 ACCOUNT_TABLE = ("accountNumber string, riskScore double, transactionLimit double, deleted boolean, offset bigint, "
                  "partition int, timestamp timestamp")
 TRANSACTION_STORE = ("transactionId string, partition int, offset bigint, timestamp timestamp, accountNumber string, "

@@ -42,6 +42,13 @@ def test_indexing_restart_in_batches(spark, scratch, odd_dir):
     assert docs.count() == indexing.documents_of(log).count()
 
 
+def test_streams_read_a_log_kept_as_a_folder_of_any_name(spark, scratch, odd_dir):
+    for name in ("transaction_records", "account_records"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    kept = streams.stream_dedup_transactions(spark, scratch)
+    assert _rows(kept, ["transactionId"]) == _rows(streams.stream_dedup_transactions(spark, odd_dir), ["transactionId"]) != []
+
+
 def test_index_rewrite_replaces(spark, scratch, odd_dir):
     path = os.path.join(scratch, "docs")
     docs = indexing.documents_of(TB.transaction_log(spark, odd_dir))
