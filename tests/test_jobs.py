@@ -49,6 +49,11 @@ def test_streams_read_a_log_kept_as_a_folder_of_any_name(spark, scratch, odd_dir
     assert _rows(kept, ["transactionId"]) == _rows(streams.stream_dedup_transactions(spark, odd_dir), ["transactionId"]) != []
 
 
+def test_split_amounts_join_the_logs_once(spark, odd_dir):
+    found = screening.split_amount_screening(spark, odd_dir)
+    assert not [f for f in found.inputFiles() if "_records.parquet" in f]
+
+
 def test_index_rewrite_replaces(spark, scratch, odd_dir):
     path = os.path.join(scratch, "docs")
     docs = indexing.documents_of(TB.transaction_log(spark, odd_dir))
