@@ -54,6 +54,11 @@ def test_split_amounts_join_the_logs_once(spark, odd_dir):
     assert not [f for f in found.inputFiles() if "_records.parquet" in f]
 
 
+def test_alert_context_decodes_the_logs_once(spark, odd_dir):
+    found = screening.alert_context(spark, odd_dir)
+    assert not [f for f in found.inputFiles() if "_records.parquet" in f]
+
+
 def test_index_rewrite_replaces(spark, scratch, odd_dir):
     path = os.path.join(scratch, "docs")
     docs = indexing.documents_of(TB.transaction_log(spark, odd_dir))
