@@ -59,6 +59,18 @@ def test_alert_context_decodes_the_logs_once(spark, odd_dir):
     assert not [f for f in found.inputFiles() if "_records.parquet" in f]
 
 
+def test_rows_are_stored_by_day_without_a_sort(spark, scratch):
+    """A sort would hold the documents of a whole task in memory."""
+    rows = spark.range(100).selectExpr("id", "id % 3 AS day")
+    sinks.write_version(rows, f"{scratch}/t", "day", rows.select("day").distinct())
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    stored = [p for p in plans if f"{scratch}/t/data" in p]
+    assert stored and not [p for p in stored if "Sort" in p]
+    assert sinks.read_versions(spark, f"{scratch}/t", "day", "id bigint").count() == 100
+
+
 def test_index_rewrite_replaces(spark, scratch, odd_dir):
     path = os.path.join(scratch, "docs")
     docs = indexing.documents_of(TB.transaction_log(spark, odd_dir))
