@@ -71,6 +71,13 @@ def test_rows_are_stored_by_day_without_a_sort(spark, scratch):
     assert sinks.read_versions(spark, f"{scratch}/t", "day", "id bigint").count() == 100
 
 
+def test_live_join_reads_logs_kept_as_folders(spark, scratch, odd_dir):
+    for name in ("transaction_records", "account_records"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    columns = ["partition", "offset", "riskScore", "account_offset"]
+    assert _rows(streams.join_live(spark, scratch), columns) == _rows(streams.join_live(spark, odd_dir), columns) != []
+
+
 def test_index_rewrite_replaces(spark, scratch, odd_dir):
     path = os.path.join(scratch, "docs")
     docs = indexing.documents_of(TB.transaction_log(spark, odd_dir))
