@@ -97,8 +97,10 @@ def hot_accounts(spark: SparkSession, tables_dir: str, min_share: float = 0.01)
 def _screen(spark: SparkSession, tables_dir: str, alerts_only: bool, name: str) -> DataFrame:
     d = fresh_dir(spark, name)
     hot = hot_accounts(spark, tables_dir).checkpoint()
+    records = TB.transaction_log(spark, tables_dir).count() + TB.account_log(spark, tables_dir).count()
+    slots = max(screening.SLOTS, records // screening.SLOT_RECORDS)
     _run(screening.start_screening(spark, table_path(tables_dir, TRANSACTION_LOG), table_path(tables_dir, ACCOUNT_LOG),
-                                   f"{d}/out", f"{d}/checkpoint", alerts_only=alerts_only, hot_keys=hot))
+                                   f"{d}/out", f"{d}/checkpoint", alerts_only=alerts_only, hot_keys=hot, slots=slots))
     return spark.read.parquet(f"{d}/out")
 
 

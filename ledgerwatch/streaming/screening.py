@@ -1,7 +1,8 @@
 """Continuous screening: both logs as streams, account versions per key as state.
 
-The two decoded streams are unioned and grouped by record key.  For each key
-and micro-batch, a pandas function joins every transaction to the version in
+The two decoded streams are unioned and grouped by a hash of the record key, so
+that one call serves the many accounts of a slot.  For each slot and
+micro-batch, a pandas function joins every transaction to the version in
 force at its record time: among the key's versions timed at or before it, the
 one with the greatest offset (so a late update with an old time still
 applies, and an older offset never overrides a newer one).  Candidates are
@@ -10,7 +11,7 @@ not depend on how the input is cut into batches.  A later change never
 revises an emitted row; a transaction with no account, or a deleted one, is
 dropped.
 
-State per key holds only versions that a transaction can still take: one is
+State holds, per key, only versions that a transaction can still take: one is
 dropped when another of an equal or earlier time has a greater offset.  Nothing
 expires by time, so records may be read in any order of their times.
 """
@@ -68,8 +69,9 @@ JOINED_SCHEMA = T.StructType([
 STATE_OUTPUT_SCHEMA = T.StructType(
     [T.StructField("ts_us", T.LongType()) if f.name == "timestamp" else f for f in JOINED_SCHEMA.fields])
 
-# Versions kept for a key, as parallel arrays (NaN for a missing score or limit).
+# Versions kept for the accounts of a slot, as parallel arrays (NaN for a missing score or limit).
 STATE_SCHEMA = T.StructType([
+    T.StructField("v_key", T.ArrayType(T.StringType())),
     T.StructField("v_offset", T.ArrayType(T.LongType())),
     T.StructField("v_partition", T.ArrayType(T.LongType())),
     T.StructField("v_ts", T.ArrayType(T.LongType())),
@@ -84,6 +86,10 @@ GROUP_RECORDS = 50_000
 """Transactions of an account that one group should hold at most: a group is loaded whole."""
 HOT_GROUPS = 8
 """Groups at least for an account with a notable share of the log, so that several cores work on it."""
+SLOTS = 256
+"""Slots that accounts are dealt to by default."""
+SLOT_RECORDS = 10_000
+"""Records that a slot should hold on average: enough to be worth a call, few enough to be loaded whole."""
 
 # The state function is shipped to Python workers by value, so executors need
 # only pandas and numpy, not this package.
@@ -109,60 +115,49 @@ def transaction_events(decoded_transactions: DataFrame) -> DataFrame:
 
 
 def make_join_function():
-    """The per-key state function."""
+    """The state function: it joins the transactions of all accounts in a slot at once."""
 
-    def join_key_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def join_slot_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         chunks = list(pdfs)
         pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        ts = pdf["ts_us"].to_numpy(dtype="int64")
-        side = pdf["side"].to_numpy()
-        part = pdf["partition"].to_numpy(dtype="int64")
-        off = pdf["offset"].to_numpy(dtype="int64")
-        is_v = side == ACCOUNT_SIDE
-        if state.exists:
-            st = state.get
-            old = [np.asarray(st[0], dtype="int64"), np.asarray(st[1], dtype="int64"), np.asarray(st[2], dtype="int64"),
-                   np.asarray(st[3], dtype=bool), np.asarray(st[4], dtype="float64"), np.asarray(st[5], dtype="float64")]
-        else:
-            old = [np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0, bool),
-                   np.empty(0, "float64"), np.empty(0, "float64")]
-        c_off = np.concatenate([old[0], off[is_v]])
-        c_part = np.concatenate([old[1], part[is_v]])
-        c_ts = np.concatenate([old[2], ts[is_v]])
-        c_del = np.concatenate([old[3], pdf["deleted"].to_numpy()[is_v].astype(bool)])
-        c_risk = np.concatenate([old[4], pdf["riskScore"].to_numpy(dtype="float64")[is_v]])
-        c_lim = np.concatenate([old[5], pdf["transactionLimit"].to_numpy(dtype="float64")[is_v]])
+        is_v = pdf["side"].to_numpy() == ACCOUNT_SIDE
+        new = pdf[is_v]
+        known = state.get if state.exists else [[]] * len(STATE_SCHEMA.fields)
+        c_key, c_off, c_part, c_ts, c_del, c_risk, c_lim = (
+            np.concatenate([np.asarray(old, dtype=kind), new[name].to_numpy(dtype=kind)]) for old, (name, kind) in zip(known, (
+                ("key", object), ("offset", "int64"), ("partition", "int64"), ("ts_us", "int64"), ("deleted", bool),
+                ("riskScore", "float64"), ("transactionLimit", "float64"))))
         n_c = len(c_off)
-        if n_c:
-            # Rank versions by (offset, partition); walk them in time order keeping the best rank.
-            by_rank = np.lexsort((c_part, c_off))
-            rank = np.empty(n_c, dtype="int64")
-            rank[by_rank] = np.arange(n_c)
-            in_time = np.lexsort((c_part, c_off, c_ts))
-            best_so_far = np.maximum.accumulate(rank[in_time])
-            t_rows = np.flatnonzero(~is_v)
-            pos = np.searchsorted(c_ts[in_time], ts[t_rows], side="right") - 1
-            found = pos >= 0
-            cand = by_rank[np.where(found, best_so_far[np.maximum(pos, 0)], 0)]
-            ok = found & ~c_del[cand]
-            rows, c = t_rows[ok], cand[ok]
-            if len(rows):
-                lim = c_lim[c]
-                yield pd.DataFrame({
-                    "partition": pdf["partition"].to_numpy()[rows], "offset": off[rows], "ts_us": ts[rows],
-                    "accountNumber": pdf["key"].to_numpy()[rows], "transactionId": pdf["transactionId"].to_numpy()[rows],
-                    "amount": pdf["amount"].to_numpy()[rows], "transactionType": pdf["transactionType"].to_numpy()[rows],
-                    "unixTime": pdf["unixTime"].to_numpy()[rows], "dateTime": pdf["dateTime"].to_numpy()[rows],
-                    "riskScore": c_risk[c], "transactionLimit": np.where(np.isnan(lim), None, lim),
-                    "account_offset": c_off[c],
-                })
-        if n_c:
-            # A version can only be taken while no version of an equal or earlier time has a greater rank.
-            keep = in_time[rank[in_time] == best_so_far]
-            state.update((c_off[keep].tolist(), c_part[keep].tolist(), c_ts[keep].tolist(), c_del[keep].tolist(),
-                          c_risk[keep].tolist(), c_lim[keep].tolist()))
-
-    return join_key_batch
+        if not n_c:
+            return
+        txns = pdf[~is_v]
+        # Accounts and times as small numbers, so that one number orders by account and then time.
+        account = pd.factorize(np.concatenate([c_key, txns["key"].to_numpy()]))[0].astype("int64")
+        times, moment = np.unique(np.concatenate([c_ts, txns["ts_us"].to_numpy(dtype="int64")]), return_inverse=True)
+        place = account * len(times) + moment
+        # Rank versions by (offset, partition); walk each account's in time order keeping the best rank.
+        by_rank = np.lexsort((c_part, c_off))
+        rank = np.empty(n_c, dtype="int64")
+        rank[by_rank] = np.arange(n_c)
+        in_time = np.lexsort((rank, place[:n_c]))
+        # Ranks of an account are above those of the accounts before it.
+        ranked = rank[in_time] + account[in_time] * n_c
+        best_so_far = np.maximum.accumulate(ranked)
+        pos = np.searchsorted(place[in_time], place[n_c:], side="right") - 1
+        found = (pos >= 0) & (account[in_time[pos]] == account[n_c:])
+        cand = by_rank[best_so_far[pos] % n_c]
+        ok = found & ~c_del[cand]
+        if ok.any():
+            c = cand[ok]
+            lim = c_lim[c]
+            out = txns.loc[ok, ["partition", "offset", "ts_us", "key", "transactionId", "amount", "transactionType", "unixTime",
+                                "dateTime"]].rename(columns={"key": "accountNumber"})
+            yield out.assign(riskScore=c_risk[c], transactionLimit=np.where(np.isnan(lim), None, lim), account_offset=c_off[c])
+        # A version can only be taken while no version of an equal or earlier time has a greater rank.
+        keep = in_time[ranked == best_so_far]
+        state.update(tuple(c[keep].tolist() for c in (c_key, c_off, c_part, c_ts, c_del, c_risk, c_lim)))
+
+    return join_slot_batch
 
 
 def account_groups(records: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -187,7 +182,7 @@ def salted(t_ev: DataFrame, a_ev: DataFrame, hot_keys: DataFrame | None) -> Data
     group, so every group holds the same account state and joins its share
     of the transactions.  Other accounts keep salt 0.  ``hot_keys`` (columns
     ``key`` and ``groups``, see :func:`account_groups`) has few rows for the
-    size of the log, so it is broadcast.  State is kept per (account, salt),
+    size of the log, so it is broadcast.  State is kept by (account, salt),
     so the list must stay the same for the life of a checkpoint.
     """
     if hot_keys is None:
@@ -202,13 +197,13 @@ def salted(t_ev: DataFrame, a_ev: DataFrame, hot_keys: DataFrame | None) -> Data
 
 
 def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=None,
-              hot_keys: DataFrame | None = None) -> DataFrame:
+              hot_keys: DataFrame | None = None, slots: int = SLOTS) -> DataFrame:
     """Stateful join of the transaction stream to the account changelog stream.
 
     Both inputs are raw envelope streams; they are decoded, storage copies
     removed, unioned and grouped by
-    the record key (and a salt for the accounts in ``hot_keys``, see
-    :func:`salted`).  ``prefilter_limit`` drops transactions at or below an
+    ``slots`` hashes of the record key (and a salt for the accounts in ``hot_keys``,
+    see :func:`salted`).  ``prefilter_limit`` drops transactions at or below an
     amount before the state step (only when alerts alone are wanted).
     """
     txns = R.decode_transactions(S.distinct_stream_records(txn_stream))
@@ -217,7 +212,8 @@ def live_join(txn_stream: DataFrame, account_stream: DataFrame, prefilter_limit=
     if prefilter_limit is not None:
         t_ev = fraud.amount_prefilter(t_ev, prefilter_limit)
     events = salted(t_ev, account_events(accts), hot_keys)
-    joined = events.groupBy("key", "salt").applyInPandasWithState(
+    events = events.withColumn("slot", F.pmod(F.xxhash64("key", "salt"), F.lit(slots)))
+    joined = events.groupBy("slot").applyInPandasWithState(
         make_join_function(), STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return joined.select(*[F.timestamp_micros("ts_us").alias("timestamp") if f.name == "timestamp" else F.col(f.name)
                            for f in JOINED_SCHEMA.fields])
@@ -231,15 +227,16 @@ def alerts_of(joined: DataFrame, min_risk=fraud.MIN_RISK, limit=fraud.AMOUNT_LIM
 
 def start_screening(spark: SparkSession, txn_path: str, account_path: str, alerts_dir: str, checkpoint_dir: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None,
-                    alerts_only: bool = True, hot_keys: DataFrame | None = None):
+                    alerts_only: bool = True, hot_keys: DataFrame | None = None, slots: int = SLOTS):
     """Start the continuous screening job writing alerts (or all joined rows) to a Parquet sink.
 
     The file sink and the checkpoint together make the output exactly once:
-    a restart neither loses nor repeats rows.
+    a restart neither loses nor repeats rows.  ``slots`` must stay the same for
+    the life of a checkpoint; take one for every ``SLOT_RECORDS`` of the largest batch.
     """
     txn = S.as_stream(spark, txn_path, max_files_per_trigger)
     acct = S.as_stream(spark, account_path, max_files_per_trigger)
-    joined = live_join(txn, acct, fraud.AMOUNT_LIMIT if alerts_only else None, hot_keys)
+    joined = live_join(txn, acct, fraud.AMOUNT_LIMIT if alerts_only else None, hot_keys, slots)
     out = alerts_of(joined) if alerts_only else joined
     writer = (out.writeStream.format("parquet").option("path", alerts_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))

@@ -10,6 +10,7 @@ from ledgerwatch.plans import logs, monitoring, publish, quality, screening, str
 from ledgerwatch.plans import tables as TB
 from ledgerwatch.sources import sinks
 from ledgerwatch.streaming import indexing, jobs
+from ledgerwatch.streaming import screening as live
 from tests.sqlcheck import duck
 
 
@@ -71,6 +72,16 @@ def test_rows_are_stored_by_day_without_a_sort(spark, scratch):
     assert sinks.read_versions(spark, f"{scratch}/t", "day", "id bigint").count() == 100
 
 
+def test_one_call_of_the_live_join_serves_many_accounts(spark, scratch, odd_dir):
+    logs_of = [f"{odd_dir}/{name}.parquet" for name in ("transaction_records", "account_records")]
+    query = live.start_screening(spark, *logs_of, f"{scratch}/out", f"{scratch}/ck", alerts_only=False, slots=4)
+    query.awaitTermination()
+    groups = [o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if "dedupe" not in o["operatorName"].lower()]
+    assert groups and 0 < max(groups) <= 4
+    columns = ["partition", "offset", "riskScore", "account_offset"]
+    assert _rows(spark.read.parquet(f"{scratch}/out"), columns) == _rows(streams.join_live(spark, odd_dir), columns) != []
+
+
 def test_live_join_reads_logs_kept_as_folders(spark, scratch, odd_dir):
     for name in ("transaction_records", "account_records"):
         spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
