@@ -9,8 +9,7 @@ Spark or streaming batch never duplicates rows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwatch.schemas import ENVELOPE
+from ledgerwatch.session import setting
 
 ALERT_PARTITIONS = 3
 
@@ -49,18 +49,6 @@ OPEN_FILES = 40
 """Files that a task writes side by side, such as one a day; with more folders, it sorts the remaining rows."""
 
 
-@contextmanager
-def _side_by_side(spark: SparkSession) -> Iterator[None]:
-    """Writes to several folders without sorting: a task need not hold its rows, payloads included, in memory."""
-    name = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(OPEN_FILES))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def write_version(df: DataFrame, path: str, unit: str, units: DataFrame, partition_by: Sequence[str] = (),
                   sequence: int | None = None) -> None:
     """Store new content for some units of a table (a batch, a bucket, a day), replacing what readers see of them.
@@ -77,7 +65,8 @@ def write_version(df: DataFrame, path: str, unit: str, units: DataFrame, partiti
         if _exists(spark, f"{path}/commits"):
             committed = spark.read.schema(COMMITS).parquet(f"{path}/commits")
             sequence = 1 + committed.agg(F.coalesce(F.max("sequence"), F.lit(-1))).first()[0]
-    with _side_by_side(spark):
+    # Without sorting, a task need not hold its rows, payloads included, in memory.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
         (df.withColumn("version", F.lit(version)).write.mode("append").partitionBy(*partition_by, unit, "version")
          .parquet(f"{path}/data"))
     (units.select(F.col(unit).cast("bigint").alias(unit), F.lit(version).alias("version"),

@@ -2,10 +2,12 @@
 
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch import session
 from ledgerwatch.plans import logs, monitoring, publish, quality, screening, streams
 from ledgerwatch.plans import tables as TB
 from ledgerwatch.sources import sinks
@@ -72,6 +74,20 @@ def test_rows_are_stored_by_day_without_a_sort(spark, scratch):
     assert sinks.read_versions(spark, f"{scratch}/t", "day", "id bigint").count() == 100
 
 
+def test_stored_tables_leave_no_shuffled_rows_on_disk(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {str(files.apply(i)) for i in range(files.size()) if "/shuffle_" in str(files.apply(i))}
+
+    before = shuffled()
+    assert session.stored(spark.range(1000).repartition(4, "id"), "stored-test").count() == 1000
+    # Removal goes on behind the write; counting shuffles a single row a task itself.
+    until = time.monotonic() + 20
+    while (left := [f for f in shuffled() - before if os.path.exists(f) and os.path.getsize(f) > 1000]) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left
+
+
 def test_one_call_of_the_live_join_serves_many_accounts(spark, scratch, odd_dir):
     logs_of = [f"{odd_dir}/{name}.parquet" for name in ("transaction_records", "account_records")]
     query = live.start_screening(spark, *logs_of, f"{scratch}/out", f"{scratch}/ck", alerts_only=False, slots=4)
