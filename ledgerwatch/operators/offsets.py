@@ -42,12 +42,11 @@ def offset_ranges(records: DataFrame) -> DataFrame:
 
 def outside(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """The records that no range covers."""
-    rows = records.withColumn("_bucket", _bucket())
-    buckets = rows.select(*_LOG, "_bucket").distinct()
-    meets = (F.col("first") < (F.col("_bucket") + 1) * WIDTH) & (F.col("last") >= F.col("_bucket") * WIDTH)
+    # Only the ranges tell which buckets there are: the records, which may be costly, are computed once.
+    buckets = F.sequence(F.floor(F.col("first") / WIDTH), F.floor(F.col("last") / WIDTH))
     # A bucket has one range, and one more for each of its holes.
-    covered = (buckets.join(ranges, _LOG).where(meets).groupBy(*_LOG, "_bucket")
+    covered = (ranges.select(*_LOG, "first", "last", F.explode(buckets).alias("_bucket")).groupBy(*_LOG, "_bucket")
                .agg(F.collect_list(F.struct("first", "last")).alias("_ranges")))
     known = F.exists("_ranges", lambda r: (F.col("offset") >= r["first"]) & (F.col("offset") <= r["last"]))
-    return (rows.join(covered, [*_LOG, "_bucket"], "left").where(~F.coalesce(known, F.lit(False)))
+    return (records.withColumn("_bucket", _bucket()).join(covered, [*_LOG, "_bucket"], "left").where(~F.coalesce(known, F.lit(False)))
             .select(*records.columns))

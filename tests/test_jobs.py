@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch import session
+from ledgerwatch.operators import offsets
 from ledgerwatch.plans import logs, monitoring, publish, quality, screening, streams
 from ledgerwatch.plans import tables as TB
 from ledgerwatch.sources import sinks
@@ -98,6 +99,14 @@ def test_one_call_of_the_live_join_serves_many_accounts(spark, scratch, odd_dir)
     assert _rows(spark.read.parquet(f"{scratch}/out"), columns) == _rows(streams.join_live(spark, odd_dir), columns) != []
 
 
+def test_records_are_computed_once_to_find_the_unread(spark, odd_dir):
+    log = TB.transaction_log(spark, odd_dir)
+    read = offsets.offset_ranges(log.where("offset % 100 < 90")).checkpoint()
+    unread = offsets.outside(log, read)
+    assert unread._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert _rows(unread, ["partition", "offset"]) == _rows(log.where("offset % 100 >= 90"), ["partition", "offset"]) != []
+
+
 def test_live_join_reads_logs_kept_as_folders(spark, scratch, odd_dir):
     for name in ("transaction_records", "account_records"):
         spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
