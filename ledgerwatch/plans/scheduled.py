@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +15,9 @@ from ledgerwatch.functions.time import MICROS_PER_DAY, bucket, utc_date
 from ledgerwatch.operators import fraud, joins
 from ledgerwatch.operators import records as R
 from ledgerwatch.plans import tables as TB
-from ledgerwatch.session import fresh_dir
+from ledgerwatch.session import fresh_dir, setting, stored
 from ledgerwatch.sources import sinks
-from ledgerwatch.sources.logs import distinct_records, spread
+from ledgerwatch.sources.logs import distinct_records
 from ledgerwatch.streaming.alerting import ALERTS
 from ledgerwatch.streaming.indexing import DOCUMENTS, REJECTS
 
@@ -30,6 +29,37 @@ def read_stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return sinks.read_versions(spark, f"{out_dir}/{name}", "day", TABLES[name])
 
 
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", bucket(F.col("timestamp"), MICROS_PER_DAY))
+
+
+def _few_files(rows: DataFrame) -> DataFrame:
+    """Gather the rows of a day, so that a small table is not stored as one file for each task and day."""
+    return rows.hint("rebalance", "day")
+
+
+def _each_once(log: DataFrame) -> DataFrame:
+    """Each record of the log once, before decoding makes it wider.
+
+    Every task gets a range of record times, so that it writes the files of few days; copies have the same time.
+    """
+    n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return distinct_records(log.repartitionByRange(n, "timestamp", "offset"), ["timestamp", "offset", "partition", "topic"])
+
+
+def _unusable(log: DataFrame, documents: DataFrame) -> DataFrame:
+    """The records that screening cannot use, decoded: all but the documents with an amount.
+
+    They are found by their ids, so that payloads are read and decoded for them alone.
+    """
+    place = ["partition", "offset"]
+    usable = documents.where("amount is not null").select(*place)
+    # The size of a stored table is known: Spark sends a small one to the log instead of shuffling payloads.
+    ids = stored(log.select(*place).join(usable, place, "left_anti").distinct(), "unusable-records")
+    found = R.decode_transactions(log.join(ids, place, "left_semi"), keep_value=True)
+    return distinct_records(found.where("reason is not null"))
+
+
 def process_date_range(spark: SparkSession, tables_dir: str, from_date: datetime.date | None = None,
                        to_date: datetime.date | None = None, out_dir: str | None = None) -> DataFrame:
     """Process the transaction records of some UTC dates, both ends included; by default the whole log.
@@ -49,23 +79,27 @@ def process_date_range(spark: SparkSession, tables_dir: str, from_date: datetime
     start, end = (F.timestamp_micros(F.lit(d * MICROS_PER_DAY)) for d in (first, after))
     log = log.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
     days = spark.range(first, after).withColumnRenamed("id", "day")
-    decoded = (distinct_records(R.decode_transactions(spread(log), keep_value=True))
-               .withColumn("day", bucket(F.col("timestamp"), MICROS_PER_DAY)).persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        objects, others = decoded.where("is_object"), decoded.where("not is_object")
-        versions = TB.versions(spark, tables_dir).where(F.col("timestamp") < end)
-        large = fraud.amount_prefilter(R.screenable_transactions(decoded)).drop("topic", "value", "is_object", "reason")
-        contents = {
-            "documents": objects.withColumns({"doc_date": utc_date(F.col("timestamp")), "raw": F.col("value")}),
-            "rejects": others.withColumn("reason", F.when(F.col("value").isNull(), "null_value").otherwise("malformed_json")),
-            "quarantine": decoded.where("reason is not null"),
-            "alerts": joins.join_asof(large, versions).where(fraud.fraud_flag()).withColumn("isFraud", F.lit(True)),
-        }
-        for name, rows in contents.items():
-            columns = [c.split()[0] for c in TABLES[name].split(", ")]
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table's rows of these dates; returns them as stored.  What was shuffled for them is removed."""
+        columns = [c.split()[0] for c in TABLES[name].split(", ")]
+        with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
             sinks.write_version(rows.select(*columns, "day"), f"{out}/{name}", "day", days)
-    finally:
-        decoded.unpersist()
+        return read_stored(spark, out, name).where((F.col("day") >= first) & (F.col("day") < after))
+
+    # Each step reads what the one before has stored, typed and by column, so that payloads are shuffled only once.
+    decoded = _with_day(R.decode_transactions(_each_once(log), keep_value=True))
+    documents = store("documents", decoded.where("is_object").withColumns(
+        {"doc_date": utc_date(F.col("timestamp")), "raw": F.col("value")}))
+    quarantine = store("quarantine", _few_files(_with_day(_unusable(log, documents))))
+    store("rejects", _few_files(quarantine.where(F.col("reason").isin("null_value", "malformed_json"))))
+    # A document with an amount has no reason against it.
+    usable = documents.drop("raw", "doc_date").where("amount is not null").withColumn("reason", F.lit(None).cast("string"))
+    large = fraud.amount_prefilter(R.screenable_transactions(usable)).drop("reason")
+    versions = TB.versions(spark, tables_dir).where(F.col("timestamp") < end)
+    versions = stored(versions.drop("topic", "accountNumber", "reason"), "account-versions")  # the join reads them twice
+    alerts = joins.join_asof(large, versions).where(fraud.fraud_flag()).withColumn("isFraud", F.lit(True))
+    store("alerts", _few_files(alerts))
     counts = [read_stored(spark, out, name).join(F.broadcast(days), "day", "left_semi").select(
         "day", F.lit(name).alias("kind"), F.col("amount") if name == "alerts" else F.lit(0.0).alias("amount"))
         for name in TABLES]

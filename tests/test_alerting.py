@@ -147,6 +147,30 @@ def test_date_ranges_in_any_order(spark, scratch, odd_dir):
         assert _rows(scheduled.read_stored(spark, whole, name)) == _rows(scheduled.read_stored(spark, parts, name))
 
 
+def test_a_range_is_stored_once_in_few_files(spark, scratch):
+    """Records made up for this test: 20 days of 40, some of them unusable, each in the log twice."""
+    start = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    values = {0: None, 1: '{"amount": 9500', 2: '{"amount": "much"}', 3: '{"note": 1}', 4: '{"amount": 9500}'}
+    log = [("A", values.get(i % 40, '{"amount": 5}'), "transaction", i % 3, i, start + datetime.timedelta(days=i // 40, minutes=i % 40))
+           for i in range(800)]
+    accounts = [("A", '{"riskScore": 0.9}', "account_info", 0, 0, start)]
+    envelope = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    spark.createDataFrame(log + log, envelope).repartition(8).write.parquet(os.path.join(scratch, "transaction_records.parquet"))
+    spark.createDataFrame(accounts, envelope).write.parquet(os.path.join(scratch, "account_records.parquet"))
+    out = os.path.join(scratch, "out")
+    days = scheduled.process_date_range(spark, scratch, out_dir=out).orderBy("day").collect()
+    assert [tuple(d) for d in days] == [
+        (start.date() + datetime.timedelta(days=n), 40, 38, 2, 4, 1, 9500.0) for n in range(20)]
+    reasons = scheduled.read_stored(spark, out, "quarantine").groupBy("offset").agg(F.first("reason")).collect()
+    assert {(o % 40, r) for o, r in reasons} == {(0, "null_value"), (1, "malformed_json"), (2, "bad_amount"), (3, "missing_amount")}
+    for name in scheduled.TABLES:
+        files = spark.read.parquet(os.path.join(out, name, "data")).inputFiles()
+        assert len(files) <= 20 + 8, name  # a file for each day, and one more where a task begins within a day
+    later = start.date() + datetime.timedelta(days=50)
+    assert scheduled.process_date_range(spark, scratch, later, later, out).count() == 0
+    assert scheduled.read_stored(spark, out, "documents").count() == 760
+
+
 def test_no_file_of_the_new_store_holds_an_erased_payload(spark, scratch, odd_dir):
     kept = publish.erase_closed_accounts(spark, odd_dir, out_dir=scratch)
     files = spark.read.parquet(os.path.join(scratch, "documents", "data"))
